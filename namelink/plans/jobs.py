@@ -18,6 +18,7 @@ from namelink.operators import candidates as C
 from namelink.operators.resolve import filter_positive_revenue as _positive
 from namelink.operators.resolve import max_over_group
 from namelink.plans import matching as M
+from namelink.plans import reports as R
 from namelink.session import output_dir
 from namelink.sources import sinks
 from namelink.sources import tables as T
@@ -233,6 +234,93 @@ def match_latest_policies(spark: SparkSession, folder: str) -> DataFrame:
     return M.match_latest_policies(T.policies_at(spark, folder), T.registry_at(spark, folder))
 
 
+# --- reports ---------------------------------------------------------------
+
+def _inputs(spark: SparkSession, folder: str):
+    return T.policies_at(spark, folder), T.registry_at(spark, folder)
+
+
+def compare_name_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct insured name: both keys and whether each finds an eligible listing."""
+    return R.compare_name_keys(*_inputs(spark, folder))
+
+
+def empty_key_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Names whose compat key is empty, per table."""
+    return R.empty_key_names(*_inputs(spark, folder))
+
+
+def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Compat keys that merge registry names with different token keys."""
+    return R.key_collisions(T.registry_at(spark, folder))
+
+
+def hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 compat keys creating the most candidate pairs (ties kept)."""
+    return R.hot_keys(*_inputs(spark, folder))
+
+
+def unmatched_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct policy records layer 2 drops, with the reason."""
+    return R.unmatched_policies(*_inputs(spark, folder))
+
+
+def top_unmatched_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 compat keys of unmatched names with the most policies (ties kept)."""
+    return R.top_unmatched_names(*_inputs(spark, folder))
+
+
+def ambiguous_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Insured names whose layer-2 winners are several different companies."""
+    return R.ambiguous_matches(M.match_normalized(*_inputs(spark, folder)))
+
+
+def layer_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per matched insured name, the exact and compat winners' revenue compared."""
+    return R.layer_disagreement(*_inputs(spark, folder))
+
+
+def match_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of distinct policy records layer 2 matches, per state."""
+    return R.match_rate_by_state(*_inputs(spark, folder))
+
+
+def match_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered rows and matched rows per feeding system."""
+    return R.match_rate_by_source(*_inputs(spark, folder))
+
+
+def policies_per_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Policies and names linked to each matched company under layer 2."""
+    return R.policies_per_company(M.match_normalized(*_inputs(spark, folder)))
+
+
+def industry_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched policies, companies and revenue per two-digit SIC group."""
+    return R.industry_exposure(M.match_normalized(*_inputs(spark, folder)))
+
+
+def registry_revenue_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry listings by revenue category."""
+    return R.registry_revenue_quality(T.registry_at(spark, folder))
+
+
+def policy_number_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Policy numbers delivered with conflicting content."""
+    return R.policy_number_conflicts(T.policies_at(spark, folder))
+
+
+def build_registry_key_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The winning listings per compat key, delivered as a table."""
+    index = R.build_registry_key_index(T.registry_at(spark, folder))
+    return _deliver(spark, "registry_key_index", index)
+
+
+def match_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One headline row per matching method."""
+    return R.match_summary(*_inputs(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what the jobs above return, over tables named
 # policies, registry and registry_updates.
