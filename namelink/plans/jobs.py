@@ -15,10 +15,13 @@ from namelink import schema as S
 from namelink.functions import names as N
 from namelink.functions.numbers import cast_numeric_fields as _cast_numeric
 from namelink.operators import candidates as C
+from namelink.operators import updates as U
 from namelink.operators.resolve import filter_positive_revenue as _positive
 from namelink.operators.resolve import max_over_group
 from namelink.plans import matching as M
+from namelink.plans import registry as RG
 from namelink.plans import reports as R
+from namelink.plans import reviews as RV
 from namelink.session import output_dir
 from namelink.sources import sinks
 from namelink.sources import tables as T
@@ -321,6 +324,72 @@ def match_summary(spark: SparkSession, folder: str) -> DataFrame:
     return R.match_summary(*_inputs(spark, folder))
 
 
+# --- registry maintenance --------------------------------------------------
+
+def validate_registry_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery rows that cannot be applied, with the reason; written to a quarantine
+    table while the other rows go to the table the merge reads."""
+    problems, clean = U.validate_updates(T.registry_updates_at(spark, folder))
+    sinks.write_table(clean, f"{output_dir(spark)}/registry_updates_accepted")
+    return _deliver(spark, "registry_updates_quarantine", problems)
+
+
+def apply_registry_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry with all deliveries merged, delivered as a table; rows with an
+    unknown op are quarantined."""
+    updates = T.registry_updates_at(spark, folder)
+    bad_op = updates.filter(~F.coalesce(U.normalized_op().isin(*U.OPS), F.lit(False)))
+    sinks.write_table(bad_op, f"{output_dir(spark)}/registry_updates_bad_op")
+    return _deliver(spark, "registry", U.apply_updates(T.registry_at(spark, folder), updates))
+
+
+def registry_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The registry as it stood at the end of 2025-09-30 (UTC)."""
+    return U.registry_as_of(T.registry_at(spark, folder), T.registry_updates_at(spark, folder),
+                            RG.AS_OF_MOMENT)
+
+
+def rematch_after_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Layer-2 matches stored before the deliveries, then brought up to date by
+    re-matching only the names whose candidates changed."""
+    policies, registry = _inputs(spark, folder)
+    table = f"{output_dir(spark)}/layer_2_current"
+    sinks.write_table(M.match_normalized(policies, registry), table)
+    stored = sinks.read_table(spark, table, schema=S.MATCH)
+    refreshed, _ = RG.rematch_after_updates(stored, policies, registry,
+                                            T.registry_updates_at(spark, folder))
+    sinks.write_table(refreshed, table)
+    return sinks.read_table(spark, table, schema=S.MATCH)
+
+
+def dedupe_registry(spark: SparkSession, folder: str) -> DataFrame:
+    """One surviving listing per token key, delivered as a table."""
+    return _deliver(spark, "registry_deduplicated", RG.dedupe_registry(T.registry_at(spark, folder)))
+
+
+def name_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings clustered through shared compat or token keys."""
+    return RG.name_clusters(T.registry_at(spark, folder))
+
+
+# --- reviews ---------------------------------------------------------------
+
+def review_consensus(spark: SparkSession, folder: str) -> DataFrame:
+    """Majority verdict per reviewed policy-company pair."""
+    return RV.review_consensus(T.reviews_at(spark, folder))
+
+
+def match_quality_vs_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of each matching method against the reviews."""
+    return RV.match_quality_vs_reviews(*_inputs(spark, folder), T.reviews_at(spark, folder))
+
+
+def sample_for_review(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded per-state sample of unreviewed layer-2 links, written as a worklist."""
+    sample = RV.sample_for_review(*_inputs(spark, folder), T.reviews_at(spark, folder))
+    return _deliver(spark, "review_worklist", sample)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what the jobs above return, over tables named
 # policies, registry and registry_updates.
