@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from namelink import schema as S
 from namelink.functions import names as N
+from namelink.functions.names import compat_key
 from namelink.functions.numbers import cast_numeric_fields as _cast_numeric
 from namelink.operators import candidates as C
+from namelink.operators import sketches as SK
 from namelink.operators import updates as U
 from namelink.operators.resolve import filter_positive_revenue as _positive
 from namelink.operators.resolve import max_over_group
+from namelink.plans import fuzzy as FZ
 from namelink.plans import matching as M
 from namelink.plans import registry as RG
 from namelink.plans import reports as R
@@ -390,6 +393,45 @@ def sample_for_review(spark: SparkSession, folder: str) -> DataFrame:
     return _deliver(spark, "review_worklist", sample)
 
 
+# --- similarity matching ---------------------------------------------------
+
+def fuzzy_match_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct insured name and listing with trigram similarity >= 0.8 (exact)."""
+    return FZ.fuzzy_candidates(*_inputs(spark, folder), exact=True)
+
+
+def approx_fuzzy_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Similar name pairs found through MinHash LSH blocking, similarities exact."""
+    return FZ.fuzzy_candidates(*_inputs(spark, folder), exact=False)
+
+
+def match_fuzzy(spark: SparkSession, folder: str) -> DataFrame:
+    """The most similar, then highest-revenue, eligible company per distinct policy
+    record, delivered as a table."""
+    return _deliver(spark, "match_fuzzy", FZ.match_fuzzy(*_inputs(spark, folder)))
+
+
+# --- approximate profiling -------------------------------------------------
+
+def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct insured names per source system (HyperLogLog++, 1% rsd)."""
+    return SK.approx_distinct(T.policies_at(spark, folder), "source_system", "InsName",
+                              0.01, "names_estimate")
+
+
+def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Compat keys holding at least 1% of the named policy rows, from one sketch."""
+    keyed = T.policies_at(spark, folder).select(compat_key(F.col("InsName")).alias("name_key"))
+    return SK.heavy_hitters(keyed, "name_key", 0.01, 0.0075)
+
+
+def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of eligible registry revenue."""
+    reg = T.registry_at(spark, folder)
+    eligible = reg.filter((F.col("Revenue") > 0) & ~F.isnan("Revenue"))
+    return SK.approx_quantiles(eligible, "Revenue", [0.5, 0.9, 0.99])
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what the jobs above return, over tables named
 # policies, registry and registry_updates.
