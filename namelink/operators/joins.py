@@ -4,11 +4,11 @@ The registry side (an index of winning listings, or a list of keys) is
 materialised once with a reliable checkpoint, which also cuts its lineage, and
 its row count decides the strategy:
 
-* small enough (``namelink.broadcast.maxRows``, default 1,000,000 rows): a
+* small enough (``spark.namelink.broadcast.maxRows``, default 1,000,000 rows): a
   broadcast hash join, so the record table is never shuffled for the join;
 * larger: a shuffle join on the key, with hot keys salted.  Hot keys are found
   exactly by counting the record side per key (map-side combined), so one name
-  holding a third of all records is spread over ``namelink.skew.saltBuckets``
+  holding a third of all records is spread over ``spark.namelink.skew.saltBuckets``
   tasks while the registry rows of that key are copied to each of them.
 """
 
@@ -17,9 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS_CONF = "namelink.broadcast.maxRows"
-SALT_BUCKETS_CONF = "namelink.skew.saltBuckets"
-HOT_SHARE_CONF = "namelink.skew.hotKeyShare"
+BROADCAST_ROWS_CONF = "spark.namelink.broadcast.maxRows"
+SALT_BUCKETS_CONF = "spark.namelink.skew.saltBuckets"
+HOT_SHARE_CONF = "spark.namelink.skew.hotKeyShare"
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
 DEFAULT_SALT_BUCKETS = 64

@@ -393,6 +393,31 @@ def sample_for_review(spark: SparkSession, folder: str) -> DataFrame:
     return _deliver(spark, "review_worklist", sample)
 
 
+def _model_folder(spark: SparkSession) -> str:
+    return f"{output_dir(spark)}/match_model"
+
+
+def train_match_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn a match score from the reviews, save the model, return scored examples."""
+    model, scored = RV.train_match_classifier(*_inputs(spark, folder), T.reviews_at(spark, folder))
+    sinks.save_model(model, _model_folder(spark))
+    return scored
+
+
+def score_candidate_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Token-key candidate pairs and reviewed pairs scored with the saved model
+    (trained first when none is saved), written as a table."""
+    from pyspark.ml import PipelineModel
+
+    path = sinks.latest_model_path(spark, _model_folder(spark))
+    if path is None:
+        train_match_classifier(spark, folder)
+        path = sinks.latest_model_path(spark, _model_folder(spark))
+    model = PipelineModel.load(path)
+    scored = RV.score_candidate_pairs(model, *_inputs(spark, folder), T.reviews_at(spark, folder))
+    return _deliver(spark, "scored_pairs", scored)
+
+
 # --- similarity matching ---------------------------------------------------
 
 def fuzzy_match_candidates(spark: SparkSession, folder: str) -> DataFrame:

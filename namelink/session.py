@@ -17,7 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
-OUTPUT_DIR_CONF = "namelink.output.dir"
+OUTPUT_DIR_CONF = "spark.namelink.output.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -29,7 +29,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -55,7 +56,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession) -> str:
-    """Root folder for the tables jobs deliver: ``namelink.output.dir``, else a
+    """Root folder for the tables jobs deliver: ``spark.namelink.output.dir``, else a
     folder beside the checkpoints."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:

@@ -86,3 +86,19 @@ def write_matches(matches: DataFrame, table: str, fmt: str = "parquet", **option
     """Deliver a layer's matches as a table and return them as read back."""
     write_table(matches, table, fmt, **options)
     return read_table(matches.sparkSession, table, fmt, schema=matches.schema, **options)
+
+
+def save_model(model, folder: str) -> str:
+    """Save a Spark ML model as a new committed version of ``folder``."""
+    spark = SparkSession.getActiveSession()
+    folder = folder.rstrip("/")
+    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    model.save(f"{folder}/{version}")
+    _commit(spark, folder, version)
+    return f"{folder}/{version}"
+
+
+def latest_model_path(spark: SparkSession, folder: str) -> str | None:
+    """Path of the latest committed model version in ``folder``, or None."""
+    version = current_version(spark, folder)
+    return None if version is None else f"{folder.rstrip('/')}/{version}"
