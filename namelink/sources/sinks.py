@@ -47,21 +47,30 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return max(names) if names else None
 
 
-def write_table(df: DataFrame, table: str, fmt: str = "parquet",
-                partition_by: list[str] | None = None, **options) -> str:
-    """Replace the table in folder ``table`` with ``df``; returns the new version path."""
-    spark = df.sparkSession
+def new_version() -> str:
+    """A version name that sorts after every earlier one."""
+    return f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_version(df: DataFrame, table: str, version: str, fmt: str = "parquet",
+                  partition_by: list[str] | None = None, **options) -> str:
+    """Write ``df`` into a fresh folder for ``version`` of ``table`` and commit it."""
     table = table.rstrip("/")
-    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    target = f"{table}/{version}"
+    folder = f"{version}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists").format(fmt).options(**options)
     if fmt == "csv":
         writer = writer.option("header", options.get("header", "true"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(target)
-    _commit(spark, table, version)
-    return target
+    writer.save(f"{table}/{folder}")
+    _commit(df.sparkSession, table, folder)
+    return f"{table}/{folder}"
+
+
+def write_table(df: DataFrame, table: str, fmt: str = "parquet",
+                partition_by: list[str] | None = None, **options) -> str:
+    """Replace the table in folder ``table`` with ``df``; returns the new version path."""
+    return write_version(df, table, new_version(), fmt, partition_by, **options)
 
 
 def read_table(spark: SparkSession, table: str, fmt: str = "parquet", schema=None,
@@ -92,7 +101,7 @@ def save_model(model, folder: str) -> str:
     """Save a Spark ML model as a new committed version of ``folder``."""
     spark = SparkSession.getActiveSession()
     folder = folder.rstrip("/")
-    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    version = f"{new_version()}-{uuid.uuid4().hex[:8]}"
     model.save(f"{folder}/{version}")
     _commit(spark, folder, version)
     return f"{folder}/{version}"
