@@ -25,6 +25,10 @@ from namelink.operators.joins import join_with_small_side
 from namelink.operators.resolve import filter_positive_revenue, keep_top
 
 
+# Stand-in for a missing key on the record side: no compat or token key contains a space.
+NO_KEY = " "
+
+
 def keep_top_revenue(registry: DataFrame) -> DataFrame:
     """Per lower-cased registry name, the eligible listings with the greatest revenue."""
     reg = (registry.filter(F.col("BusinessName").isNotNull())
@@ -59,9 +63,13 @@ def match_exact(policies: DataFrame, registry: DataFrame) -> DataFrame:
 def match_on_key(policies: DataFrame, registry: DataFrame, key: KeyFn) -> DataFrame:
     """Distinct policy records with the highest-revenue listings sharing their name key."""
     index = key_winners(registry, key)
-    pol = (dedupe_policies(policies.filter(F.col("InsName").isNotNull()))
-           .withColumn("name_key", key(F.col("InsName")))
-           .filter(F.col("name_key").isNotNull()))
+    # Neither key can contain a space, so a null key is replaced by " ", which no
+    # registry key equals.  The key column is then not nullable and Catalyst adds
+    # no ``isnotnull(key)`` filter, which it would push below the distinct and
+    # evaluate the whole cleaning twice.
+    pol = (policies.filter(F.col("InsName").isNotNull())
+           .select(*S.POLICY_COLS, F.coalesce(key(F.col("InsName")), F.lit(NO_KEY)).alias("name_key"))
+           .distinct())
     return join_with_small_side(pol, index, ["name_key"]).select(*S.MATCH_COLS)
 
 
