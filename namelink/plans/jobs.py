@@ -353,16 +353,18 @@ def registry_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rematch_after_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Layer-2 matches stored before the deliveries, then brought up to date by
-    re-matching only the names whose candidates changed."""
+    """Layer-2 matches stored with their keys before the deliveries, then brought up
+    to date by re-matching only the keys whose candidates changed."""
     policies, registry = _inputs(spark, folder)
-    table = f"{output_dir(spark)}/layer_2_current"
-    sinks.write_table(M.match_normalized(policies, registry), table)
-    stored = sinks.read_table(spark, table, schema=S.MATCH)
-    refreshed, _ = RG.rematch_after_updates(stored, policies, registry,
+    base = output_dir(spark)
+    keyed_table, table = f"{base}/policies_keyed", f"{base}/layer_2_keyed"
+    sinks.write_table(M.keyed_policies(policies), keyed_table)
+    keyed = sinks.read_table(spark, keyed_table)
+    sinks.write_table(M.match_keyed(keyed, M.key_winners(registry)), table)
+    refreshed, _ = RG.rematch_after_updates(sinks.read_table(spark, table), keyed, registry,
                                             T.registry_updates_at(spark, folder))
     sinks.write_table(refreshed, table)
-    return sinks.read_table(spark, table, schema=S.MATCH)
+    return sinks.read_table(spark, table).select(*S.MATCH_COLS)
 
 
 def dedupe_registry(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,17 +60,27 @@ def match_exact(policies: DataFrame, registry: DataFrame) -> DataFrame:
     return join_with_small_side(pol, index, ["name_lower"]).select(*S.MATCH_COLS)
 
 
+def keyed_policies(policies: DataFrame, key: KeyFn = compat_key) -> DataFrame:
+    """Distinct policy records (five columns) with their name key.
+
+    Neither key can contain a space, so a null key is replaced by " ", which no
+    registry key equals.  The key column is then not nullable and Catalyst adds
+    no ``isnotnull(key)`` filter, which it would push below the distinct and
+    evaluate the whole cleaning twice.  The key is a function of InsName, so
+    including it in the distinct changes nothing."""
+    return (policies.filter(F.col("InsName").isNotNull())
+            .select(*S.POLICY_COLS, F.coalesce(key(F.col("InsName")), F.lit(NO_KEY)).alias("name_key"))
+            .distinct())
+
+
+def match_keyed(keyed: DataFrame, index: DataFrame) -> DataFrame:
+    """Keyed distinct policy records joined to a winner index; keeps ``name_key``."""
+    return join_with_small_side(keyed, index, ["name_key"]).select(*S.MATCH_COLS, "name_key")
+
+
 def match_on_key(policies: DataFrame, registry: DataFrame, key: KeyFn) -> DataFrame:
     """Distinct policy records with the highest-revenue listings sharing their name key."""
-    index = key_winners(registry, key)
-    # Neither key can contain a space, so a null key is replaced by " ", which no
-    # registry key equals.  The key column is then not nullable and Catalyst adds
-    # no ``isnotnull(key)`` filter, which it would push below the distinct and
-    # evaluate the whole cleaning twice.
-    pol = (policies.filter(F.col("InsName").isNotNull())
-           .select(*S.POLICY_COLS, F.coalesce(key(F.col("InsName")), F.lit(NO_KEY)).alias("name_key"))
-           .distinct())
-    return join_with_small_side(pol, index, ["name_key"]).select(*S.MATCH_COLS)
+    return match_keyed(keyed_policies(policies, key), key_winners(registry, key)).select(*S.MATCH_COLS)
 
 
 def match_normalized(policies: DataFrame, registry: DataFrame) -> DataFrame:

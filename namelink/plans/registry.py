@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from namelink import schema as S
 from namelink.functions.names import COMPAT_KEY_SQL, TOKEN_KEY_SQL, compat_key, token_key
-from namelink.operators.candidates import dedupe_policies
 from namelink.operators.components import connected_components
 from namelink.operators.joins import join_with_small_side, materialize
 from namelink.operators.updates import apply_latest, latest_deliveries
@@ -30,26 +29,30 @@ def affected_keys(registry: DataFrame, latest: DataFrame) -> DataFrame:
     return old.union(new).filter(F.col("name_key").isNotNull()).distinct()
 
 
-def rematch_after_updates(stored: DataFrame, policies: DataFrame, registry: DataFrame,
+def rematch_after_updates(stored: DataFrame, keyed: DataFrame, registry: DataFrame,
                           updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bring stored layer-2 matches up to date after deliveries.
 
-    Returns (new matches table, registry after the deliveries).  Rows of names
-    whose compat key no delivery touches are carried over unchanged; only the
-    affected keys are re-matched against the updated registry.
+    ``stored`` holds the matches with their ``name_key`` and ``keyed`` the distinct
+    policy records with theirs (both as written by an earlier full run, see
+    :func:`namelink.plans.matching.keyed_policies`).  Rows of keys no delivery
+    touches are carried over as they are; only the affected keys are matched
+    again, so the name cleaning runs on the touched listings only.
+    Returns (new matches with ``name_key``, registry after the deliveries).
     """
     latest = materialize(latest_deliveries(updates))
     updated = apply_latest(registry, latest)
     keys = materialize(affected_keys(registry, latest))
-    kept = join_with_small_side(stored.withColumn("name_key", compat_key(F.col("InsName"))),
-                                keys, ["name_key"], "left_anti").select(*S.MATCH_COLS)
-    affected_pol = join_with_small_side(
-        dedupe_policies(policies.filter(F.col("InsName").isNotNull()))
-        .withColumn("name_key", compat_key(F.col("InsName"))), keys, ["name_key"], "left_semi")
-    winners = join_with_small_side(M.key_winners(updated, compat_key), keys, ["name_key"],
-                                   "left_semi")
-    fresh = join_with_small_side(affected_pol, winners, ["name_key"]).select(*S.MATCH_COLS)
-    return kept.unionByName(fresh), updated
+    kept = join_with_small_side(stored, keys, ["name_key"], "left_anti")
+    affected_pol = join_with_small_side(keyed, keys, ["name_key"], "left_semi")
+    touched = updated.join(
+        latest.select("company_id").union(
+            registry.withColumn("name_key", compat_key(F.col("BusinessName")))
+            .join(keys, "name_key", "left_semi").select("company_id")).distinct(),
+        "company_id", "left_semi")
+    winners = join_with_small_side(M.key_winners(touched, compat_key), keys, ["name_key"], "left_semi")
+    fresh = M.match_keyed(affected_pol, winners)
+    return kept.select(*S.MATCH_COLS, "name_key").unionByName(fresh), updated
 
 
 def dedupe_registry(registry: DataFrame) -> DataFrame:
