@@ -571,6 +571,14 @@ LATEST_POLICY_VERSION_SQL = """
 WITH d AS (SELECT DISTINCT * FROM policies)
 SELECT Pol_Num, InsName, State, City, ZIP_Code, bound_at, received_at, source_system, versions
 FROM (SELECT *, count(*) OVER (PARTITION BY Pol_Num) AS versions,
-             row_number() OVER (PARTITION BY Pol_Num ORDER BY received_at DESC) AS rn FROM d)
+             row_number() OVER (PARTITION BY Pol_Num ORDER BY received_at DESC,
+               InsName DESC NULLS LAST, State DESC NULLS LAST, City DESC NULLS LAST,
+               ZIP_Code DESC NULLS LAST, bound_at DESC NULLS LAST,
+               source_system DESC NULLS LAST) AS rn FROM d)
 WHERE rn = 1
 """
+
+MATCH_LATEST_POLICIES_SQL = (
+    "WITH latest_pol AS (SELECT Pol_Num, InsName, State, City, ZIP_Code FROM ("
+    + LATEST_POLICY_VERSION_SQL + ")), "
+    + M.MATCH_NORMALIZED_SQL.strip()[len("WITH "):].replace("FROM policies", "FROM latest_pol"))

@@ -387,3 +387,26 @@ SELECT name_key, company_id, BusinessName, Revenue, SICCode, NAICSCode, Employee
   FROM registry WHERE BusinessName IS NOT NULL AND Revenue > 0)
 WHERE Revenue = m
 """
+
+_DISTINCT_POLICIES = "(SELECT DISTINCT Pol_Num, InsName, State, City, ZIP_Code FROM policies)"
+
+
+def _summary_sql(method: str, matches_sql: str) -> str:
+    return f"""
+SELECT '{method}' AS method,
+       (SELECT count(*) FROM {_DISTINCT_POLICIES}) AS policy_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT Pol_Num, InsName, State, City, ZIP_Code FROM m_{method}))
+         AS matched_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM m_{method})) AS match_rows,
+       (SELECT count(*) FROM (SELECT InsName FROM (SELECT DISTINCT InsName, BusinessName, Revenue,
+          SICCode, NAICSCode, EmployeesTotal FROM m_{method}) GROUP BY InsName HAVING count(*) >= 2))
+         AS ambiguous_names
+"""
+
+
+MATCH_SUMMARY_SQL = (
+    "WITH m_exact AS (" + M.MATCH_EXACT_SQL.replace("FROM policies p", f"FROM {_DISTINCT_POLICIES} p")
+    + "), m_compat AS (" + M.MATCH_NORMALIZED_SQL + "), m_token AS ("
+    + M.MATCH_NORMALIZED_TOKEN_SQL + ")"
+    + _summary_sql("exact", "") + " UNION ALL " + _summary_sql("compat", "")
+    + " UNION ALL " + _summary_sql("token", ""))
