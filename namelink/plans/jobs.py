@@ -296,6 +296,11 @@ def match_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return R.match_rate_by_source(*_inputs(spark, folder))
 
 
+def match_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Layer-2 match rate of delivered rows per UTC binding month."""
+    return R.match_rate_trend(*_inputs(spark, folder))
+
+
 def policies_per_company(spark: SparkSession, folder: str) -> DataFrame:
     """Policies and names linked to each matched company under layer 2."""
     return R.policies_per_company(M.match_normalized(*_inputs(spark, folder)))
@@ -367,6 +372,15 @@ def rematch_after_updates(spark: SparkSession, folder: str) -> DataFrame:
     return sinks.read_table(spark, table).select(*S.MATCH_COLS)
 
 
+def rematch_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Layer-2 match rows a registry delivery adds or removes, delivered as a table."""
+    policies, registry = _inputs(spark, folder)
+    keyed = M.keyed_policies(policies)
+    before = M.match_keyed(keyed, M.key_winners(registry))
+    after, _ = RG.rematch_after_updates(before, keyed, registry, T.registry_updates_at(spark, folder))
+    return _deliver(spark, "layer_2_changes", RG.match_changes(before, after))
+
+
 def dedupe_registry(spark: SparkSession, folder: str) -> DataFrame:
     """One surviving listing per token key, delivered as a table."""
     return _deliver(spark, "registry_deduplicated", RG.dedupe_registry(T.registry_at(spark, folder)))

@@ -55,6 +55,17 @@ def rematch_after_updates(stored: DataFrame, keyed: DataFrame, registry: DataFra
     return kept.select(*S.MATCH_COLS, "name_key").unionByName(fresh), updated
 
 
+def match_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Match rows added or removed between two versions of the layer-2 table, tagged
+    'added' or 'removed', for notifying downstream users of a registry delivery.
+    Rows are compared whole, nulls equal to nulls (set difference)."""
+    cols = S.MATCH_COLS
+    added = after.select(*cols).exceptAll(before.select(*cols)).distinct()
+    removed = before.select(*cols).exceptAll(after.select(*cols)).distinct()
+    return (added.select(F.lit("added").alias("change"), *cols)
+            .unionByName(removed.select(F.lit("removed").alias("change"), *cols)))
+
+
 def dedupe_registry(registry: DataFrame) -> DataFrame:
     """One surviving listing per token key: greatest revenue (NaN above every number,
     null below), then smallest company_id."""
@@ -168,3 +179,8 @@ SELECT company_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS size F
 REMATCH_AFTER_UPDATES_SQL = (
     "WITH reg_after AS (" + APPLY_REGISTRY_UPDATES_SQL + "), "
     + M.MATCH_NORMALIZED_SQL.strip()[len("WITH "):].replace("FROM registry", "FROM reg_after"))
+
+REMATCH_CHANGES_SQL = (
+    "WITH before AS (" + M.MATCH_NORMALIZED_SQL + "), after AS (" + REMATCH_AFTER_UPDATES_SQL + ") "
+    "SELECT 'added' AS change, * FROM (SELECT * FROM after EXCEPT SELECT * FROM before) "
+    "UNION ALL SELECT 'removed', * FROM (SELECT * FROM before EXCEPT SELECT * FROM after)")

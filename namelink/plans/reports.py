@@ -235,6 +235,18 @@ def match_summary(policies: DataFrame, registry: DataFrame) -> DataFrame:
         "method", "policy_rows", "matched_rows", "match_rows", "ambiguous_names")
 
 
+def match_rate_trend(policies: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per UTC binding month: delivered rows, rows whose name finds a layer-2 match,
+    and the rate, to see whether the feeds' name quality drifts over time."""
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_seconds("bound_at") / 86400).cast("int")),
+                    "month")
+    pol = policies.select(month.alias("bound_month"), compat_key(F.col("InsName")).alias("name_key"))
+    pol = flag_keys(pol, eligible_keys(registry), "matched")
+    out = pol.groupBy("bound_month").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("matched").cast("long")).alias("matched_rows"))
+    return out.withColumn("match_rate", F.col("matched_rows") / F.col("rows"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what the reports return.
 
@@ -410,3 +422,13 @@ MATCH_SUMMARY_SQL = (
     + M.MATCH_NORMALIZED_TOKEN_SQL + ")"
     + _summary_sql("exact", "") + " UNION ALL " + _summary_sql("compat", "")
     + " UNION ALL " + _summary_sql("token", ""))
+
+MATCH_RATE_TREND_SQL = f"""
+WITH ek AS (SELECT DISTINCT {_CK_R} AS k FROM registry WHERE Revenue > 0 AND BusinessName IS NOT NULL),
+f AS (SELECT date_trunc('month', CAST(timezone('UTC', bound_at) AS DATE)) AS bound_month,
+             coalesce({_CK_P} IN (SELECT k FROM ek), false) AS matched FROM policies)
+SELECT CAST(bound_month AS DATE) AS bound_month, count(*) AS rows,
+       sum(CAST(matched AS BIGINT)) AS matched_rows,
+       sum(CAST(matched AS BIGINT)) / count(*) AS match_rate
+FROM f GROUP BY 1
+"""
