@@ -83,12 +83,16 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inn
     return big_s.join(small_s, [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_limit(df: DataFrame) -> int:
+    """Largest row count broadcast from a registry-derived side."""
+    return _conf(df, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)
+
+
 def join_with_small_side(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
                          max_broadcast_rows: int | None = None) -> DataFrame:
     """Join ``big`` to a registry-derived ``small`` side, broadcasting it only when its
     row count is proven small, else with a salted shuffle join."""
-    limit = (max_broadcast_rows if max_broadcast_rows is not None
-             else _conf(big, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS))
+    limit = max_broadcast_rows if max_broadcast_rows is not None else broadcast_limit(big)
     small = materialize(small)
     if bounded_rows(small, limit):
         return big.join(F.broadcast(small), on, how)

@@ -87,6 +87,15 @@ def read_table(spark: SparkSession, table: str, fmt: str = "parquet", schema=Non
     return reader.load(f"{table.rstrip('/')}/{version}")
 
 
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Paths of the sub-folders of ``folder`` (empty when it does not exist)."""
+    fs, root, _ = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    return [f"{folder.rstrip('/')}/{st.getPath().getName()}" for st in fs.listStatus(root)
+            if st.isDirectory()]
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return current_version(spark, table) is not None
 

@@ -23,9 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from namelink import schema as S
 from namelink.functions.names import compat_key
-from namelink.operators.joins import bounded_rows, materialize, _conf, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS
-from namelink.operators.updates import OPS, apply_latest, normalized_op
+from namelink.operators.joins import broadcast_limit, bounded_rows, materialize
 from namelink.functions.numbers import parse_double, parse_long
+from namelink.operators.updates import OPS, apply_latest, normalized_op
 from namelink.plans import matching as M
 from namelink.sources import sinks
 
@@ -68,16 +68,12 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Union of the per-batch tables written under ``folder``."""
-    from namelink.sources.sinks import _fs
-
-    fs, root, _ = _fs(spark, folder)
+    """Union of the committed per-batch tables written under ``folder``."""
     parts = []
-    if fs.exists(root):
-        for status in fs.listStatus(root):
-            table = f"{folder.rstrip('/')}/{status.getPath().getName()}"
-            if sinks.current_version(spark, table):
-                parts.append(f"{table}/{sinks.current_version(spark, table)}")
+    for table in sinks.list_folders(spark, folder):
+        version = sinks.current_version(spark, table)
+        if version:
+            parts.append(f"{table}/{version}")
     if not parts:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*parts)
@@ -87,7 +83,7 @@ def join_static(stream: DataFrame, static: DataFrame, on: list[str]) -> DataFram
     """Stream-static join: the static side is materialised once and broadcast when
     its row count is proven small, else joined by shuffle."""
     static = materialize(static)
-    if bounded_rows(static, _conf(static, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)):
+    if bounded_rows(static, broadcast_limit(static)):
         return stream.join(F.broadcast(static), on)
     return stream.join(static, on)
 
