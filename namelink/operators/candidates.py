@@ -90,4 +90,4 @@ def dedupe_candidates(pairs: DataFrame) -> DataFrame:
 def join_back_policies(policies: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Distinct policy records joined to the crosswalk on the raw, case-sensitive name."""
     pol = dedupe_policies(policies.filter(F.col("InsName").isNotNull()))
-    return pol.join(crosswalk, "InsName").select(*S.MATCH_COLS)
+    return join_with_small_side(pol, crosswalk, ["InsName"]).select(*S.MATCH_COLS)

@@ -27,7 +27,10 @@ def max_over_group(df: DataFrame, group: list[str], score: str = "Revenue",
                    out: str = "max_revenue") -> DataFrame:
     """Annotate each row with the greatest score of its group.
 
-    The maxima are a map-side combined aggregate joined back on the group, so a
-    group with very many rows is never gathered into one window partition."""
+    The maxima are a map-side combined aggregate joined back on the group (size
+    checked before a broadcast, hot groups salted otherwise), so a group with very
+    many rows is never gathered into one task."""
+    from namelink.operators.joins import join_with_small_side
+
     maxima = df.groupBy(*group).agg(F.max(score).alias(out))
-    return df.join(maxima, [*group], "inner")
+    return join_with_small_side(df, maxima, [*group])

@@ -27,6 +27,12 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def _csv_header(spark: SparkSession, path: str, options: dict) -> list[str]:
+    """Column names in the header line of CSV files (no data is parsed)."""
+    opts = {**options, "header": "true", "inferSchema": "false"}
+    return spark.read.options(**opts).csv(path).columns
+
+
 def _stored_schema(spark: SparkSession, path: str, fmt: str, options: dict) -> T.StructType | None:
     if fmt in ("parquet", "orc"):
         return spark.read.options(**options).format(fmt).load(path).schema
@@ -35,6 +41,18 @@ def _stored_schema(spark: SparkSession, path: str, fmt: str, options: dict) -> T
     return None
 
 
+def _csv_read_schema(spark: SparkSession, path: str, declared: T.StructType,
+                     options: dict) -> T.StructType:
+    """CSV columns are matched by position, so the read schema follows the header
+    order; every declared column must be in the header."""
+    header = _csv_header(spark, path, options)
+    missing = [f.name for f in declared.fields if f.name not in header]
+    if missing:
+        raise SchemaError(f"{path}: required columns {missing} are missing")
+    types = {f.name: f.dataType for f in declared.fields}
+    return T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header])
+
+
 def _read(spark: SparkSession, path: str, fmt: str, read_schema: T.StructType,
           options: dict) -> DataFrame:
     if fmt == "table":
@@ -55,7 +73,7 @@ def load_declared(spark: SparkSession, path: str, declared: T.StructType, fmt: s
     """
     options = options or {}
     stored = _stored_schema(spark, path, fmt, options)
-    read_schema = declared
+    read_schema = _csv_read_schema(spark, path, declared, options) if fmt == "csv" else declared
     if stored is not None:
         have = {f.name: f.dataType for f in stored.fields}
         fields = []

@@ -7,7 +7,7 @@ from namelink.functions import names as N
 from namelink.functions.numbers import parse_double, parse_long
 from tests.helpers import duck_frames
 
-# (name, compat key, token key)
+# Made-up company names with their (compat key, token key).
 KEY_CASES = [
     ("Acme Company", "acme", "acme"), ("Acme.com", "acme", "acme"), ("ACME.NET", "acme", "acme"),
     ("Acme.org, Inc.", "acme", "acme"), ("Acme Corporation", "acme", "acme"),

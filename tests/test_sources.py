@@ -72,3 +72,19 @@ def test_policies_wrong_type_fails(spark, work_dir, sf001):
         "bound_at", F.col("bound_at").cast("string")).write.parquet(path)
     with pytest.raises(SchemaError):
         load_policies(spark, path)
+
+
+def test_csv_columns_in_another_order(spark, work_dir, listings):
+    path = f"{work_dir}/csv-reordered"
+    cols = list(reversed(listings.columns))
+    listings.select(*cols).write.option("header", "true").csv(path)
+    back = load_registry(spark, path, "csv")
+    assert back.columns == S.REGISTRY.fieldNames()
+    assert sorted(r.SIC1 or "" for r in back.collect()) == ["", "0042", "0111"]
+
+
+def test_csv_missing_column_fails(spark, work_dir, listings):
+    path = f"{work_dir}/csv-missing"
+    listings.drop("SIC1").write.option("header", "true").csv(path)
+    with pytest.raises(SchemaError):
+        load_registry(spark, path, "csv")
