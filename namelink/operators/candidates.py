@@ -13,6 +13,9 @@ from namelink.operators.joins import join_with_small_side
 
 KeyFn = Callable[[Column], Column]
 
+# Stand-in for a missing key on the record side: no compat or token key contains a space.
+NO_KEY = " "
+
 
 def project_registry(registry: DataFrame, key: KeyFn | None = compat_key,
                      keep_id: bool = False) -> DataFrame:
@@ -46,6 +49,19 @@ def dedupe_policies(policies: DataFrame) -> DataFrame:
     return policies.select(*S.POLICY_COLS).distinct()
 
 
+def keyed_policies(policies: DataFrame, key: KeyFn = compat_key) -> DataFrame:
+    """Distinct policy records (five columns) with their name key.
+
+    Neither key can contain a space, so a null key is replaced by " ", which no
+    registry key equals.  The key column is then not nullable and Catalyst adds
+    no ``isnotnull(key)`` filter, which it would push below the distinct and
+    evaluate the whole cleaning twice.  The key is a function of InsName, so
+    including it in the distinct changes nothing."""
+    return (policies.filter(F.col("InsName").isNotNull())
+            .select(*S.POLICY_COLS, F.coalesce(key(F.col("InsName")), F.lit(NO_KEY)).alias("name_key"))
+            .distinct())
+
+
 def distinct_names(policies: DataFrame, name: str = "InsName") -> DataFrame:
     """Distinct raw names, compared exactly; null is one row."""
     return policies.select(name).distinct()
@@ -73,11 +89,9 @@ def join_exact_name(policies: DataFrame, registry: DataFrame) -> DataFrame:
 def join_name_key(policies: DataFrame, registry: DataFrame, key: KeyFn = compat_key) -> DataFrame:
     """Every pair of distinct policy row and listing with equal name keys ('' equals '',
     null never matches).  No revenue filter."""
-    pol = dedupe_policies(policies.filter(F.col("InsName").isNotNull()))
-    pol = pol.select(key(F.col("InsName")).alias("name_key"), *S.POLICY_COLS)
+    pol = keyed_policies(policies, key)
     reg = project_registry(registry.filter(F.col("BusinessName").isNotNull()), key, keep_id=True)
-    pairs = join_with_small_side(pol.filter(F.col("name_key").isNotNull()),
-                                 reg.filter(F.col("name_key").isNotNull()), ["name_key"])
+    pairs = join_with_small_side(pol, reg.filter(F.col("name_key").isNotNull()), ["name_key"])
     return pairs.select("name_key", *S.POLICY_COLS, "company_id", *S.COMPANY_COLS)
 
 

@@ -20,15 +20,11 @@ from pyspark.sql import functions as F
 
 from namelink import schema as S
 from namelink.functions.names import COMPAT_KEY_SQL, TOKEN_KEY_SQL, compat_key, token_key
-from namelink.operators.candidates import KeyFn, dedupe_policies, project_registry
+from namelink.operators.candidates import KeyFn, dedupe_policies, keyed_policies, project_registry
 from namelink.operators.joins import join_with_small_side
 from namelink.operators.resolve import filter_positive_revenue, keep_top
 
 
-# Stand-in for a missing key on the record side: no compat or token key contains a space.
-NO_KEY = " "
-
-
 def keep_top_revenue(registry: DataFrame) -> DataFrame:
     """Per lower-cased registry name, the eligible listings with the greatest revenue."""
     reg = (registry.filter(F.col("BusinessName").isNotNull())
@@ -60,19 +56,6 @@ def match_exact(policies: DataFrame, registry: DataFrame) -> DataFrame:
     return join_with_small_side(pol, index, ["name_lower"]).select(*S.MATCH_COLS)
 
 
-def keyed_policies(policies: DataFrame, key: KeyFn = compat_key) -> DataFrame:
-    """Distinct policy records (five columns) with their name key.
-
-    Neither key can contain a space, so a null key is replaced by " ", which no
-    registry key equals.  The key column is then not nullable and Catalyst adds
-    no ``isnotnull(key)`` filter, which it would push below the distinct and
-    evaluate the whole cleaning twice.  The key is a function of InsName, so
-    including it in the distinct changes nothing."""
-    return (policies.filter(F.col("InsName").isNotNull())
-            .select(*S.POLICY_COLS, F.coalesce(key(F.col("InsName")), F.lit(NO_KEY)).alias("name_key"))
-            .distinct())
-
-
 def match_keyed(keyed: DataFrame, index: DataFrame) -> DataFrame:
     """Keyed distinct policy records joined to a winner index; keeps ``name_key``."""
     return join_with_small_side(keyed, index, ["name_key"]).select(*S.MATCH_COLS, "name_key")

@@ -35,7 +35,7 @@ def rematch_after_updates(stored: DataFrame, keyed: DataFrame, registry: DataFra
 
     ``stored`` holds the matches with their ``name_key`` and ``keyed`` the distinct
     policy records with theirs (both as written by an earlier full run, see
-    :func:`namelink.plans.matching.keyed_policies`).  Rows of keys no delivery
+    :func:`namelink.operators.candidates.keyed_policies`).  Rows of keys no delivery
     touches are carried over as they are; only the affected keys are matched
     again, so the name cleaning runs on the touched listings only.
     Returns (new matches with ``name_key``, registry after the deliveries).
