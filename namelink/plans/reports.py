@@ -213,26 +213,35 @@ def build_registry_key_index(registry: DataFrame) -> DataFrame:
 
 
 def _method_stats(method: str, matches: DataFrame) -> DataFrame:
-    rows = matches.agg(
-        F.count_distinct(F.struct(*S.POLICY_COLS)).alias("matched_rows"),
-        F.count(F.lit(1)).alias("match_rows"))
-    ambiguous = (matches.groupBy("InsName").agg(F.count_distinct(_winner_tuple()).alias("w"))
-                 .filter(F.col("w") >= 2).agg(F.count(F.lit(1)).alias("ambiguous_names")))
-    return (rows.withColumn("method", F.lit(method))
-            .join(ambiguous.withColumn("method", F.lit(method)), "method"))
+    """One row: (method, 0, matched_rows, match_rows, ambiguous_names) of a method's
+    distinct match rows.  Per-name counts first (map-side combined), then sums; the
+    distinct policy rows of different names never coincide, so their counts add up."""
+    per_name = matches.groupBy("InsName").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(*S.POLICY_COLS)).alias("policies"),
+        F.count_distinct(_winner_tuple()).alias("winners"))
+    return per_name.agg(
+        F.coalesce(F.sum("policies"), F.lit(0)).alias("matched_rows"),
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("match_rows"),
+        F.coalesce(F.sum((F.col("winners") >= 2).cast("long")), F.lit(0)).alias("ambiguous_names")
+    ).select(F.lit(method).alias("method"), F.lit(0).cast("long").alias("policy_rows"),
+             "matched_rows", "match_rows", "ambiguous_names")
 
 
 def match_summary(policies: DataFrame, registry: DataFrame) -> DataFrame:
+    """One row per method.  Partial counts are tagged with their method, unioned and
+    summed, so no join (and no cross join of single rows) is needed."""
     distinct_pol = materialize(dedupe_policies(policies))
-    per_method = (_method_stats("exact", M.match_exact(distinct_pol, registry).distinct())
-                  .unionByName(_method_stats("compat", M.match_normalized(distinct_pol, registry)))
-                  .unionByName(_method_stats("token",
-                                             M.match_normalized_token(distinct_pol, registry))))
     total = distinct_pol.agg(F.count(F.lit(1)).alias("policy_rows")).select(
         F.explode(F.array(F.lit("exact"), F.lit("compat"), F.lit("token"))).alias("method"),
-        "policy_rows")
-    return total.join(per_method, "method").select(
-        "method", "policy_rows", "matched_rows", "match_rows", "ambiguous_names")
+        "policy_rows", *[F.lit(0).cast("long").alias(c)
+                         for c in ("matched_rows", "match_rows", "ambiguous_names")])
+    parts = (total
+             .unionByName(_method_stats("exact", M.match_exact(distinct_pol, registry).distinct()))
+             .unionByName(_method_stats("compat", M.match_normalized(distinct_pol, registry)))
+             .unionByName(_method_stats("token", M.match_normalized_token(distinct_pol, registry))))
+    return parts.groupBy("method").agg(*[F.sum(c).cast("long").alias(c) for c in (
+        "policy_rows", "matched_rows", "match_rows", "ambiguous_names")])
 
 
 def match_rate_trend(policies: DataFrame, registry: DataFrame) -> DataFrame:
