@@ -6,8 +6,8 @@ that is exactly-once across restarts:
 
 * append-only outputs use Spark's file sink, whose commit log makes a replayed
   micro-batch invisible until it is committed once;
-* outputs that are recomputed (counts, the registry) are written by
-  ``foreachBatch`` as one version per batch id; a replayed batch finds its
+* outputs that are recomputed (counts) or merged (registry deltas) are written
+  by ``foreachBatch`` as one version per batch id; a replayed batch finds its
   version committed and writes nothing.
 
 State that must cover the whole stream (rows already seen) lives in Spark's
@@ -17,6 +17,8 @@ RocksDB state store provider on a cluster (see :data:`namelink.session.RECOMMEND
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -180,48 +182,78 @@ def parsed_deliveries(updates: DataFrame) -> DataFrame:
 
 
 def stream_apply_registry_updates(updates: DataFrame, registry: DataFrame, table: str,
-                                  checkpoint: str) -> StreamingQuery:
+                                  checkpoint: str, snapshot_every: int = 20) -> StreamingQuery:
     """Keep the registry table current as deliveries land.
 
     The deciding delivery per company_id is a streaming ``max`` aggregation
-    (latest delivered_at, a delete winning a tie), so an older delivery
-    arriving later changes nothing.  Each batch applies the companies it changed
-    to the previous registry version, taking locations from the base registry."""
+    (latest delivered_at, a delete winning a tie), so an older delivery arriving
+    later changes nothing.  In update mode each micro-batch carries only the
+    companies whose decider changed; it is written as that batch's delta
+    (``<table>/deltas``), so a batch costs in proportion to its changes.  Every
+    ``snapshot_every`` batches the current registry is written as a new snapshot
+    (``<table>/snapshot``).  :func:`current_registry` reads a snapshot and the
+    deltas after it.  Locations always come from the base ``registry``.
+    """
     deciding = parsed_deliveries(updates).groupBy("company_id").agg(F.max(F.struct(
         "delivered_at", (F.col("op") == "D").alias("is_delete"), "BusinessName", "Revenue",
         "SIC1", "NAICS1Code", "EmployeesTotal")).alias("d"))
-    deciding = deciding.select("company_id", *[F.col("d")[c].alias(c) for c in (
-        "delivered_at", "is_delete", "BusinessName", "Revenue", "SIC1", "NAICS1Code",
-        "EmployeesTotal")])
-    base = registry
+    deciding = deciding.select("company_id", *[F.col("d")[c].alias(c) for c in DECIDER_COLS])
     spark = registry.sparkSession
-    if sinks.current_version(spark, table) is None:
-        write_batch(base, table, -1)
+    if sinks.current_version(spark, f"{table}/snapshot") is None:
+        write_batch(registry, f"{table}/snapshot", -1)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_committed(batch.sparkSession, table, batch_id):
-            return
-        changed = materialize(batch)
-        previous = sinks.read_table(batch.sparkSession, table, schema=S.REGISTRY)
-        kept = previous.join(changed.select("company_id"), "company_id", "left_anti")
-        fresh = apply_latest(base.join(changed.select("company_id"), "company_id", "left_semi"),
-                             changed)
-        write_batch(kept.unionByName(fresh), table, batch_id)
+        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                    f"{table}/deltas/batch-{batch_id:015d}", batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            write_batch(current_registry(batch.sparkSession, table, registry),
+                        f"{table}/snapshot", batch_id)
 
     return (deciding.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def stream_match_live_registry(policies: DataFrame, registry_table: str, sink: str,
-                               checkpoint: str) -> StreamingQuery:
-    """Layer 2 on the policy feed against the registry table another stream keeps
-    current: each micro-batch is matched against the registry version current at
-    that moment and written as that batch's output."""
+DECIDER_COLS = ("delivered_at", "is_delete", "BusinessName", "Revenue", "SIC1", "NAICS1Code",
+                "EmployeesTotal")
+
+
+def _version_batch(version: str) -> int:
+    return int(re.match(r"^v(-?\d+)-", version).group(1))
+
+
+def current_registry(spark: SparkSession, table: str, registry: DataFrame) -> DataFrame:
+    """The registry kept by :func:`stream_apply_registry_updates`: the latest snapshot
+    with the deciders of later batches applied (the latest batch per company wins)."""
+    snapshot_version = sinks.current_version(spark, f"{table}/snapshot")
+    snapshot = sinks.read_table(spark, f"{table}/snapshot", schema=S.REGISTRY)
+    since = _version_batch(snapshot_version)
+    deltas = []
+    for folder in sinks.list_folders(spark, f"{table}/deltas"):
+        version = sinks.current_version(spark, folder)
+        if version and _version_batch(version) > since:
+            deltas.append(f"{folder}/{version}")
+    if not deltas:
+        return snapshot
+    changed = spark.read.parquet(*deltas)
+    latest = changed.groupBy("company_id").agg(
+        F.max(F.struct("batch_id", *DECIDER_COLS)).alias("d"))
+    deciders = materialize(latest.select("company_id", *[F.col("d")[c].alias(c) for c in DECIDER_COLS]))
+    kept = snapshot.join(deciders.select("company_id"), "company_id", "left_anti")
+    fresh = apply_latest(registry.join(deciders.select("company_id"), "company_id", "left_semi"),
+                         deciders)
+    return kept.unionByName(fresh)
+
+
+def stream_match_live_registry(policies: DataFrame, registry: DataFrame, registry_table: str,
+                               sink: str, checkpoint: str) -> StreamingQuery:
+    """Layer 2 on the policy feed against the registry another stream keeps current
+    (:func:`stream_apply_registry_updates` writing ``registry_table``): each
+    micro-batch is matched against the registry as it stands when the batch runs
+    and written as that batch's output."""
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        registry = sinks.read_table(spark, registry_table, schema=S.REGISTRY)
-        write_batch(M.match_normalized(batch, registry), f"{sink}/batch-{batch_id:012d}", batch_id)
+        current = current_registry(batch.sparkSession, registry_table, registry)
+        write_batch(M.match_normalized(batch, current), f"{sink}/batch-{batch_id:012d}", batch_id)
 
     return (policies.writeStream.foreachBatch(match).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

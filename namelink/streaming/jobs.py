@@ -73,13 +73,7 @@ def stream_apply_registry_updates(spark: SparkSession, folder: str) -> DataFrame
     _await(feeds.stream_apply_registry_updates(_updates(spark, folder),
                                                tables.registry_at(spark, folder),
                                                f"{run}/registry", f"{run}/checkpoint"))
-    return _read_registry(spark, f"{run}/registry")
-
-
-def _read_registry(spark: SparkSession, table: str) -> DataFrame:
-    from namelink.sources import sinks
-
-    return sinks.read_table(spark, table, schema=S.REGISTRY)
+    return feeds.current_registry(spark, f"{run}/registry", tables.registry_at(spark, folder))
 
 
 def stream_match_live_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +83,8 @@ def stream_match_live_registry(spark: SparkSession, folder: str) -> DataFrame:
     registry_q = feeds.stream_apply_registry_updates(_updates(spark, folder),
                                                      tables.registry_at(spark, folder),
                                                      f"{run}/registry", f"{run}/registry_checkpoint")
-    match_q = feeds.stream_match_live_registry(_policies(spark, folder), f"{run}/registry",
+    match_q = feeds.stream_match_live_registry(_policies(spark, folder),
+                                               tables.registry_at(spark, folder), f"{run}/registry",
                                                f"{run}/matches", f"{run}/match_checkpoint")
     _await(registry_q, match_q)
     return feeds.read_batches(spark, f"{run}/matches", S.MATCH).select(*S.MATCH_COLS)

@@ -65,3 +65,22 @@ def test_late_rows_and_daily_counts(spark, work_dir, sf001):
     counts = feeds.daily_intake_table(spark, f"{folder}-counts")
     assert counts.agg(F.sum("rows")).first()[0] == pol.count()
     assert counts.agg(F.sum("late_rows")).first()[0] == late.count()
+
+
+def test_registry_stream_with_snapshots_and_restart(spark, work_dir, sf001):
+    from namelink.operators.updates import apply_updates
+
+    folder = f"{work_dir}/deliveries-{uuid.uuid4().hex[:6]}"
+    upd = T.registry_updates_at(spark, sf001)
+    for i in range(4):
+        upd.filter(F.abs(F.hash("company_id", "delivered_at")) % 4 == i).write.parquet(f"{folder}/p{i}")
+    reg = T.registry_at(spark, sf001)
+    table, ck = f"{folder}-registry", f"{folder}-ck"
+    src = feeds.read_stream(spark, f"{folder}/*", S.REGISTRY_UPDATES, files_per_trigger=1)
+    feeds.stream_apply_registry_updates(src, reg, table, ck, snapshot_every=2).awaitTermination()
+    # an older copy of some deliveries arrives after a restart: nothing changes
+    upd.limit(40).write.parquet(f"{folder}/p-late")
+    src = feeds.read_stream(spark, f"{folder}/*", S.REGISTRY_UPDATES, files_per_trigger=1)
+    feeds.stream_apply_registry_updates(src, reg, table, ck, snapshot_every=2).awaitTermination()
+    got = feeds.current_registry(spark, table, reg).collect()
+    assert bag(got) == bag(apply_updates(reg, upd).collect())

@@ -58,7 +58,7 @@ def test_live_registry_stream(spark, work_dir, sf001):
     upd_stream = feeds.read_stream(spark, sf001, S.REGISTRY_UPDATES, glob="registry_updates.parquet")
     feeds.stream_apply_registry_updates(upd_stream, reg, f"{run}/registry", f"{run}/ck1").awaitTermination()
     pol_stream = feeds.read_stream(spark, sf001, S.POLICIES, glob="policies.parquet")
-    feeds.stream_match_live_registry(pol_stream, f"{run}/registry", f"{run}/matches",
+    feeds.stream_match_live_registry(pol_stream, reg, f"{run}/registry", f"{run}/matches",
                                      f"{run}/ck2").awaitTermination()
     got = feeds.read_batches(spark, f"{run}/matches", S.MATCH).collect()
     updated = apply_updates(reg, T.registry_updates_at(spark, sf001))
