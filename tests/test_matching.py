@@ -139,3 +139,28 @@ def test_plan_has_one_policy_shuffle_and_no_python(spark, sf001):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_salted_outer_semi_anti_joins_equal_broadcast(spark, odd_dir):
+    from namelink.plans import registry as RG
+    from namelink.plans import reports as R
+
+    pol, reg = T.policies_at(spark, odd_dir), T.registry_at(spark, odd_dir)
+    upd = T.registry_updates_at(spark, odd_dir)
+
+    def run():
+        keyed = C.keyed_policies(pol)
+        stored = M.match_keyed(keyed, M.key_winners(reg))
+        return [R.unmatched_policies(pol, reg).collect(), R.compare_name_keys(pol, reg).collect(),
+                RG.rematch_after_updates(stored, keyed, reg, upd)[0].collect()]
+
+    want = run()
+    spark.conf.set(BROADCAST_ROWS_CONF, "0")
+    spark.conf.set(HOT_SHARE_CONF, "0.01")
+    try:
+        got = run()
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
+        spark.conf.unset(HOT_SHARE_CONF)
+    for g, w in zip(got, want):
+        assert bag(g) == bag(w)
