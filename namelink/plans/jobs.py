@@ -35,6 +35,11 @@ def _deliver(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return sinks.write_matches(df, f"{output_dir(spark)}/{name}")
 
 
+def _inputs(spark: SparkSession, folder: str):
+    """The policy feed and the registry stored in ``folder``."""
+    return T.policies_at(spark, folder), T.registry_at(spark, folder)
+
+
 # --- sources and sinks -----------------------------------------------------
 
 def load_policies(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,10 +247,6 @@ def match_latest_policies(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- reports ---------------------------------------------------------------
 
-def _inputs(spark: SparkSession, folder: str):
-    return T.policies_at(spark, folder), T.registry_at(spark, folder)
-
-
 def compare_name_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct insured name: both keys and whether each finds an eligible listing."""
     return R.compare_name_keys(*_inputs(spark, folder))
