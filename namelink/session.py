@@ -25,14 +25,17 @@ RECOMMENDED_CONF = {
 OUTPUT_DIR_CONF = "spark.namelink.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "namelink", extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings namelink expects.
 
-    On a cluster, submit with the cluster's own master and pass the shuffle
-    partition count that suits the data (about 128-256 MB per partition).
+    On a cluster, pass ``master=None`` to keep the master spark-submit sets, and
+    a shuffle partition count that suits the data (about 128-256 MB per partition).
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
+    builder = (builder.appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
