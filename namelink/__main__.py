@@ -1,6 +1,6 @@
 """Run one job from the command line and deliver its result as a table.
 
-    spark-submit --py-files namelink.zip -m namelink match_normalized /data/in /data/out/layer_2
+    spark-submit --py-files namelink.zip namelink/__main__.py match_normalized /data/in /data/out/layer_2
     python -m namelink match_normalized /data/in /data/out/layer_2 --master "local[8]"
 
 The input folder holds policies.parquet, registry.parquet, registry_updates.parquet
