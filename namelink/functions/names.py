@@ -102,6 +102,21 @@ def token_key(c) -> Column:
     return F.nullif(F.array_join(kept, ""), F.lit(""))
 
 
+def with_fired_rules(df, name: str, out: str):
+    """Add ``out``: the compat patterns that changed ``name``, in rule order.
+
+    Each rule's result is its own projection; Catalyst keeps them apart because
+    each is read twice (by the next rule and by the comparison), so every rule
+    runs once per row."""
+    steps = [f"_{out}_{i}" for i in range(len(COMPAT_PATTERNS) + 1)]
+    df = df.withColumn(steps[0], lowercase(name))
+    for i, pattern in enumerate(COMPAT_PATTERNS):
+        df = df.withColumn(steps[i + 1], F.regexp_replace(F.col(steps[i]), pattern, ""))
+    fired = [F.when(F.col(steps[i + 1]) != F.col(steps[i]), F.lit(p))
+             for i, p in enumerate(COMPAT_PATTERNS)]
+    return df.withColumn(out, F.array_compact(F.array(*fired))).drop(*steps)
+
+
 # DuckDB text of the compat key, used by the SQL statements that check the
 # Spark jobs.  ``{name}`` is the column to clean.
 COMPAT_KEY_SQL = (

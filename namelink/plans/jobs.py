@@ -297,6 +297,11 @@ def match_rate_by_source(spark: SparkSession, folder: str) -> DataFrame:
     return R.match_rate_by_source(*_inputs(spark, folder))
 
 
+def explain_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Which compat cleaning rules produced each layer-2 match."""
+    return R.explain_matches(M.match_normalized(*_inputs(spark, folder)))
+
+
 def match_rate_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Layer-2 match rate of delivered rows per UTC binding month."""
     return R.match_rate_trend(*_inputs(spark, folder))

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namelink import schema as S
-from namelink.functions.names import COMPAT_KEY_SQL, TOKEN_KEY_SQL, compat_key, token_key
+from namelink.functions.names import (COMPAT_KEY_SQL, TOKEN_KEY_SQL, compat_key, token_key,
+                                     with_fired_rules)
 from namelink.operators.candidates import dedupe_policies
 from namelink.operators.joins import join_with_small_side, materialize
 from namelink.operators.resolve import filter_positive_revenue
@@ -244,6 +245,20 @@ def match_summary(policies: DataFrame, registry: DataFrame) -> DataFrame:
         "policy_rows", "matched_rows", "match_rows", "ambiguous_names")])
 
 
+def explain_matches(matches: DataFrame) -> DataFrame:
+    """Per layer-2 match row: the compat key and which cleaning rules changed the
+    insured name and the (lower-cased) registry name, with whether the names were
+    already equal ignoring case.  The rules run once per distinct name."""
+    pairs = matches.select("Pol_Num", "InsName", "BusinessName")
+    ins = with_fired_rules(pairs.select("InsName").distinct(), "InsName", "policy_rules")
+    bus = with_fired_rules(pairs.select("BusinessName").distinct(), "BusinessName", "registry_rules")
+    out = pairs.join(ins, "InsName").join(bus, "BusinessName")
+    return out.select("Pol_Num", "InsName", "BusinessName",
+                      compat_key(F.col("InsName")).alias("name_key"),
+                      (F.lower("InsName") == F.col("BusinessName")).alias("same_name"),
+                      "policy_rules", "registry_rules")
+
+
 def match_rate_trend(policies: DataFrame, registry: DataFrame) -> DataFrame:
     """Per UTC binding month: delivered rows, rows whose name finds a layer-2 match,
     and the rate, to see whether the feeds' name quality drifts over time."""

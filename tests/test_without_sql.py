@@ -70,3 +70,26 @@ def test_fuzzy_match_laws(spark, sf001):
     out = fuzzy.match_fuzzy(T.policies_at(spark, sf001), T.registry_at(spark, sf001))
     assert out.filter((F.col("similarity") < 0.8) | (F.col("similarity") > 1)).count() == 0
     assert out.count() == out.distinct().count()
+
+
+def test_explain_matches_against_python_rules(spark, sf001):
+    import re
+
+    from namelink.functions.names import COMPAT_PATTERNS
+
+    def fired(name):
+        s, out = name.lower(), []
+        for p in COMPAT_PATTERNS:
+            t = re.sub(p, "", s)
+            if t != s:
+                out.append(p)
+            s = t
+        return out
+
+    rows = reports.explain_matches(
+        matching.match_normalized(T.policies_at(spark, sf001), T.registry_at(spark, sf001))).collect()
+    assert rows
+    for r in rows[:2000]:
+        assert r.policy_rules == fired(r.InsName)
+        assert r.registry_rules == fired(r.BusinessName)
+        assert r.same_name == (r.InsName.lower() == r.BusinessName)
