@@ -8,8 +8,9 @@ its row count decides the strategy:
   broadcast hash join, so the record table is never shuffled for the join;
 * larger: a shuffle join on the key, with hot keys salted.  Hot keys are found
   exactly by counting the record side per key (map-side combined), so one name
-  holding a third of all records is spread over ``spark.namelink.skew.saltBuckets``
-  tasks while the registry rows of that key are copied to each of them.
+  holding a third of all records is spread over about a third of the shuffle
+  partitions (at most ``spark.namelink.skew.saltBuckets``) while the registry
+  rows of that key are copied to each of them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ SALT_BUCKETS_CONF = "spark.namelink.skew.saltBuckets"
 HOT_SHARE_CONF = "spark.namelink.skew.hotKeyShare"
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_SALT_BUCKETS = 64
+# Most salt buckets one hot key is split into.
+DEFAULT_SALT_BUCKETS = 4096
 # A key is hot when it holds at least this share of the record side; so there
 # are at most 1 / share hot keys, which bounds the broadcast list of hot keys.
 DEFAULT_HOT_SHARE = 0.001
@@ -46,40 +48,43 @@ def bounded_rows(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def salt_column(columns: list[str], buckets: int) -> Column:
-    """A deterministic salt in [0, buckets): hashes the row together with its input
-    partition, so identical copies spread over buckets as well."""
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in columns]),
-                  F.lit(buckets))
-
-
-def hot_keys(big: DataFrame, on: list[str], share: float) -> DataFrame:
-    """Keys holding at least ``share`` of the rows of ``big``: at most 1/share rows.
+def hot_keys(big: DataFrame, on: list[str], share: float, max_buckets: int) -> DataFrame:
+    """Keys holding at least ``share`` of the rows of ``big`` (so at most 1/share of
+    them), each with its salt bucket count: the key's share of the rows times the
+    shuffle partition count, at least 2 and at most ``max_buckets``.  A key with a
+    third of the rows is thus spread over about a third of the partitions.
 
     The per-key counts are combined map-side, written once, and the total is
     read from them as a single number."""
     counts = materialize(big.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows")))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
-    return counts.filter(F.col("_rows") >= F.lit(total * share)).select(*on)
+    partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = F.least(F.lit(max_buckets), F.greatest(
+        F.lit(2), F.ceil(F.col("_rows") * F.lit(partitions) / F.lit(max(total, 1))))).cast("int")
+    return (counts.filter(F.col("_rows") >= F.lit(total * share))
+            .select(*on, buckets.alias("_buckets")))
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
                 buckets: int | None = None, share: float | None = None) -> DataFrame:
-    """Shuffle join with hot keys of ``big`` split over salt buckets."""
-    buckets = buckets or _conf(big, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
+    """Shuffle join with hot keys of ``big`` split over salt buckets (the small side's
+    rows of a hot key are copied to each of its buckets)."""
+    max_buckets = buckets or _conf(big, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
     share = share or _conf(big, HOT_SHARE_CONF, DEFAULT_HOT_SHARE)
-    hot = materialize(hot_keys(big, on, share).withColumn("_hot", F.lit(True)))
+    hot = materialize(hot_keys(big, on, share, max_buckets))
     # ``hot`` has at most 1/share rows by construction, so broadcasting it is safe.
     big_cols = big.columns
+    n = F.col("_buckets")
     big_s = (big.join(F.broadcast(hot), on, "left")
-             .withColumn("_salt", F.when(F.col("_hot"), salt_column(big_cols, buckets))
-                         .otherwise(F.lit(0)))
-             .drop("_hot"))
+             .withColumn("_salt", F.when(n.isNotNull(), F.pmod(
+                 F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in big_cols]), n))
+                 .otherwise(F.lit(0)).cast("long"))
+             .drop("_buckets"))
     small_s = (small.join(F.broadcast(hot), on, "left")
                .withColumn("_salt", F.explode(
-                   F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                   .otherwise(F.array(F.lit(0)))))
-               .drop("_hot"))
+                   F.when(n.isNotNull(), F.sequence(F.lit(0).cast("long"), (n - 1).cast("long")))
+                   .otherwise(F.array(F.lit(0).cast("long")))))
+               .drop("_buckets"))
     return big_s.join(small_s, [*on, "_salt"], how).drop("_salt")
 
 
