@@ -164,3 +164,20 @@ def test_salted_outer_semi_anti_joins_equal_broadcast(spark, odd_dir):
         spark.conf.unset(HOT_SHARE_CONF)
     for g, w in zip(got, want):
         assert bag(g) == bag(w)
+
+
+def test_hot_key_buckets_follow_key_size(spark):
+    from namelink.operators.joins import hot_keys, salted_join
+
+    # made-up skewed keys: "a" holds a third of the rows, "b" a tenth, the rest are rare
+    rows = [("a", i) for i in range(1000)] + [("b", i) for i in range(300)] + \
+        [(f"k{i}", i) for i in range(1700)]
+    big = spark.createDataFrame(rows, "k string, v long")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    got = {r.k: r._buckets for r in hot_keys(big, ["k"], 0.05, 4096).collect()}
+    assert set(got) == {"a", "b"}
+    assert got["a"] == max(2, -(-1000 * partitions // 3000))
+    assert got["b"] == max(2, -(-300 * partitions // 3000))
+    small = spark.createDataFrame([("a", "A"), ("b", "B"), ("k1", "K")], "k string, name string")
+    joined = salted_join(big, small, ["k"], share=0.05)
+    assert joined.count() == 1000 + 300 + 1
