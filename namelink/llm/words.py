@@ -60,6 +60,7 @@ class Words(NamedTuple):
     start: np.ndarray  # of each word, as a byte of the chunk
     end: np.ndarray
     data: np.ndarray  # the chunk's bytes
+    edges: np.ndarray  # bytes of text i: edges[i] to edges[i + 1]
 
     @property
     def text(self) -> np.ndarray:
@@ -99,11 +100,11 @@ def _split(first: int, edges: np.ndarray, data: np.ndarray, letters: Alphabet) -
     follows[edges] = False
     start = np.flatnonzero(inside & ~follows[:n])
     end = np.flatnonzero(inside & ~follows[1:]) + 1
-    up, down = _powers(max(CHUNK_BYTES, 1 << int(n).bit_length()))
+    up, down = _powers(1 << max(22, int(n).bit_length()))
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(letters.value[data] * up[:n], out=total[1:])
     prints = mixed((total[end] - total[start]) * down[start])
-    return Words(first, np.searchsorted(start, edges), prints, start, end, data)
+    return Words(first, np.searchsorted(start, edges), prints, start, end, data, edges)
 
 
 def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
