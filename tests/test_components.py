@@ -1,6 +1,8 @@
 """Connected components against a brute-force union-find over made-up edges."""
 
-from namelink.operators.components import connected_components
+from pyspark.sql import functions as F
+
+from namelink.operators.components import connected_components, link_components
 
 
 def union_find(ids, edges):
@@ -31,3 +33,32 @@ def test_components_match_union_find(spark):
     edf = spark.createDataFrame(edges, "id long, hub string")
     got = {r.id: r.component for r in connected_components(nodes, edf).collect()}
     assert got == union_find(ids, edges)
+
+
+def test_long_chain_is_one_component(spark):
+    n = 300
+    nodes = spark.range(n)
+    edges = nodes.select("id", F.explode(F.array("id", F.col("id") + 1)).alias("hub"))
+    got = connected_components(nodes, edges).collect()
+    assert len(got) == n and {r.component for r in got} == {0}
+
+
+def test_random_links_against_a_search(spark):
+    import random
+
+    rng = random.Random(5)
+    pairs = [(rng.randrange(400), rng.randrange(400)) for _ in range(230)] + [(900, i) for i in range(400, 700)]
+    near = {}
+    for a, b in pairs:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    want = {}
+    for start in sorted(near):
+        stack = [start]
+        while stack:
+            node = stack.pop()
+            if node not in want:
+                want[node] = start
+                stack += near[node]
+    got = link_components(spark.createDataFrame(pairs, "a long, b long")).collect()
+    assert {r.id: r.component for r in got} == {k: v for k, v in want.items() if k != v}
