@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from namelink.llm.tables import read
 from namelink.llm.words import SPACED, chunks, windows
 
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 6_000_000
 ASK = "block int, settled boolean, ids binary, counts binary, phrases binary"
 ANSWER = "id long, phrases binary"
 
@@ -55,7 +55,7 @@ def _ask(n_blocks: int, span: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").to_numpy(zero_copy_only=False)
-            for words in chunks(batch.column("text"), SPACED, 4 << 20):
+            for words in chunks(batch.column("text"), SPACED, 2 << 20):
                 start, phrases = windows(words, span)
                 if not len(start):
                     continue
@@ -111,12 +111,14 @@ def factors(known: np.ndarray, span: int) -> list[tuple[int, int]]:
 
 def _remove(span: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            answers, rows = batch.column("answers"), []
+            answers = batch.column("answers")
             for words in chunks(batch.column("text"), SPACED):
                 start, phrases = windows(words, span)
+                rows = []
                 for text, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
-                    whole = words.data[words.start[a]:words.end[b - 1]].tobytes().split() if b > a else []
+                    whole = words.data[words.edges[text]:words.edges[text + 1]].tobytes().split()
                     answer = answers[words.first + text].as_py()
                     spans = []
                     if answer:
@@ -129,12 +131,10 @@ def _remove(span: int):
                     kept = b" ".join(compress(whole, keep))
                     rows.append((int(b - a), int(b - a - keep.sum()),
                                  [{"start": s, "end": e} for s, e in spans], kept.decode()))
-            spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            columns = [*zip(*rows)] or [(), (), (), ()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *[pa.array(c, t) for c, t in zip(
-                    columns, (pa.int64(), pa.int64(), spans, pa.string()))]],
-                names=["id", "n_words", "n_removed", "spans", "kept"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").slice(words.first, len(rows)), *[pa.array(c, t) for c, t in zip(
+                        zip(*rows), (pa.int64(), pa.int64(), spans_type, pa.string()))]],
+                    names=["id", "n_words", "n_removed", "spans", "kept"])
     return run
 
 
