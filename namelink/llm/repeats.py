@@ -19,6 +19,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,8 @@ from namelink.llm.tables import read
 from namelink.llm.words import SPACED, chunks, windows
 
 BLOCK_BYTES = 6_000_000
-ASK = "block int, settled boolean, ids binary, counts binary, phrases binary"
-ANSWER = "id long, phrases binary"
+#: Phrases for or from a block, packed: the documents, how many phrases each has, the phrases.
+PACKED = "block int, settled boolean, ids binary, counts binary, phrases binary"
 
 
 def _first_of(phrases: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -41,7 +42,7 @@ def _first_of(phrases: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
-def _asked(ids: np.ndarray, phrases: np.ndarray, blocks: np.ndarray, settled: bool) -> Iterator[tuple]:
+def _packed(ids: np.ndarray, phrases: np.ndarray, blocks: np.ndarray, settled: bool) -> Iterator[tuple]:
     order = np.argsort(blocks, kind="stable")
     ids, phrases, blocks = ids[order], phrases[order], blocks[order]
     edges = np.flatnonzero(np.concatenate([[True], blocks[1:] != blocks[:-1], [True]]))
@@ -61,42 +62,43 @@ def _ask(n_blocks: int, span: int):
                     continue
                 own = ids[words.first + words.text[start]]
                 known = _first_of(phrases, own) < own
-                rows = [*_asked(own[~known], phrases[~known],
+                rows = [*_packed(own[~known], phrases[~known],
                                 (phrases[~known] % np.uint64(n_blocks)).astype(np.int64), False)]
                 if known.any():
-                    rows += _asked(own[known], phrases[known], own[known] % n_blocks, True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (
-                        pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary()))],
-                    names=["block", "settled", "ids", "counts", "phrases"])
+                    rows += _packed(own[known], phrases[known], own[known] % n_blocks, True)
+                yield _batch(rows)
     return run
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One partition holds whole blocks: the first document of each phrase is the reference."""
-    ids, phrases, settled = [], [], []
-    for batch in batches:
-        for row in batch.to_pylist():
-            of = np.repeat(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["counts"], np.int32))
-            ids.append(of)
-            phrases.append(np.frombuffer(row["phrases"], np.uint64))
-            settled.append(np.full(len(of), row["settled"]))
-    if not ids:
-        return
-    ids, phrases, settled = map(np.concatenate, (ids, phrases, settled))
-    found = settled.copy()
-    if not settled.all():
-        found[~settled] = _first_of(phrases[~settled], ids[~settled]) < ids[~settled]
-    ids, phrases = ids[found], phrases[found]
-    order = np.argsort(ids, kind="stable")
-    ids, phrases = ids[order], phrases[order]
-    edges = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1], [True]])) if len(ids) else [0]
-    for at in range(0, len(edges) - 1, 10_000):
-        part = edges[at:at + 10_001]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(ids[part[:-1]]),
-             pa.array([phrases[a:b].tobytes() for a, b in zip(part[:-1], part[1:])], pa.binary())],
-            names=["id", "phrases"])
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = (pa.int32(), pa.bool_(), pa.binary(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([*zip(*rows)] or [()] * 5, kinds)],
+                                      names=["block", "settled", "ids", "counts", "phrases"])
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The document of each phrase, and the phrases."""
+    return (np.repeat(np.frombuffer(row["ids"], np.int64), np.frombuffer(row["counts"], np.int32)),
+            np.frombuffer(row["phrases"], np.uint64))
+
+
+def _answer(n_blocks: int):
+    """One partition holds whole blocks: the first document of each phrase is the reference.
+    Answers are packed as well, for blocks of documents."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[bool, list] = {True: [], False: []}
+        for batch in batches:
+            for row in batch.to_pylist():
+                parts[row["settled"]].append(_unpacked(row))
+        for settled, part in parts.items():
+            if part:
+                ids, phrases = map(np.concatenate, zip(*part))
+                if not settled:
+                    found = _first_of(phrases, ids) < ids
+                    ids, phrases = ids[found], phrases[found]
+                order = np.argsort(ids, kind="stable")
+                yield _batch([*_packed(ids[order], phrases[order], ids[order] % n_blocks, True)])
+    return run
 
 
 def factors(known: np.ndarray, span: int) -> list[tuple[int, int]]:
@@ -110,21 +112,30 @@ def factors(known: np.ndarray, span: int) -> list[tuple[int, int]]:
 
 
 def _remove(span: int):
+    """Answers come first in a partition, then the documents that they are for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        parts, known = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))], None
         for batch in batches:
-            answers = batch.column("answers")
+            packed = pc.is_valid(batch.column("phrases"))
+            parts += map(_unpacked, batch.filter(packed).to_pylist())
+            batch = batch.filter(pc.invert(packed))
+            if not batch.num_rows:
+                continue
+            if known is None:
+                of, known = map(np.concatenate, zip(*parts))
+                order = np.argsort(of)
+                of, known, parts = of[order], known[order], []
+            ids = batch.column("id").to_numpy()
+            low, high = np.searchsorted(of, ids), np.searchsorted(of, ids, "right")
             for words in chunks(batch.column("text"), SPACED):
                 start, phrases = windows(words, span)
                 rows = []
                 for text, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
                     whole = words.data[words.edges[text]:words.edges[text + 1]].tobytes().split()
-                    answer = answers[words.first + text].as_py()
-                    spans = []
-                    if answer:
-                        i, j = np.searchsorted(start, [a, b])
-                        known = np.isin(phrases[i:j], np.frombuffer(b"".join(answer), np.uint64))
-                        spans = factors(known, span)
+                    i, j = np.searchsorted(start, [a, b])
+                    row = words.first + text
+                    spans = factors(np.isin(phrases[i:j], known[low[row]:high[row]]), span)
                     keep = np.ones(b - a, bool)
                     for s, e in spans:
                         keep[s:e] = False
@@ -150,10 +161,11 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
-    asked = rows.mapInArrow(_ask(blocks, span), ASK).repartition(blocks, "block")
-    answers = (asked.mapInArrow(_answer, ANSWER)
-               .groupBy("id").agg(F.collect_list("phrases").alias("answers")))
-    return (rows.join(answers, "id", "left")
+    asked = rows.mapInArrow(_ask(blocks, span), PACKED).repartition(blocks, "block")
+    answers = asked.mapInArrow(_answer(blocks), PACKED).select("block", "ids", "counts", "phrases")
+    asking = rows.withColumn("block", F.pmod("id", F.lit(blocks)).cast("int"))
+    return (asking.unionByName(answers, allowMissingColumns=True).repartition(blocks, "block")
+            .sortWithinPartitions(F.col("phrases").isNull())
             .mapInArrow(_remove(span), "id long, n_words long, n_removed long, "
                         "spans array<struct<start: long, end: long>>, kept string")
             .withColumnRenamed("id", key))
