@@ -9,8 +9,7 @@ its row count decides the strategy:
 * larger: a shuffle join on the key, with hot keys salted.  Hot keys are found
   exactly by counting the record side per key (map-side combined), so one name
   holding a third of all records is spread over about a third of the shuffle
-  partitions (at most ``spark.namelink.skew.saltBuckets``) while the registry
-  rows of that key are copied to each of them.
+  partitions while the registry rows of that key are copied to each of them.
 """
 
 from __future__ import annotations
@@ -21,12 +20,9 @@ from pyspark.sql import functions as F
 from namelink.session import checkpoint_dir
 
 BROADCAST_ROWS_CONF = "spark.namelink.broadcast.maxRows"
-SALT_BUCKETS_CONF = "spark.namelink.skew.saltBuckets"
 HOT_SHARE_CONF = "spark.namelink.skew.hotKeyShare"
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
-# Most salt buckets one hot key is split into.
-DEFAULT_SALT_BUCKETS = 4096
 # A key is hot when it holds at least this share of the record side; so there
 # are at most 1 / share hot keys, which bounds the broadcast list of hot keys.
 DEFAULT_HOT_SHARE = 0.001
@@ -44,14 +40,14 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def bounded_rows(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
+    """True when ``df``, which is materialised, has at most ``limit`` rows."""
+    return df.count() <= limit
 
 
-def hot_keys(big: DataFrame, on: list[str], share: float, max_buckets: int) -> DataFrame:
+def hot_keys(big: DataFrame, on: list[str], share: float) -> DataFrame:
     """Keys holding at least ``share`` of the rows of ``big`` (so at most 1/share of
     them), each with its salt bucket count: the key's share of the rows times the
-    shuffle partition count, at least 2 and at most ``max_buckets``.  A key with a
+    shuffle partition count, at least 2.  A key with a
     third of the rows is thus spread over about a third of the partitions.
 
     The per-key counts are combined map-side, written once, and the total is
@@ -59,19 +55,18 @@ def hot_keys(big: DataFrame, on: list[str], share: float, max_buckets: int) -> D
     counts = materialize(big.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows")))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
     partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = F.least(F.lit(max_buckets), F.greatest(
-        F.lit(2), F.ceil(F.col("_rows") * F.lit(partitions) / F.lit(max(total, 1))))).cast("int")
+    buckets = F.greatest(
+        F.lit(2), F.ceil(F.col("_rows") * F.lit(partitions) / F.lit(max(total, 1)))).cast("int")
     return (counts.filter(F.col("_rows") >= F.lit(total * share))
             .select(*on, buckets.alias("_buckets")))
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-                buckets: int | None = None, share: float | None = None) -> DataFrame:
+                share: float | None = None) -> DataFrame:
     """Shuffle join with hot keys of ``big`` split over salt buckets (the small side's
     rows of a hot key are copied to each of its buckets)."""
-    max_buckets = buckets or _conf(big, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
     share = share or _conf(big, HOT_SHARE_CONF, DEFAULT_HOT_SHARE)
-    hot = materialize(hot_keys(big, on, share, max_buckets))
+    hot = materialize(hot_keys(big, on, share))
     # ``hot`` has at most 1/share rows by construction, so broadcasting it is safe.
     big_cols = big.columns
     n = F.col("_buckets")

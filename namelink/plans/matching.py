@@ -120,9 +120,8 @@ def match_latest_policies(policies: DataFrame, registry: DataFrame) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# DuckDB statements stating what the matchers return, written step by step in
-# the established order (join, revenue filter, maximum per name), over tables
-# named policies and registry.
+# DuckDB statements stating what the matchers return, over tables named policies
+# and registry.
 
 _COMPAT_P = COMPAT_KEY_SQL.format(name="InsName")
 _COMPAT_R = COMPAT_KEY_SQL.format(name="BusinessName")
@@ -130,36 +129,27 @@ _TOKEN_P = TOKEN_KEY_SQL.format(name="InsName")
 _TOKEN_R = TOKEN_KEY_SQL.format(name="BusinessName")
 _TEN = "Pol_Num, BusinessName, InsName, Revenue, SICCode, NAICSCode, EmployeesTotal, State, City, ZIP_Code"
 
+
+def _winners_sql(key: str) -> str:
+    """The eligible listings with the highest revenue for each key, ties included."""
+    return f"""
+  SELECT {key} AS name_key, lower(BusinessName) AS BusinessName, Revenue, SIC1 AS SICCode,
+         NAICS1Code AS NAICSCode, EmployeesTotal
+  FROM registry WHERE Revenue > 0
+  QUALIFY rank() OVER (PARTITION BY {key} ORDER BY Revenue DESC) = 1"""
+
+
 MATCH_EXACT_SQL = f"""
-WITH candidates AS (
-  SELECT p.Pol_Num, lower(r.BusinessName) AS BusinessName, p.InsName, r.Revenue,
-         r.SIC1 AS SICCode, r.NAICS1Code AS NAICSCode, r.EmployeesTotal,
-         p.State, p.City, p.ZIP_Code
-  FROM policies p JOIN registry r ON lower(p.InsName) = lower(r.BusinessName)),
-eligible AS (SELECT * FROM candidates WHERE Revenue > 0)
-SELECT {_TEN} FROM (
-  SELECT *, max(Revenue) OVER (PARTITION BY InsName) AS maxRevenue FROM eligible)
-WHERE Revenue = maxRevenue
+SELECT {_TEN}
+FROM policies p JOIN ({_winners_sql('lower(BusinessName)')}) ON lower(p.InsName) = name_key
 """
 
 
 def _key_match_sql(policy_key: str, registry_key: str) -> str:
     return f"""
-WITH step2 AS (SELECT DISTINCT Pol_Num, InsName, State, City, ZIP_Code FROM policies),
-pk AS (SELECT *, {policy_key} AS k FROM step2),
-rk AS (SELECT {registry_key} AS k, lower(BusinessName) AS BusinessName, Revenue,
-              SIC1 AS SICCode, NAICS1Code AS NAICSCode, EmployeesTotal FROM registry),
-grand AS (SELECT pk.InsName, rk.BusinessName, rk.Revenue, rk.SICCode, rk.NAICSCode,
-                 rk.EmployeesTotal FROM pk JOIN rk ON pk.k = rk.k),
-crosswalk AS (SELECT DISTINCT BusinessName, InsName, Revenue, SICCode, NAICSCode,
-                     EmployeesTotal FROM grand),
-step3 AS (SELECT s.Pol_Num, s.InsName, s.State, s.City, s.ZIP_Code, c.BusinessName, c.Revenue,
-                 c.SICCode, c.NAICSCode, c.EmployeesTotal
-          FROM step2 s JOIN crosswalk c ON s.InsName = c.InsName),
-eligible AS (SELECT * FROM step3 WHERE Revenue > 0)
-SELECT {_TEN} FROM (
-  SELECT *, max(Revenue) OVER (PARTITION BY InsName) AS maxRevenue FROM eligible)
-WHERE Revenue = maxRevenue
+SELECT {_TEN}
+FROM (SELECT DISTINCT Pol_Num, InsName, State, City, ZIP_Code FROM policies)
+JOIN (SELECT DISTINCT * FROM ({_winners_sql(registry_key)})) ON {policy_key} = name_key
 """
 
 

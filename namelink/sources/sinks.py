@@ -96,6 +96,14 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
             if st.isDirectory()]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a single file; fails when there is neither."""
+    fs, root, _ = _fs(spark, path)
+    if not fs.exists(root):
+        raise FileNotFoundError(path)
+    return fs.getFileStatus(root).isDirectory()
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
     return current_version(spark, table) is not None
 

@@ -10,18 +10,31 @@ from pyspark.sql import types as T
 from namelink import schema as S
 from namelink.session import scratch_path
 from namelink.sources import tables
+from namelink.sources.sinks import is_folder
 from namelink.streaming import feeds
 
 QUARANTINE = T.StructType(S.POLICIES.fields + [T.StructField("delay_seconds", T.LongType())])
 
 
+FILES_PER_BATCH_CONF = "spark.namelink.stream.filesPerBatch"
+DEFAULT_FILES_PER_BATCH = "1000"
+
+
+def _landed(spark: SparkSession, folder: str, table: str, schema: T.StructType) -> DataFrame:
+    """The stream of one stored table, be it a single file or a folder of part files."""
+    path = f"{folder}/{table}.parquet"
+    files = int(spark.conf.get(FILES_PER_BATCH_CONF, DEFAULT_FILES_PER_BATCH))
+    if is_folder(spark, path):
+        return feeds.read_stream(spark, path, schema, files_per_trigger=files)
+    return feeds.read_stream(spark, folder, schema, glob=f"{table}.parquet", files_per_trigger=files)
+
+
 def _policies(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.read_stream(spark, folder, S.POLICIES, glob="policies.parquet", files_per_trigger=1)
+    return _landed(spark, folder, "policies", S.POLICIES)
 
 
 def _updates(spark: SparkSession, folder: str) -> DataFrame:
-    return feeds.read_stream(spark, folder, S.REGISTRY_UPDATES, glob="registry_updates.parquet",
-                             files_per_trigger=1)
+    return _landed(spark, folder, "registry_updates", S.REGISTRY_UPDATES)
 
 
 def _await(*queries) -> None:

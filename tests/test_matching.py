@@ -174,7 +174,7 @@ def test_hot_key_buckets_follow_key_size(spark):
         [(f"k{i}", i) for i in range(1700)]
     big = spark.createDataFrame(rows, "k string, v long")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    got = {r.k: r._buckets for r in hot_keys(big, ["k"], 0.05, 4096).collect()}
+    got = {r.k: r._buckets for r in hot_keys(big, ["k"], 0.05).collect()}
     assert set(got) == {"a", "b"}
     assert got["a"] == max(2, -(-1000 * partitions // 3000))
     assert got["b"] == max(2, -(-300 * partitions // 3000))
