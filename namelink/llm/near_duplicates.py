@@ -35,6 +35,7 @@ BANDS, ROWS = 24, 4  # a pair of similarity 0.8 shares no band in 3 of a million
 HASHES = BANDS * ROWS
 BATCH = 16  # hashes compared at a time
 MISS = 1e-5  # chance that a pair is dropped although it reaches the threshold
+LAST_MISS = 1e-3  # the same in the last sweep, over pairs whose components have been compared before
 SLICE = 512  # members of a band compared at once
 
 
@@ -132,12 +133,16 @@ def _between(needed: list[int], best: bool):
         ids, parts, component = (group.column(c).to_numpy() for c in ("id", "part", "component"))
         signature = _stack(group.column("signature"))
         one = group.column("i")[0].as_py() == group.column("j")[0].as_py()
+        number = group.column("number")[0].as_py()
         x = np.arange(len(ids)) if one else np.flatnonzero(parts == group.column("i")[0].as_py())
         y = x if one else np.flatnonzero(parts != group.column("i")[0].as_py())
         found = []
         for row in x:  # one member against all others at a time
             others = y[(component[y] != component[row]) & ((y > row) if one else True)]
             alive, matches = survivors(signature, signature, np.full(len(others), row), others, needed)
+            # A pair belongs to the first band that it shares.
+            same = (signature[others[alive]] == signature[row]).reshape(-1, BANDS, ROWS).all(2)
+            alive, matches = alive[same.argmax(1) == number], matches[same.argmax(1) == number]
             found.append(np.stack([np.full(len(alive), row), others[alive], matches]))
         a, b, matches = np.concatenate(found, 1) if found else np.zeros((3, 0), np.int64)
         if best and len(a):
@@ -184,7 +189,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     firsts = signed.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select("id", "signature")
 
     keys = [F.xxhash64(F.lit(i), F.substring("signature", 4 * ROWS * i + 1, 4 * ROWS)) for i in range(BANDS)]
-    bands = firsts.select("id", F.explode(F.array(*keys)).alias("band"))
+    bands = firsts.select("id", F.posexplode(F.array(*keys)).alias("number", "band"))
     hubs = written(bands.groupBy("band").agg(F.min("id").alias("hub"), F.count(F.lit(1)).alias("members"))
                    .filter("members > 1"))
     bands = written(bands.join(hubs, "band"))
@@ -207,7 +212,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     stars = (bands.filter("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
              .join(left, "a").join(right, "b").mapInArrow(_prune(needed), "a long, b long"))
     links = written(verified(stars))
-    for best in (True, False):
+    for best, miss in ((True, MISS), (False, LAST_MISS)):
         found = written(link_components(links))
         labelled = bands.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
         apart = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -218,10 +223,10 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
                   .withColumn("slices", slices).withColumn("part", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int"))
                   .withColumn("other", other)
                   .select("band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
-                          "part", "id", "component")
+                          "number", "part", "id", "component")
                   .join(signatures, "id")
                   .repartition("band", "i", "j").sortWithinPartitions("band", "i", "j"))
-        pairs = groups.mapInArrow(_between(needed, best), "a long, b long").distinct()
+        pairs = groups.mapInArrow(_between(least_matches(percent / 100, miss), best), "a long, b long").distinct()
         links = written(links.union(verified(pairs)))
     found = link_components(links).withColumnRenamed("id", "first")
     return members.join(found, "first", "left").select(

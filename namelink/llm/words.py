@@ -100,7 +100,7 @@ def _split(first: int, edges: np.ndarray, data: np.ndarray, letters: Alphabet) -
     follows[edges] = False
     start = np.flatnonzero(inside & ~follows[:n])
     end = np.flatnonzero(inside & ~follows[1:]) + 1
-    up, down = _powers(1 << max(21, int(n).bit_length()))
+    up, down = _powers(1 << max(21, max(n - 1, 0).bit_length()))
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(letters.value[data] * up[:n], out=total[1:])
     prints = mixed((total[end] - total[start]) * down[start])
