@@ -3,8 +3,9 @@
 A document is the set of its word shingles.  Documents whose signatures agree in a whole
 band are candidates.  Signatures of candidates are compared a batch of hashes at a time:
 a pair is dropped once the posterior probability that its similarity reaches the
-threshold falls below the chosen miss probability.  What survives is verified on the full
-sets.
+threshold falls below the chosen miss probability.  A bit map of each set then bounds from
+above what two sets can share, which drops most pairs just below the threshold and no other.
+What survives is verified on the full sets.
 
 Groups of copies can be of any size, so pairs within a band are never listed in full:
 
@@ -35,7 +36,8 @@ BANDS, ROWS = 24, 4  # a pair of similarity 0.8 shares no band in 3 of a million
 HASHES = BANDS * ROWS
 BATCH = 16  # hashes compared at a time
 MISS = 1e-5  # chance that a pair is dropped although it reaches the threshold
-LAST_MISS = 1e-3  # the same in the last sweep, over pairs whose components have been compared before
+MAP_WORDS = 64  # 32-bit words of a set's bit map
+SKETCH = HASHES + MAP_WORDS + 1  # least hashes, bit map, size of the set
 SLICE = 512  # members of a band compared at once
 
 
@@ -53,6 +55,13 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
                 yield mixed(few + np.uint64(b - a))[:int(b > a)]
 
 
+def bit_map(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit.  Bits that differ between two maps are at most the shingles that
+    only one of the sets has."""
+    flips = np.bincount((shingles >> np.uint64(32)) % np.uint64(32 * MAP_WORDS), minlength=32 * MAP_WORDS)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.uint32)
+
+
 def _signatures(n: int):
     factors = constants(HASHES, 4)
 
@@ -72,7 +81,7 @@ def _signatures(n: int):
                 for at in range(0, len(shingles), 4096):
                     part = shingles[at:at + 4096, None] * factors
                     np.minimum(least, (part >> np.uint64(32)).astype(np.uint32).min(0), out=least)
-                signature.append(least.tobytes())
+                signature.append(np.concatenate([least, bit_map(shingles), [len(shingles)]]).astype(np.uint32).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(size, pa.int64()), pa.array(same, pa.binary()),
                  pa.array(signature, pa.binary())], names=["id", "size", "same", "signature"])
@@ -114,20 +123,29 @@ def survivors(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray,
     return alive, matches
 
 
+def may_reach(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Whether two sets can be similar enough, by the bit maps and sizes in their sketches."""
+    apart = np.bitwise_count(left[:, HASHES:-1] ^ right[:, HASHES:-1]).sum(1, dtype=np.int64)
+    both = left[:, -1].astype(np.int64) + right[:, -1]
+    return (100 + percent) * (both - apart) >= 2 * percent * both
+
+
 def _stack(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, HASHES)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, SKETCH)
 
 
-def _prune(needed: list[int]):
+def _prune(needed: list[int], percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.arange(batch.num_rows)
-            alive, _ = survivors(_stack(batch.column("left")), _stack(batch.column("right")), rows, rows, needed)
+            left, right = _stack(batch.column("left")), _stack(batch.column("right"))
+            alive, _ = survivors(left, right, rows, rows, needed)
+            alive = alive[may_reach(left[alive], right[alive], percent)]
             yield batch.select(["a", "b"]).take(pa.array(alive))
     return run
 
 
-def _between(needed: list[int], best: bool):
+def _between(needed: list[int], percent: int, best: bool):
     """Pairs between components, from rows sorted by group (a band and two of its slices)."""
     def pairs(group: pa.Table) -> pa.RecordBatch:
         ids, parts, component = (group.column(c).to_numpy() for c in ("id", "part", "component"))
@@ -140,8 +158,10 @@ def _between(needed: list[int], best: bool):
         for row in x:  # one member against all others at a time
             others = y[(component[y] != component[row]) & ((y > row) if one else True)]
             alive, matches = survivors(signature, signature, np.full(len(others), row), others, needed)
+            keep = may_reach(signature[others[alive]], signature[[row]], percent)
+            alive, matches = alive[keep], matches[keep]
             # A pair belongs to the first band that it shares.
-            same = (signature[others[alive]] == signature[row]).reshape(-1, BANDS, ROWS).all(2)
+            same = (signature[others[alive], :HASHES] == signature[row, :HASHES]).reshape(-1, BANDS, ROWS).all(2)
             alive, matches = alive[same.argmax(1) == number], matches[same.argmax(1) == number]
             found.append(np.stack([np.full(len(alive), row), others[alive], matches]))
         a, b, matches = np.concatenate(found, 1) if found else np.zeros((3, 0), np.int64)
@@ -210,9 +230,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     left = signatures.select(F.col("id").alias("a"), F.col("signature").alias("left"))
     right = signatures.select(F.col("id").alias("b"), F.col("signature").alias("right"))
     stars = (bands.filter("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-             .join(left, "a").join(right, "b").mapInArrow(_prune(needed), "a long, b long"))
+             .join(left, "a").join(right, "b").mapInArrow(_prune(needed, percent), "a long, b long"))
     links = written(verified(stars))
-    for best, miss in ((True, MISS), (False, LAST_MISS)):
+    for best in (True, False):
         found = written(link_components(links))
         labelled = bands.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
         apart = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -226,7 +246,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
                           "number", "part", "id", "component")
                   .join(signatures, "id")
                   .repartition("band", "i", "j").sortWithinPartitions("band", "i", "j"))
-        pairs = groups.mapInArrow(_between(least_matches(percent / 100, miss), best), "a long, b long").distinct()
+        pairs = groups.mapInArrow(_between(needed, percent, best), "a long, b long").distinct()
         links = written(links.union(verified(pairs)))
     found = link_components(links).withColumnRenamed("id", "first")
     return members.join(found, "first", "left").select(

@@ -76,3 +76,20 @@ def test_pruning_keeps_similar_pairs():
         rows = np.arange(20_000)
         kept = len(nd.survivors(left, right, rows, rows, needed)[0]) / 20_000
         assert kept >= share if share else kept < 1e-3
+
+
+def test_bit_maps_drop_only_what_is_too_different():
+    rng, dropped = np.random.default_rng(2), 0
+    for _ in range(2000):
+        size, other = rng.integers(1, 400, 2)
+        pool = rng.integers(0, 2**63, size + other, dtype=np.uint64)
+        cut = int(min(size, other) * rng.uniform(0.5, 1))
+        left, right = np.unique(pool[:size]), np.unique(pool[size - cut:size - cut + other])
+        sketches = [np.concatenate([np.zeros(nd.HASHES), nd.bit_map(s), [len(s)]]).astype(np.uint32)[None]
+                    for s in (left, right)]
+        common = len(np.intersect1d(left, right))
+        similar = 100 * common >= 80 * (len(left) + len(right) - common)
+        kept = nd.may_reach(*sketches, 80)[0]
+        assert kept or not similar
+        dropped += not kept
+    assert dropped > 1000
