@@ -34,6 +34,8 @@ LANES = 512  # stretches that one step of training learns from
 FREQUENT = 65_536  # words, at most, whose counts every task holds
 GATHERERS = 32  # tasks that average the copies of the network
 SMOOTH = 0.1
+LARGEST = 3.0  # weight from state to classes: as states lie within -1 and 1, exp() needs no maximum taken off
+ONES = np.ones(CLASSES, np.float32)
 
 
 class Network(NamedTuple):
@@ -65,7 +67,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 def step(net: Network, last: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
     """New state, and the gates and candidate that it came from."""
-    entered = net.enter[last]
+    entered = net.enter.take(last, 0)
     gates = sigmoid(entered[:, :2 * STATE] + state @ net.keep)
     update, reset = gates[:, :STATE], gates[:, STATE:]
     candidate = np.tanh(entered[:, 2 * STATE:] + (reset * state) @ net.turn)
@@ -73,10 +75,10 @@ def step(net: Network, last: np.ndarray, state: np.ndarray) -> tuple[np.ndarray,
 
 
 def softmax(net: Network, state: np.ndarray) -> np.ndarray:
-    out = state @ net.leave + net.bias
-    out -= out.max(1, keepdims=True)
+    out = state @ net.leave
+    out += net.bias
     np.exp(out, out=out)
-    out /= out.sum(1, keepdims=True)
+    out /= (out @ ONES)[:, None]  # many times as fast as a sum along rows
     return out
 
 
@@ -92,24 +94,28 @@ def slope(net: Network, last: np.ndarray, target: np.ndarray, real: np.ndarray,
         trace.append((before, state, *gates))
     back = np.zeros_like(state)
     lanes = np.arange(state.shape[0])
+    d_entered = np.empty((*last.shape, 3 * STATE), np.float32)
+    share = real / max(real.sum(), 1)
     for t in range(len(last) - 1, -1, -1):
         before, after, update, reset, candidate = trace[t]
         error = softmax(net, after)
         error[lanes, target[t]] -= 1
-        error *= real[t][:, None] / max(real.sum(), 1)
+        error *= share[t][:, None]
         total.leave[:] += after.T @ error
         total.bias[:] += error.sum(0)
         back = back + error @ net.leave.T
         d_candidate = back * update * (1 - candidate**2)
         d_reset_state = d_candidate @ net.turn.T
-        d_gates = np.hstack([back * (candidate - before) * update * (1 - update),
-                             d_reset_state * before * reset * (1 - reset)])
+        d_gates = d_entered[t, :, :2 * STATE]
+        d_gates[:, :STATE] = back * (candidate - before) * update * (1 - update)
+        d_gates[:, STATE:] = d_reset_state * before * reset * (1 - reset)
+        d_entered[t, :, 2 * STATE:] = d_candidate
         total.turn[:] += (reset * before).T @ d_candidate
         total.keep[:] += before.T @ d_gates
-        one_hot = np.zeros((len(lanes), CLASSES), np.float32)
-        one_hot[lanes, last[t]] = 1
-        total.enter[:] += one_hot.T @ np.hstack([d_gates, d_candidate])
         back = back * (1 - update) + d_reset_state * reset + d_gates @ net.keep.T
+    order = np.argsort(last, axis=None, kind="stable")
+    entered, first = np.unique(last.ravel()[order], return_index=True)
+    total.enter[entered] = np.add.reduceat(d_entered.reshape(-1, 3 * STATE)[order], first)
     return np.concatenate([part.ravel() for part in total]), state
 
 
@@ -143,6 +149,8 @@ class Trainer:
             self.square += 0.01 * (gradient**2 - self.square)
             self.flat -= self.rate * (self.mean / (1 - 0.9**self.steps)) / (
                 np.sqrt(self.square / (1 - 0.99**self.steps)) + 1e-6)
+            leave = unpacked(self.flat).leave
+            np.clip(leave, -LARGEST, LARGEST, out=leave)
 
 
 def class_scores(net: Network, classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -151,14 +159,15 @@ def class_scores(net: Network, classes: np.ndarray, bounds: np.ndarray) -> np.nd
     order = np.argsort(-size, kind="stable")
     start, longest = bounds[:-1][order], size[order]
     state, total = np.zeros((len(order), STATE), np.float32), np.zeros(len(order))
-    last = np.zeros(len(order), np.int64)
+    last, lanes = np.zeros(len(order), np.int64), np.arange(len(order))
     active = np.searchsorted(-longest, -np.arange(int(size.max(initial=0))), "left")
     for t, n in enumerate(active.tolist()):
         state = step(net, last[:n], state[:n])[0]
         last = classes[start[:n] + t]
-        out = state @ net.leave + net.bias
-        top = out.max(1)
-        total[:n] += out[np.arange(n), last] - top - np.log(np.exp(out - top[:, None]).sum(1))
+        out = state @ net.leave
+        out += net.bias
+        total[:n] += out[lanes[:n], last]
+        total[:n] -= np.log(np.exp(out, out=out) @ ONES)
     scores = np.empty(len(order))
     scores[order] = total / np.log(10)
     return scores
