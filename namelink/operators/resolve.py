@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from namelink.operators.joins import join_with_small_side
-
 
 def filter_positive_revenue(df: DataFrame, score: str = "Revenue") -> DataFrame:
     """Keep rows eligible to win: score > 0.  Null, zero and negative fail; NaN
@@ -23,14 +21,3 @@ def keep_top(df: DataFrame, group: list[str], score: str = "Revenue") -> DataFra
     """
     w = Window.partitionBy(*group).orderBy(F.col(score).desc())
     return df.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank")
-
-
-def max_over_group(df: DataFrame, group: list[str], score: str = "Revenue",
-                   out: str = "max_revenue") -> DataFrame:
-    """Annotate each row with the greatest score of its group.
-
-    The maxima are a map-side combined aggregate joined back on the group (size
-    checked before a broadcast, hot groups salted otherwise), so a group with very
-    many rows is never gathered into one task."""
-    maxima = df.groupBy(*group).agg(F.max(score).alias(out))
-    return join_with_small_side(df, maxima, [*group])

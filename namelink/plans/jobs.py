@@ -18,8 +18,8 @@ from namelink.functions.numbers import cast_numeric_fields as _cast_numeric
 from namelink.operators import candidates as C
 from namelink.operators import sketches as SK
 from namelink.operators import updates as U
+from namelink.operators.joins import join_with_small_side
 from namelink.operators.resolve import filter_positive_revenue as _positive
-from namelink.operators.resolve import max_over_group
 from namelink.plans import fuzzy as FZ
 from namelink.plans import matching as M
 from namelink.plans import registry as RG
@@ -101,15 +101,13 @@ def join_name_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The name-to-company crosswalk over compat-key candidate pairs."""
-    pairs = C.join_name_key(T.policies_at(spark, folder), T.registry_at(spark, folder))
-    return C.dedupe_candidates(pairs)
+    return C.name_crosswalk(*_inputs(spark, folder))
 
 
 def join_back_policies(spark: SparkSession, folder: str) -> DataFrame:
     """The crosswalk re-attached to the distinct policy records on the raw name."""
-    policies = T.policies_at(spark, folder)
-    crosswalk = C.dedupe_candidates(C.join_name_key(policies, T.registry_at(spark, folder)))
-    return C.join_back_policies(policies, crosswalk)
+    policies, registry = _inputs(spark, folder)
+    return C.join_back_policies(policies, C.name_crosswalk(policies, registry))
 
 
 # --- aggregation and distinct ----------------------------------------------
@@ -132,9 +130,13 @@ def dedupe_policies(spark: SparkSession, folder: str) -> DataFrame:
 # --- winners ---------------------------------------------------------------
 
 def max_revenue_over_name(spark: SparkSession, folder: str) -> DataFrame:
-    """Eligible exact-name pairs annotated with their name's greatest revenue."""
-    pairs = _positive(C.join_exact_name(T.policies_at(spark, folder), T.registry_at(spark, folder)))
-    out = max_over_group(pairs, ["InsName"], "Revenue", "max_revenue")
+    """Eligible exact-name pairs annotated with their name's greatest revenue.  All listings of a
+    name are among its pairs, so the registry alone gives the maxima."""
+    policies, registry = _inputs(spark, folder)
+    eligible = _positive(registry)
+    maxima = (eligible.filter(F.col("BusinessName").isNotNull()).groupBy(F.lower("BusinessName").alias("BusinessName"))
+              .agg(F.max("Revenue").alias("max_revenue")))
+    out = join_with_small_side(C.join_exact_name(policies, eligible), maxima, ["BusinessName"])
     return out.select(*S.POLICY_COLS, "company_id", *S.COMPANY_COLS, "max_revenue")
 
 

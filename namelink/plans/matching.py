@@ -91,14 +91,17 @@ def tag_layers(layer1: DataFrame, layer2: DataFrame) -> DataFrame:
 
 def match_cascade(policies: DataFrame, registry: DataFrame) -> DataFrame:
     """Exact name first; the compat key only for distinct policy rows the exact layer
-    left unmatched.  Each distinct policy row appears under one layer at most."""
+    left unmatched.  Each distinct policy row appears under one layer at most.
+
+    Whether the exact layer covers a row depends on its name alone, so the names of
+    eligible listings decide which rows go on to the compat key."""
     distinct_pol = dedupe_policies(policies)
     layer1 = match_exact(distinct_pol, registry).distinct()
-    covered = layer1.select(*S.POLICY_COLS).distinct()
-    layer2 = match_normalized(distinct_pol, registry)
-    cond = [layer2[c].eqNullSafe(covered[c]) for c in S.POLICY_COLS]
-    layer2 = layer2.join(covered, cond, "left_anti")
-    return tag_layers(layer1, layer2)
+    listed = (filter_positive_revenue(registry).filter(F.col("BusinessName").isNotNull())
+              .select(F.lower("BusinessName").alias("name_lower")).distinct())
+    rest = join_with_small_side(policies.withColumn("name_lower", F.lower("InsName")), listed,
+                                ["name_lower"], "left_anti")
+    return tag_layers(layer1, match_normalized(rest, registry))
 
 
 def latest_policy_version(policies: DataFrame) -> DataFrame:

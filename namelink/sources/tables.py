@@ -53,11 +53,22 @@ def _csv_read_schema(spark: SparkSession, path: str, declared: T.StructType,
     return T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in header])
 
 
+def _check_json(spark: SparkSession, path: str, declared: T.StructType, options: dict) -> None:
+    """JSON states no schema, so one pass over the files finds their columns.  A column that is
+    null or absent in every record counts as missing."""
+    have = spark.read.options(**options).json(path).columns
+    missing = [f.name for f in declared.fields if f.name not in have]
+    if missing:
+        raise SchemaError(f"{path}: required columns {missing} are missing")
+
+
 def _read(spark: SparkSession, path: str, fmt: str, read_schema: T.StructType,
           options: dict) -> DataFrame:
     if fmt == "table":
         return spark.table(path).select(*read_schema.fieldNames())
     reader = spark.read.options(**options).format(fmt)
+    if fmt in ("csv", "json"):  # a value that is not of its column's type fails the job
+        reader = reader.option("mode", options.get("mode", "FAILFAST"))
     if fmt == "csv":
         reader = reader.option("header", options.get("header", "true"))
     return reader.schema(read_schema).load(path)
@@ -69,9 +80,12 @@ def load_declared(spark: SparkSession, path: str, declared: T.StructType, fmt: s
 
     Columns in ``numeric_cols`` accept any stored numeric type and are cast to
     the declared type; a non-numeric one raises SchemaError.  Every other
-    declared column must be stored with exactly the declared type.
+    declared column must be stored with exactly the declared type.  CSV and JSON store
+    no types; there, a value that can't be read as its declared type fails the job.
     """
     options = options or {}
+    if fmt == "json":
+        _check_json(spark, path, declared, options)
     stored = _stored_schema(spark, path, fmt, options)
     read_schema = _csv_read_schema(spark, path, declared, options) if fmt == "csv" else declared
     if stored is not None:

@@ -88,3 +88,18 @@ def test_csv_missing_column_fails(spark, work_dir, listings):
     listings.drop("SIC1").write.option("header", "true").csv(path)
     with pytest.raises(SchemaError):
         load_registry(spark, path, "csv")
+
+
+def test_json_missing_column_fails(spark, work_dir, listings):
+    path = f"{work_dir}/json-missing"
+    listings.drop("Revenue").write.json(path)
+    with pytest.raises(SchemaError):
+        load_registry(spark, path, "json")
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_text_in_a_number_column_fails(spark, work_dir, listings, fmt):
+    path = f"{work_dir}/text-revenue-{fmt}"
+    listings.withColumn("Revenue", F.lit("12 million")).write.option("header", "true").format(fmt).save(path)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        load_registry(spark, path, fmt).collect()

@@ -89,7 +89,7 @@ def test_explain_matches_against_python_rules(spark, sf001):
     rows = reports.explain_matches(
         matching.match_normalized(T.policies_at(spark, sf001), T.registry_at(spark, sf001))).collect()
     assert rows
-    for r in rows[:2000]:
+    for r in rows:
         assert r.policy_rules == fired(r.InsName)
         assert r.registry_rules == fired(r.BusinessName)
         assert r.same_name == (r.InsName.lower() == r.BusinessName)
