@@ -21,14 +21,17 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from namelink import schema as S
 from namelink.functions.names import compat_key
-from namelink.operators.joins import broadcast_limit, bounded_rows, materialize
+from namelink.operators.candidates import keyed_policies
+from namelink.operators.joins import bounded_rows, broadcast_limit, join_with_small_side, materialize
 from namelink.functions.numbers import parse_double, parse_long
 from namelink.operators.updates import OPS, apply_latest, normalized_op
 from namelink.plans import matching as M
+from namelink.plans.registry import affected_keys
 from namelink.sources import sinks
 
 LATE_AFTER_SECONDS = 48 * 3600
@@ -248,17 +251,37 @@ def stream_match_live_registry(policies: DataFrame, registry: DataFrame, registr
                                sink: str, checkpoint: str) -> StreamingQuery:
     """Layer 2 on the policy feed against the registry another stream keeps current
     (:func:`stream_apply_registry_updates` writing ``registry_table``): each
-    micro-batch is matched against the registry as it stands when the batch runs
-    and written as that batch's output."""
+    micro-batch is matched against the registry as it stands when the batch runs.
+    Its records are kept beside their matches, so that :func:`live_matches` can match
+    them again when later deliveries change the companies of their names."""
 
     def match(batch: DataFrame, batch_id: int) -> None:
         current = current_registry(batch.sparkSession, registry_table, registry)
-        write_batch(M.match_normalized(batch, current), f"{sink}/batch-{batch_id:012d}", batch_id)
+        keyed = materialize(keyed_policies(batch))
+        write_batch(keyed, f"{sink}/records/batch-{batch_id:012d}", batch_id)
+        write_batch(M.match_keyed(keyed, M.key_winners(current)), f"{sink}/matches/batch-{batch_id:012d}", batch_id)
 
     return (policies.writeStream.foreachBatch(match).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
+def live_matches(spark: SparkSession, sink: str, registry_table: str, registry: DataFrame) -> DataFrame:
+    """All matches of :func:`stream_match_live_registry`, as the registry stands now.
+
+    Matches of names that no delivery touches are read as written; the records of the
+    others are matched again, whichever registry their micro-batch saw."""
+    key = [T.StructField("name_key", T.StringType())]
+    stored = read_batches(spark, f"{sink}/matches", T.StructType(S.MATCH.fields + key))
+    records = read_batches(spark, f"{sink}/records", T.StructType([S.POLICIES[c] for c in S.POLICY_COLS] + key))
+    delivered = read_batches(spark, f"{registry_table}/deltas", T.StructType([
+        S.REGISTRY["company_id"], T.StructField("is_delete", T.BooleanType()), S.REGISTRY["BusinessName"]]))
+    keys = materialize(affected_keys(registry, delivered))
+    kept = join_with_small_side(stored, keys, ["name_key"], "left_anti").select(*S.MATCH_COLS).distinct()
+    again = join_with_small_side(records.distinct(), keys, ["name_key"], "left_semi")
+    winners = M.key_winners(current_registry(spark, registry_table, registry))
+    return kept.unionByName(M.match_keyed(again, winners).select(*S.MATCH_COLS))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements stating the final sink content of the stream jobs.
 

@@ -91,13 +91,13 @@ def stream_apply_registry_updates(spark: SparkSession, folder: str) -> DataFrame
 
 def stream_match_live_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Layer 2 on the policy feed against a registry another stream keeps current;
-    both streams run at the same time."""
+    both streams run at the same time, and the result follows all deliveries."""
     run = scratch_path(spark, "stream_match_live_registry")
     registry_q = feeds.stream_apply_registry_updates(_updates(spark, folder),
                                                      tables.registry_at(spark, folder),
                                                      f"{run}/registry", f"{run}/registry_checkpoint")
     match_q = feeds.stream_match_live_registry(_policies(spark, folder),
                                                tables.registry_at(spark, folder), f"{run}/registry",
-                                               f"{run}/matches", f"{run}/match_checkpoint")
+                                               f"{run}/matched", f"{run}/match_checkpoint")
     _await(registry_q, match_q)
-    return feeds.read_batches(spark, f"{run}/matches", S.MATCH).select(*S.MATCH_COLS)
+    return feeds.live_matches(spark, f"{run}/matched", f"{run}/registry", tables.registry_at(spark, folder))

@@ -1,5 +1,6 @@
 """Queries whose result is not fixed: checked against brute force or an exact twin."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from namelink import schema as S
@@ -7,6 +8,7 @@ from namelink.operators.updates import apply_updates
 from namelink.plans import fuzzy, jobs, matching, reports, reviews
 from namelink.sources import tables as T
 from namelink.streaming import feeds
+from namelink.streaming import jobs as streams
 from tests.helpers import bag, duck
 
 
@@ -52,18 +54,31 @@ def test_minhash_recall_on_tables(spark, sf001):
     assert len(approx) >= 0.95 * len(exact)
 
 
-def test_live_registry_stream(spark, work_dir, sf001):
-    run = f"{work_dir}/live"
+@pytest.mark.parametrize("first", ["deliveries", "policies", "together"])
+def test_live_registry_stream(spark, work_dir, sf001, first):
+    run = f"{work_dir}/live-{first}"
     reg = T.registry_at(spark, sf001)
-    upd_stream = feeds.read_stream(spark, sf001, S.REGISTRY_UPDATES, glob="registry_updates.parquet")
-    feeds.stream_apply_registry_updates(upd_stream, reg, f"{run}/registry", f"{run}/ck1").awaitTermination()
-    pol_stream = feeds.read_stream(spark, sf001, S.POLICIES, glob="policies.parquet")
-    feeds.stream_match_live_registry(pol_stream, reg, f"{run}/registry", f"{run}/matches",
-                                     f"{run}/ck2").awaitTermination()
-    got = feeds.read_batches(spark, f"{run}/matches", S.MATCH).collect()
+
+    def deliveries():
+        stream = feeds.read_stream(spark, sf001, S.REGISTRY_UPDATES, glob="registry_updates.parquet")
+        feeds.stream_apply_registry_updates(stream, reg, f"{run}/registry", f"{run}/ck1").awaitTermination()
+
+    def policies():
+        stream = feeds.read_stream(spark, sf001, S.POLICIES, glob="policies.parquet")
+        feeds.stream_match_live_registry(stream, reg, f"{run}/registry", f"{run}/matched",
+                                         f"{run}/ck2").awaitTermination()
+
+    if first == "together":
+        got = streams.stream_match_live_registry(spark, sf001)
+    else:
+        if first == "policies":  # the registry before any delivery
+            feeds.write_batch(reg, f"{run}/registry/snapshot", -1)
+        for step in (deliveries, policies) if first == "deliveries" else (policies, deliveries):
+            step()
+        got = feeds.live_matches(spark, f"{run}/matched", f"{run}/registry", reg)
     updated = apply_updates(reg, T.registry_updates_at(spark, sf001))
     want = matching.match_normalized(T.policies_at(spark, sf001), updated).collect()
-    assert bag(got) == bag(want)
+    assert bag(got.collect()) == bag(want)
 
 
 def test_fuzzy_match_laws(spark, sf001):
