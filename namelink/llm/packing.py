@@ -15,7 +15,6 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,8 @@ from namelink.llm.tables import bucket_count, numbered, read, written
 #: How the vocabulary's byte-level BPE cuts a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 1
-PIECE = "start long, length long, ids_crc32 long, doc_tokens long"
+PIECE = "start long, length long, ids binary, doc_tokens long"
+BATCH_TOKENS = 4 << 20  # token ids handed on at a time
 
 
 @lru_cache(maxsize=1)
@@ -39,21 +39,39 @@ def encoding(ranks: bytes) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
+def planes(ids: np.ndarray) -> bytes:
+    """32-bit ids with all their lowest bytes first, then the next ones: most of the high bytes are
+    zero, and side by side they take next to no room on disk."""
+    return ids.view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(held: bytes) -> bytes:
+    return np.frombuffer(held, np.uint8).reshape(4, -1).T.tobytes()
+
+
 def _pieces(ranks: bytes, size: int):
+    def packed(keys: pa.Array, which: list[int], rows: list[tuple]) -> pa.RecordBatch:
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [keys.take(pa.array(which, pa.int64())), *map(pa.array, zip(*rows), kinds)],
+            names=["id", "start", "length", "ids", "doc_tokens"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoding(ranks).encode_ordinary
         for batch in batches:
-            which, rows = [], []
+            which, rows, held = [], [], 0
             for i, text in enumerate(batch.column("text")):
                 ids = np.array([*encode(text.as_py() or ""), END], "<u4")
                 for at in range(0, len(ids), size):
                     part = ids[at:at + size]
                     which.append(i)
-                    rows.append((at, len(part), crc32(part), len(ids)))
-            columns = np.array(rows, np.int64).reshape(-1, 4).T
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(which, pa.int64())), *map(pa.array, columns)],
-                names=["id", "start", "length", "ids_crc32", "doc_tokens"])
+                    rows.append((at, len(part), planes(part), len(ids)))
+                held += len(ids)
+                if held >= BATCH_TOKENS:
+                    yield packed(batch.column("id"), which, rows)
+                    which, rows, held = [], [], 0
+            if rows:
+                yield packed(batch.column("id"), which, rows)
     return run
 
 
@@ -102,17 +120,18 @@ def _place(table: np.ndarray):
         for batch in batches:
             length, rank = (batch.column(c).to_numpy() for c in ("length", "__rank"))
             _, start, sequence, offset = table[np.searchsorted(first, length << 48 | rank, "right") - 1].T
-            names = [c for c in batch.schema.names if c != "__rank"]
+            ids = pa.array(map(from_planes, batch.column("ids").to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, names), pa.array(sequence + rank - start), pa.array(offset)],
-                names=[*names, "sequence_id", "offset"])
+                [*map(batch.column, ("id", "start", "length")), ids, batch.column("doc_tokens"),
+                 pa.array(sequence + rank - start), pa.array(offset)],
+                names=["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
     return run
 
 
 def pack(documents: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text",
          size: int = 2048) -> DataFrame:
-    """One row per piece of a document: where it starts in the document's tokens, its length
-    and checksum, and its sequence and offset there.
+    """One row per piece of a document: where it starts in the document's tokens, its length,
+    its token ids (``ids``, 32-bit little-endian integers), and its sequence and offset there.
 
     Each document ends with the token END, so null and empty texts are one piece of one
     token.  Repeated rows are packed as often as they occur; an empty table gives no rows.
@@ -120,15 +139,18 @@ def pack(documents: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "t
     """
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    pieces = written(rows.mapInArrow(_pieces(ranks, size), f"id {kind}, {PIECE}"))
+    pieces = written(rows.mapInArrow(_pieces(ranks, size), f"id {kind}, {PIECE}")
+                     .withColumn("__piece", F.monotonically_increasing_id()))
     # At most ``size`` rows come to the driver.
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     buckets = bucket_count(sum(histogram.values()))
-    ranked = numbered(pieces, ["length"], F.pmod(F.xxhash64("id", "start"), F.lit(buckets)),
-                      [F.col("id"), F.col("start")], "__rank", "__size").drop("__size")
+    # Pieces are ranked without their ids, which are shuffled once, to meet the ranks.
+    ranked = numbered(pieces.select("__piece", "id", "start", "length"), ["length"],
+                      F.pmod(F.xxhash64("id", "start"), F.lit(buckets)),
+                      [F.col("id"), F.col("start"), F.col("__piece")], "__rank", "__size")
     table = slots(pack_lengths(histogram, size))
-    return ranked.select("id", "start", "length", "ids_crc32", "doc_tokens", F.col("__rank").cast("long")) \
-        .mapInArrow(_place(table), f"id {kind}, {PIECE}, sequence_id long, offset long") \
+    return pieces.join(ranked.select("__piece", F.col("__rank").cast("long")).hint("shuffle_hash"), "__piece") \
+        .drop("__piece").mapInArrow(_place(table), f"id {kind}, {PIECE}, sequence_id long, offset long") \
         .withColumnRenamed("id", key)
 
 
@@ -139,5 +161,6 @@ def read_ranks(path: str | None = None) -> bytes:
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces in sequences of 2,048 tokens."""
-    return pack(read(spark, folder, "documents"), read_ranks())
+    """Every document's pieces in sequences of 2,048 tokens, with a checksum of their ids."""
+    return pack(read(spark, folder, "documents"), read_ranks()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -4,14 +4,18 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
-from namelink.llm.packing import END, pack, pack_lengths, read_ranks, slots
+from namelink.llm import packing
+from namelink.llm.packing import END, pack, pack_documents, pack_lengths, read_ranks, slots
 
 from .corpora import documents, odd_texts
 
 
-def test_round_trip_against_the_tokenizer(spark):
+@pytest.mark.parametrize("tokens", [4 << 20, 50])
+def test_round_trip_against_the_tokenizer(spark, monkeypatch, tokens):
+    monkeypatch.setattr(packing, "BATCH_TOKENS", tokens)
     texts = odd_texts() + ["a" * 5000, " " * 5000, "<|endoftext|> it's  we'll \n\n  x  y"]
     rows = documents(spark, texts, extra=True)
     got = pack(rows, read_ranks(), size=256).collect()
@@ -23,7 +27,7 @@ def test_round_trip_against_the_tokenizer(spark):
         at = 0
         for r in pieces:
             assert r.start == at and r.doc_tokens == len(ids)
-            assert r.ids_crc32 == crc32(np.array(ids[at:at + r.length], "<u4").tobytes())
+            assert np.frombuffer(r.ids, "<u4").tolist() == ids[at:at + r.length]
             at += r.length
         assert at == len(ids)
     sequences = {}
@@ -60,3 +64,12 @@ def test_repeated_rows_and_no_rows(spark):
     got = pack(rows.union(rows).union(rows), read_ranks(), size=8).collect()
     assert len({(r.sequence_id, r.offset) for r in got}) == 3
     assert pack(rows.limit(0), read_ranks()).count() == 0
+
+
+def test_checksums_are_those_of_the_ids(spark, tmp_path):
+    rows = documents(spark, odd_texts())
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    ids = {(r.doc_id, r.start): r.ids for r in pack(rows, read_ranks()).collect()}
+    got = pack_documents(spark, str(tmp_path))
+    assert got.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert {(r.doc_id, r.start): r.ids_crc32 for r in got.collect()} == {k: crc32(v) for k, v in ids.items()}
