@@ -296,7 +296,7 @@ def score_likelihood(documents: DataFrame, training: DataFrame, key: str = "doc_
     ``score`` (that of the model).
 
     Words are separated by ASCII white space and A-Z count as a-z.  Null and empty texts are
-    just an end.  Other columns are ignored.  Keys are unique.
+    just an end.  Other columns are ignored.  Every row is scored on its own, whatever its key.
     """
     learned = training.select(F.col(text).alias("text"))
     counts = written(learned.mapInArrow(_count, "word long, class long, n long")
@@ -311,15 +311,16 @@ def score_likelihood(documents: DataFrame, training: DataFrame, key: str = "doc_
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     scored = written(rows.mapInArrow(_score(corpus, flat), f"id {kind}, n_tokens long, n_known long, "
-                                     "counted double, classed double, rare array<long>"))
+                                     "counted double, classed double, rare array<long>")
+                     .withColumn("row", F.monotonically_increasing_id()))
     # Rare words meet their counts in a shuffle; by their rarity no word is hot there.
-    rare = (scored.select("id", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
-            .groupBy("id").agg(F.count("n").alias("more_known"),
+    rare = (scored.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
+            .groupBy("row").agg(F.count("n").alias("more_known"),
                                F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTH)).alias("more_counted")))
     counted = F.col("counted") + F.coalesce("more_counted", F.lit(0.0))
     below = float(np.log10(corpus.tokens + SMOOTH * (corpus.distinct + 1)))
     end = float(np.log10(corpus.documents + SMOOTH))
-    return (scored.join(rare, "id", "left").select(
+    return (scored.join(rare, "row", "left").select(
         F.col("id").alias(key), "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0)) + int(corpus.documents > 0)).alias("n_known"),
         F.lit(corpus.tokens).cast("long").alias("train_tokens"),

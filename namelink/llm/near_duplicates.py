@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namelink.llm.tables import read, written
+from namelink.llm.tables import read, with_own_ids, written
 from namelink.llm.words import SPACED_LOWER, chunks, constants, mixed, windows
 from namelink.operators.components import link_components
 
@@ -190,18 +190,10 @@ def _between(needed: list[int], percent: int, best: bool):
     return run
 
 
-def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5,
-                    percent: int = 80) -> DataFrame:
-    """Per document: ``n_shingles`` and ``component_id``, the smallest key reachable over links.
-
-    Documents are linked when the Jaccard similarity of their sets of ``shingle``-word
-    shingles is at least ``percent`` (compared in integers).  Words are separated by ASCII
-    white space and A-Z count as a-z.  A text of fewer words is one shingle; null, empty and
-    blank texts have none and are linked with nothing.  Keys are integers, not null, and
-    unique.  Other columns are ignored.
-    """
+def linked_groups(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``id``, ``size`` (distinct shingles) and ``component``, the smallest id reachable over links,
+    for ``rows`` with a ``text`` and an ``id`` of their own."""
     needed = least_matches(percent / 100, MISS)
-    rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     signed = written(rows.mapInArrow(_signatures(shingle), "id long, size long, same binary, signature binary"))
     classes = written(signed.filter("size > 0").groupBy("same").agg(F.min("id").alias("first")))
     members = signed.select("id", "size", "same").join(classes, "same", "left") \
@@ -250,19 +242,39 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
         links = written(links.union(verified(pairs)))
     found = link_components(links).withColumnRenamed("id", "first")
     return members.join(found, "first", "left").select(
-        F.col("id").alias(key), F.col("size").alias("n_shingles"),
-        F.coalesce("component", "first").alias("component_id"))
+        "id", "size", F.coalesce("component", "first").alias("component"))
+
+
+def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5,
+                    percent: int = 80) -> DataFrame:
+    """Per document: ``n_shingles``, ``component_id``, the smallest key reachable over links, and
+    ``kept``, true for one document of each group.
+
+    Documents are linked when the Jaccard similarity of their sets of ``shingle``-word
+    shingles is at least ``percent`` (compared in integers).  Words are separated by ASCII
+    white space and A-Z count as a-z.  A text of fewer words is one shingle; null, empty and
+    blank texts have none and are linked with nothing.  Keys are integers.  Rows with the same
+    key or without one are documents of their own; a group without any key has none as its
+    ``component_id``.  Other columns are ignored.
+    """
+    rows = with_own_ids(documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), "key")
+    groups = written(linked_groups(rows.select(F.col("__id").alias("id"), "text"), shingle, percent))
+    keys = rows.select(F.col("__id").alias("id"), "key")
+    least = keys.select(F.col("id").alias("component"), F.col("key").alias("component_id"))
+    return groups.join(keys, "id").join(least, "component").select(
+        F.col("key").alias(key), F.col("size").alias("n_shingles"), "component_id",
+        (F.col("id") == F.col("component")).alias("kept"))
 
 
 def keep_one_of_each_group(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 5,
                            percent: int = 80) -> DataFrame:
-    """``documents`` without near-duplicates: of each group the one with the smallest key stays."""
-    groups = near_duplicates(documents, key, text, shingle, percent)
-    copies = groups.filter(F.col(key) != F.col("component_id")).select(key)
-    return documents.join(copies, key, "left_anti").select(*documents.columns)
+    """``documents`` without near-duplicates: of each group one row stays, with the smallest key."""
+    rows = with_own_ids(documents, key)
+    groups = linked_groups(rows.select(F.col("__id").alias("id"), F.col(text).alias("text")), shingle, percent)
+    copies = groups.filter("id <> component").select(F.col("id").alias("__id"))
+    return rows.join(copies, "__id", "left_anti").select(*documents.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near-duplicates, by 4-word shingles, and whether it is kept."""
-    groups = near_duplicates(read(spark, folder, "documents"), shingle=4)
-    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return near_duplicates(read(spark, folder, "documents"), shingle=4)

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namelink.llm.tables import read
+from namelink.llm.tables import read, with_own_ids
 from namelink.llm.words import SPACED, chunks, windows
 
 BLOCK_BYTES = 6_000_000
@@ -43,6 +43,8 @@ def _first_of(phrases: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def _packed(ids: np.ndarray, phrases: np.ndarray, blocks: np.ndarray, settled: bool) -> Iterator[tuple]:
+    if not len(ids):
+        return
     order = np.argsort(blocks, kind="stable")
     ids, phrases, blocks = ids[order], phrases[order], blocks[order]
     edges = np.flatnonzero(np.concatenate([[True], blocks[1:] != blocks[:-1], [True]]))
@@ -143,9 +145,9 @@ def _remove(span: int):
                     rows.append((int(b - a), int(b - a - keep.sum()),
                                  [{"start": s, "end": e} for s, e in spans], kept.decode()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").slice(words.first, len(rows)), *[pa.array(c, t) for c, t in zip(
+                    [batch.column("key").slice(words.first, len(rows)), *[pa.array(c, t) for c, t in zip(
                         zip(*rows), (pa.int64(), pa.int64(), spans_type, pa.string()))]],
-                    names=["id", "n_words", "n_removed", "spans", "kept"])
+                    names=["key", "n_words", "n_removed", "spans", "kept"])
     return run
 
 
@@ -156,9 +158,11 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     Words are separated by ASCII white space.  Null and empty texts have no words.  Texts
     under ``span`` words stay whole, as does a passage repeated within one document only.
-    Keys must be integers, not null, and unique.  Other columns are ignored.
+    Keys are integers.  Rows with the same key are documents of their own, in any order, and
+    those without a key come last.  Other columns are ignored.
     """
-    rows = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+    rows = with_own_ids(documents.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")), "key") \
+        .select(F.col("__id").alias("id"), "key", "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
     asked = rows.mapInArrow(_ask(blocks, span), PACKED).repartition(blocks, "block")
@@ -166,9 +170,9 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     asking = rows.withColumn("block", F.pmod("id", F.lit(blocks)).cast("int"))
     return (asking.unionByName(answers, allowMissingColumns=True).repartition(blocks, "block")
             .sortWithinPartitions(F.col("phrases").isNull())
-            .mapInArrow(_remove(span), "id long, n_words long, n_removed long, "
+            .mapInArrow(_remove(span), "key long, n_words long, n_removed long, "
                         "spans array<struct<start: long, end: long>>, kept string")
-            .withColumnRenamed("id", key))
+            .withColumnRenamed("key", key))
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

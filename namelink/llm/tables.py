@@ -24,6 +24,23 @@ def written(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_own_ids(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``__id``, an integer of its own for every row, in the order of the integer
+    column ``key`` with nulls last.
+
+    Keys that are unique and not null serve themselves.  Otherwise the rows are written once,
+    sorted, so that equal rows can be told apart in all later steps.
+    """
+    own = F.col(key).cast("long")
+    unclear = rows.groupBy(own.alias("key")).count().filter("key IS NULL OR count > 1")
+    if unclear.isEmpty():
+        return rows.withColumn("__id", own)
+    # The random number spreads a key that very many rows share.
+    spread = rows.withColumn("__spread", F.rand(1))
+    return written(spread.orderBy(own.asc_nulls_last(), "__spread").drop("__spread")
+                   .withColumn("__id", F.monotonically_increasing_id()))
+
+
 def bucket_count(rows: int) -> int:
     """Buckets that hold about ROWS_PER_BUCKET rows each."""
     return max(1, -(-rows // ROWS_PER_BUCKET))

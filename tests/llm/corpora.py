@@ -20,6 +20,13 @@ def documents(spark, texts, extra=False, schema=SCHEMA):
     return df
 
 
+def with_keys(df, keys):
+    """``df`` with ``doc_id`` looked up in ``keys``, where keys may be repeated or null."""
+    from pyspark.sql import functions as F
+
+    return df.withColumn("doc_id", F.array(*[F.lit(k).cast("long") for k in keys])[F.col("doc_id").cast("int")])
+
+
 def odd_texts(seed=1, n=60):
     """Null, empty and blank texts, one very long one, repeats, and pieces of other texts."""
     rng = random.Random(seed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from namelink.llm import language_model as lm
 
-from .corpora import documents, odd_texts
+from .corpora import documents, odd_texts, with_keys
 
 
 def tokens(text):
@@ -85,3 +85,12 @@ def test_gradient_and_windows():
     alone = [lm.class_scores(lm.unpacked(flat), *lm.with_ends(classes[a:b], np.array([0, b - a])))[0]
              for a, b in zip(bounds, bounds[1:])]
     assert np.allclose(together, alone, atol=1e-4)
+
+
+def test_repeated_and_null_keys_change_no_score(spark, monkeypatch):
+    monkeypatch.setattr(lm, "FREQUENT", 2)  # nearly all words must be looked up in the count table
+    rows = documents(spark, ["a b c d", "a b c d", "e f g", "e f g"])
+    want = sorted((r.text, r.n_known, round(r.base_score, 6)) for r in lm.score_likelihood(rows, rows)
+                  .join(rows, "doc_id").collect())
+    got = lm.score_likelihood(with_keys(rows, [1, 1, None, None]), rows).collect()
+    assert sorted(({1: "a b c d", None: "e f g"}[r.doc_id], r.n_known, round(r.base_score, 6)) for r in got) == want

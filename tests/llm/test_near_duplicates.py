@@ -6,7 +6,7 @@ import pytest
 
 from namelink.llm import near_duplicates as nd
 
-from .corpora import documents, odd_texts
+from .corpora import documents, odd_texts, with_keys
 
 
 def shingles(text, n):
@@ -93,3 +93,17 @@ def test_bit_maps_drop_only_what_is_too_different():
         assert kept or not similar
         dropped += not kept
     assert dropped > 1000
+
+
+def test_repeated_rows_and_null_keys(spark):
+    copy, other = "one text that occurs many times over", "another text that has a copy without key"
+    texts = [copy, copy, copy, copy, other, other, "alone and without any key at all", None, None]
+    rows = with_keys(documents(spark, texts, extra=True), [7, 7, None, 9, None, None, None, None, 3])
+    got = nd.near_duplicates(rows).collect()
+    assert sorted(((r.doc_id, r.component_id, r.kept) for r in got), key=str) == sorted([
+        (7, 7, True), (7, 7, False), (None, 7, False), (9, 7, False), (None, None, True), (None, None, False),
+        (None, None, True), (None, None, True), (3, 3, True)], key=str)
+    kept = nd.keep_one_of_each_group(rows)
+    assert kept.columns == rows.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(7, copy), (None, other), (None, texts[6]), (None, None), (3, None)], key=str)

@@ -2,7 +2,7 @@ import re
 
 from namelink.llm import repeats
 
-from .corpora import documents, odd_texts
+from .corpora import documents, odd_texts, with_keys
 
 
 def brute_force(texts, span):
@@ -44,3 +44,11 @@ def test_copies_keep_only_the_first(spark):
 
 def test_no_documents(spark):
     assert repeats.remove_repeats(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_repeated_rows_and_null_keys(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(40)) for c in "tu")
+    rows = with_keys(documents(spark, [text, text, text, other, other, None]), [5, 5, None, None, None, None])
+    got = repeats.remove_repeats(rows.repartition(3)).collect()
+    assert sorted(((r.doc_id, r.n_words, r.n_removed) for r in got), key=str) == sorted(
+        [(5, 40, 0), (5, 40, 40), (None, 40, 40), (None, 40, 0), (None, 40, 40), (None, 0, 0)], key=str)
