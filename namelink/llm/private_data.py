@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from namelink.llm.tables import read
@@ -32,7 +32,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 ZONE = re.compile(r"[+(]?[0-9]++(?:[\x20().-]{1,3}[0-9]++)*+")
 TOKEN = re.compile(r"[0-9]+|[^0-9]")
 LONGEST = 12  # tokens in a span
-SAMPLE = 800  # zones that the field learns from
+EXAMPLES = 200  # zones of each kind that the field learns from
+ORDINARY = 400  # and zones without personal data
 FEATURES = 31
 
 Span = tuple[int, int, str]
@@ -192,14 +193,20 @@ def all_spans(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
 
 def _zones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = {z for text in batch.column("text") for _, z in zones(text.as_py() or "") if len(z) <= 80}
-        yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], names=["zone"])
+        found = sorted({z for text in batch.column("text") for _, z in zones(text.as_py() or "") if len(z) <= 80})
+        kinds = [next((kind for *_, kind in base_spans(zone)), None) for zone in found]
+        yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(found, pa.string())],
+                                         names=["kind", "zone"])
 
 
 def learn(documents: DataFrame, text: str = "text") -> np.ndarray:
-    """The field's weights, from SAMPLE of the documents' numbers."""
-    found = documents.select(F.col(text).alias("text")).mapInArrow(_zones, "zone string")
-    return train([r["zone"] for r in found.distinct().orderBy(F.xxhash64("zone"), "zone").limit(SAMPLE).collect()])
+    """The field's weights, from EXAMPLES of the documents' numbers of each kind, by the exact rules,
+    and ORDINARY others: rare kinds are learned however many other numbers there are."""
+    found = documents.select(F.col(text).alias("text")).mapInArrow(_zones, "kind string, zone string").distinct()
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("zone"), "zone"))
+    chosen = (found.withColumn("place", place).filter(F.col("place") <= max(EXAMPLES, ORDINARY))
+              .filter(F.col("place") <= F.when(F.col("kind").isNull(), ORDINARY).otherwise(EXAMPLES)))
+    return train(sorted(r["zone"] for r in chosen.collect()))
 
 
 def joined(spans: list[Span]) -> str:

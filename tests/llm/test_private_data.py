@@ -93,3 +93,13 @@ def test_documents(spark):
     assert all(pii.base_spans(t or "") == [] for t in got.values())
     assert pii.find_spans(rows.limit(0), pii.learn(rows.limit(0))).count() == 0
     assert clean.filter(F.col("doc_id") < 0).count() == 0
+
+
+def test_rare_phone_numbers_are_learned(spark):
+    # Made-up numbers: 10,000 ordinary ones for each phone number.
+    rng = random.Random(4)
+    texts = [" x ".join(str(rng.randrange(10**11, 10**12)) for _ in range(2000)) for _ in range(100)]
+    phones = [f"+1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}" for _ in range(20)]
+    weights = pii.learn(documents(spark, texts + phones))
+    assert pii.decode("1 (415) 555-0100", weights) == [(0, 16, "phone")]
+    assert pii.decode("123456789012", weights) == []
