@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 from bisect import bisect
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from namelink.llm.tables import read
 from namelink.llm.words import SYMBOLS
 
-#: Phrases that name a license, with its label; they count only when spelt exactly.
+#: Phrases that name a license, with its label, as they are spelt exactly.
 PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -29,7 +29,8 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Short notices, with their label, as lower-case words; they may hold EDITS errors.
+#: Short notices, with their label, as lower-case words; they may hold EDITS errors, but no more
+#: than one for every eight characters.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
     "gnu general public license version 2": "gpl-2.0",
@@ -43,6 +44,9 @@ NOTICES = {
     "redistribution and use in source and binary forms": "bsd",
     "mozilla public license": "mpl",
     "all rights reserved": "all-rights-reserved",
+    "gnu general public license": "gpl",
+    "apache license": "apache",
+    "mit license": "mit",
 }
 
 EDITS = 2
@@ -89,9 +93,10 @@ class Notice:
         return found
 
 
-def closest(spans: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int, str]]:
-    """Where notices overlap, the one with the fewest edits, then the longest."""
-    kept = [(-1, 0, 0, ""), (sys.maxsize, sys.maxsize, 0, "")]
+def closest(spans: list[tuple[int, int, int, str]],
+            first: Sequence[tuple[int, int, int, str]] = ()) -> list[tuple[int, int, int, str]]:
+    """Where notices overlap, one of ``first``, then the one with the fewest edits, then the longest."""
+    kept = [(-1, 0, 0, ""), *first, (sys.maxsize, sys.maxsize, 0, "")]
     for span in sorted(spans, key=lambda s: (s[2], s[0] - s[1], s)):
         at = bisect(kept, span)
         if kept[at - 1][1] <= span[0] and span[1] <= kept[at][0]:
@@ -102,7 +107,9 @@ def closest(spans: list[tuple[int, int, int, str]]) -> list[tuple[int, int, int,
 def _scan(phrases: dict[str, str], notices: dict[str, str], edits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         exact = [(f" {words} ".encode(), label) for words, label in phrases.items()]
-        fuzzy = [Notice(words, label, edits) for words, label in notices.items()]
+        # Mere names count where no longer notice stands.
+        names, whole = ([Notice(words, label, min(edits, len(words) // 8)) for words, label in notices.items()
+                         if (words in phrases) == named] for named in (True, False))
         for batch in batches:
             rows = []
             for value in batch.column("text"):
@@ -111,7 +118,8 @@ def _scan(phrases: dict[str, str], notices: dict[str, str], edits: int):
                 word = np.flatnonzero(np.frombuffer(text, np.uint8) == 32).searchsorted
                 base = [(label, at) for part, label in exact for at in places(text, part)]
                 spans = [{"label": label, "start": int(word(a - 1)), "end": int(word(b)), "edits": e}
-                         for a, b, e, label in closest([(*s, n.label) for n in fuzzy for s in n.spans(text)])]
+                         for a, b, e, label in closest([(*s, n.label) for n in names for s in n.spans(text)],
+                                                       closest([(*s, n.label) for n in whole for s in n.spans(text)]))]
                 starts = [int(word(at)) for _, at in base]
                 named = {label for label, _ in base}
                 near = max((1 - s["edits"] / (2 * edits + 2) for s in spans), default=0.0)

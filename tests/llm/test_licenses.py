@@ -65,3 +65,11 @@ def test_every_notice_is_found_with_any_two_edits(words):
 
 def test_no_documents(spark):
     assert find_licenses(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_misspelt_names(spark):
+    texts = ["available under the MIT Licence", "Apache Licence 2.0", "GNU Genral Public License", "a limited licence"]
+    got = {r.doc_id: r for r in find_licenses(documents(spark, texts)).collect()}
+    assert [got[i].labels for i in range(4)] == ["mit", "apache", "gpl", ""]
+    assert all(got[i].n_base == 0 and got[i].base_labels == "" for i in range(4))
+    assert all(0 < got[i].score < 1 for i in range(3)) and got[3].score == 0
