@@ -31,7 +31,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Numbers and what joins their parts: where the field looks for spans.
 ZONE = re.compile(r"[+(]?[0-9]++(?:[\x20().-]{1,3}[0-9]++)*+")
 TOKEN = re.compile(r"[0-9]+|[^0-9]")
-LONGEST = 12  # tokens in a span
+MOST_DIGITS = 19  # in a span: those of the longest card number, however they are separated
 EXAMPLES = 200  # zones of each kind that the field learns from
 ORDINARY = 400  # and zones without personal data
 FEATURES = 31
@@ -105,8 +105,12 @@ def segments(zone: str) -> tuple[list[int], Segments]:
     ends: Segments = [[] for _ in cuts]
     for j in range(1, len(cuts)):
         if zone[cuts[j] - 1].isdigit():
-            for i in range(max(0, j - LONGEST), j):
+            digits = 0
+            for i in range(j - 1, -1, -1):
                 text = zone[cuts[i]:cuts[j]]
+                digits += cuts[i + 1] - cuts[i] if text[0].isdigit() else 0
+                if digits > MOST_DIGITS:
+                    break
                 if text[0] in "+(" or text[0].isdigit():
                     ends[j].append((i, features(text, zone[cuts[i] - 1:cuts[i]], zone[cuts[j]:cuts[j] + 1])))
     return cuts, ends
@@ -162,7 +166,8 @@ def slope(cuts: list[int], ends: Segments, gold: set[tuple[int, int, int]], weig
 
 
 def train(samples: list[str], rounds: int = 25) -> np.ndarray:
-    """Weights by kind and feature.  Phone numbers are learned without their plus sign as well."""
+    """Weights by kind and feature.  Phone numbers are learned without their plus sign, and
+    in pairs of digits after 00, as well."""
     examples = []
     for zone in samples:
         spans: list[Span] = []
@@ -172,6 +177,14 @@ def train(samples: list[str], rounds: int = 25) -> np.ndarray:
         examples.append((zone, spans))
         if len(spans) == 1 and spans[0][2] == "phone" and spans[0][0] == 0 and "(" in zone:
             examples.append((zone[1:], [(0, spans[0][1] - 1, "phone")]))
+            local = zone.index("(")
+            examples.append((zone[local:], [(0, spans[0][1] - local, "phone")]))
+            # The same digits after 00 and a country code of two digits, in pairs.
+            digits = digits_of(zone[:spans[0][1]])
+            for start in (f"00{digits[:2]} (0){digits[2]}", f"00{digits[:2]} (0)"):
+                rest = digits[-8:] if start[-1] != ")" else digits[-10:]
+                number = " ".join([start, *(rest[i:i + 2] for i in range(0, len(rest), 2))])
+                examples.append((number, [(0, len(number), "phone")]))
     ready = [(*segments(zone), {(a, b, KINDS.index(k)) for a, b, k in spans}) for zone, spans in examples]
     weights, square = np.zeros((len(KINDS), FEATURES)), np.full((len(KINDS), FEATURES), 1e-8)
     weights[:, -1] = -3.0  # what was never seen is no span

@@ -103,3 +103,9 @@ def test_rare_phone_numbers_are_learned(spark):
     weights = pii.learn(documents(spark, texts + phones))
     assert pii.decode("1 (415) 555-0100", weights) == [(0, 16, "phone")]
     assert pii.decode("123456789012", weights) == []
+
+
+def test_numbers_in_many_groups_are_whole_spans():
+    weights = pii.train(sample(300))
+    for text in ("0033 (0)6 12 34 56 78", "0049 (0) 30 12 34 56 78"):
+        assert pii.decode(text, weights) == [(0, len(text), "phone")]
