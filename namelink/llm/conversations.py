@@ -6,9 +6,10 @@ turn and insert an empty one, each at a cost.  Where several edits are possible
 them: its stacks share their lower parts, and stacks that have become equal merge into the one with
 the least cost and, among equals, the first audit in ASCII order.
 
-Conversations stream through the tasks in order.  As soon as all stacks agree on the first edits,
-those are final and their turns are released, so that even a very long conversation needs little
-memory: beside the turns still open, only a digest of each different turn is held.
+Repeated turns are marked first, by a sort that can spill.  Then conversations stream through the tasks
+in order.  As soon as all stacks agree on the first edits, those are final and their turns are released,
+so that even a very long conversation needs little memory: only its open turns and its edits are held.
+One task reads a whole conversation, as its hash covers all of its text.
 """
 
 from __future__ import annotations
@@ -16,11 +17,11 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
-from hashlib import blake2b, sha256
+from hashlib import sha256
 from os.path import commonprefix
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SPACE = " \t\n\v\f\r"
@@ -69,19 +70,18 @@ class Repair:
     def __init__(self):
         self.tops = with_inserts({EMPTY: (0, "")})  # per stack: cost, and edits not yet released
         self.open, self.audit, self.last, self.position = deque(), [], "", 0
-        self.seen, self.digest = set(), sha256()
+        self.digest = sha256()
         self.turns, self.before = [None, None, 0], None  # first, last and number of different ones
         self.faults = dict.fromkeys(["blank", "duplicate", "truncated", "illegal"], 0)
 
-    def add(self, turn: int | None, role: str | None, text: str | None) -> Iterator[tuple]:
+    def add(self, turn: int | None, role: str, text: str, repeated: bool) -> Iterator[tuple]:
         """Read a turn; yields repaired turns that are final."""
-        role, text = (" " if x is None else x for x in (role, text))
         if turn is not None and turn != self.turns[1]:
             self.turns = [turn if self.turns[0] is None else self.turns[0], turn, self.turns[2] + 1]
         if self.before is not None and self.before + role[:1] not in ("su", "ua", "au"):
             self.faults["illegal"] += 1
         self.before = role[:1]
-        fault = self.fault(role, text)
+        fault = fault_of(text, repeated)
         if fault:
             self.faults[fault] += 1
         self.open.append((role, text))
@@ -100,16 +100,6 @@ class Repair:
             self.tops = {stack: (cost, audit[len(agreed):]) for stack, (cost, audit) in self.tops.items()}
             yield from self.release(agreed)
 
-    def fault(self, role: str, text: str) -> str | None:
-        said = text.rstrip(SPACE)
-        if not said:
-            return "blank"
-        digest = blake2b(f"{len(role)}:{role}{text}".encode(), digest_size=16).digest()
-        if digest in self.seen:
-            return "duplicate"
-        self.seen.add(digest)
-        return None if said[-1] in ENDINGS else "truncated"
-
     def release(self, edits: str) -> Iterator[tuple]:
         """Carry out ``edits``.  They fix the new roles: only a kept first turn can be the system's."""
         self.audit.append(edits)
@@ -134,6 +124,14 @@ class Repair:
         return gaps, *self.faults.values(), self.cost, "".join(self.audit), self.digest.hexdigest()
 
 
+def fault_of(text: str, repeated: bool) -> str | None:
+    """The first fault of a turn."""
+    said = text.rstrip(SPACE)
+    if not said:
+        return "blank"
+    return "duplicate" if repeated else None if said[-1] in ENDINGS else "truncated"
+
+
 def better(tops: dict, stack: tuple | None, cost: int, audit: str) -> bool:
     """Merge a stack into ``tops``; equal stacks keep the least (cost, audit)."""
     if stack is None or stack in tops and tops[stack] <= (cost, audit):
@@ -163,12 +161,12 @@ def _repaired(names: list[str], turns: bool):
 
         for batch in batches:
             kind, out = batch.column(0).type, []
-            for now, turn, role, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for now, *row in zip(*(c.to_pylist() for c in batch.columns)):
                 if repair is None or now != key:
                     if repair:
                         out += ended(key, repair, turns)
                     key, repair = now, Repair()
-                final = [(key, *row) for row in repair.add(turn, role, text)]
+                final = [(key, *row) for row in repair.add(*row)]
                 out += final if turns else []
             if out:
                 yield batch_of(out)
@@ -184,10 +182,13 @@ def ended(key, repair: Repair, turns: bool) -> list[tuple]:
 
 def _run(conversations: DataFrame, turns: bool, key: str, turn: str, role: str, text: str) -> DataFrame:
     rows = conversations.select(F.col(key).alias("key"), F.col(turn).cast("long").alias("turn"),
-                                F.col(role).cast("string").alias("role"), F.col(text).cast("string").alias("text"))
+                                *[F.coalesce(F.col(c).cast("string"), F.lit(" ")).alias(name)
+                                  for c, name in ((role, "role"), (text, "text"))])
+    same = Window.partitionBy("key", "role", "text").orderBy(F.col("turn").asc_nulls_first())
     columns = f"{key} {rows.schema['key'].dataType.simpleString()}, {REPAIRED if turns else REPORT}"
     names = [c.split()[0] for c in columns.split(", ")]
-    return (rows.repartition("key").sortWithinPartitions("key", F.col("turn").asc_nulls_first(), "role", "text")
+    return (rows.repartition("key").withColumn("repeated", F.row_number().over(same) > 1)
+            .sortWithinPartitions("key", F.col("turn").asc_nulls_first(), "role", "text", "repeated")
             .mapInArrow(_repaired(names, turns), columns))
 
 

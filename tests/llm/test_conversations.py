@@ -82,7 +82,7 @@ def test_long_conversations_release_their_turns():
     rows = [("system", "Go.")] + [(rng.choice(["user", "assistant"]), f"{i}.") for i in range(5000)]
     out, most = [], 0
     for i, row in enumerate(rows):
-        out += repair.add(i, *row)
+        out += repair.add(i, *row, False)
         most = max(most, len(repair.open))
     out += repair.finish()
     assert most <= 2 * cv.OPEN_TURNS
@@ -91,7 +91,7 @@ def test_long_conversations_release_their_turns():
     late, cv.OPEN_TURNS = cv.OPEN_TURNS, 10_000
     try:
         whole = cv.Repair()
-        assert not [x for i, row in enumerate(rows) for x in whole.add(i, *row)]
+        assert not [x for i, row in enumerate(rows) for x in whole.add(i, *row, False)]
         assert list(whole.finish()) == out and whole.report() == repair.report()
     finally:
         cv.OPEN_TURNS = late
