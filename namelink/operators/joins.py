@@ -2,28 +2,37 @@
 
 The registry side (an index of winning listings, or a list of keys) is
 materialised once with a reliable checkpoint, which also cuts its lineage, and
-its row count decides the strategy:
-
-* small enough (``spark.namelink.broadcast.maxRows``, default 1,000,000 rows): a
-  broadcast hash join, so the record table is never shuffled for the join;
-* larger: a shuffle join on the key, with hot keys salted.  Hot keys are found
-  exactly by counting the record side per key (map-side combined), so one name
-  holding a third of all records is spread over about a third of the shuffle
-  partitions while the registry rows of that key are copied to each of them.
+its measured size decides the strategy:
+
+* few enough rows (``spark.namelink.broadcast.maxRows``, default 1,000,000) and
+  bytes (``spark.namelink.broadcast.maxBytes``, default 256 MB), and no key with so many
+  rows that one task would make too many pairs (``spark.namelink.broadcast.maxRowsPerKey``,
+  default 10,000): a broadcast hash join, so the record table is never shuffled for the join;
+* otherwise: a shuffle join on the key, with hot keys split.  Hot keys are found
+  exactly by counting both sides per key (map-side combined).  A key counts by
+  the rows it reads and the pairs it makes, so it is split too when few records
+  meet very many listings.  Its pairs form a grid, cut on both sides.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from namelink.session import checkpoint_dir
 
 BROADCAST_ROWS_CONF = "spark.namelink.broadcast.maxRows"
+BROADCAST_BYTES_CONF = "spark.namelink.broadcast.maxBytes"
+ROWS_PER_KEY_CONF = "spark.namelink.broadcast.maxRowsPerKey"
 HOT_SHARE_CONF = "spark.namelink.skew.hotKeyShare"
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
-# A key is hot when it holds at least this share of the record side; so there
+DEFAULT_BROADCAST_BYTES = 256 << 20
+DEFAULT_ROWS_PER_KEY = 10_000
+# A key is hot when it holds at least this share of the join's work; so there
 # are at most 1 / share hot keys, which bounds the broadcast list of hot keys.
 DEFAULT_HOT_SHARE = 0.001
 
@@ -39,61 +48,74 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bounded_rows(df: DataFrame, limit: int) -> bool:
-    """True when ``df``, which is materialised, has at most ``limit`` rows."""
-    return df.count() <= limit
+def row_bytes(df: DataFrame) -> F.Column:
+    """About the bytes a row takes in memory: its texts, and eight for each column."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields
+             if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    return reduce(lambda a, b: a + b, texts, F.lit(8 * len(df.columns))).cast("long")
+
+
+def can_broadcast(df: DataFrame, on: list[str] | None = None, max_rows: int | None = None) -> bool:
+    """Whether ``df``, which is materialised, is small enough to broadcast, and no key of ``on``
+    has too many rows."""
+    keys = df.groupBy(*(on or [])).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes(df)).alias("bytes"))
+    rows, size, most = keys.agg(F.sum("rows"), F.sum("bytes"), F.max("rows")).first()
+    return ((rows or 0) <= (_conf(df, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS) if max_rows is None else max_rows)
+            and (size or 0) <= _conf(df, BROADCAST_BYTES_CONF, DEFAULT_BROADCAST_BYTES)
+            and (not on or (most or 0) <= _conf(df, ROWS_PER_KEY_CONF, DEFAULT_ROWS_PER_KEY)))
 
 
-def hot_keys(big: DataFrame, on: list[str], share: float) -> DataFrame:
-    """Keys holding at least ``share`` of the rows of ``big`` (so at most 1/share of
-    them), each with its salt bucket count: the key's share of the rows times the
-    shuffle partition count, at least 2.  A key with a
-    third of the rows is thus spread over about a third of the partitions.
+def hot_keys(big: DataFrame, small: DataFrame, on: list[str], how: str, share: float) -> DataFrame:
+    """Keys holding at least ``share`` of the join's work (so at most 1/share of them), each with the
+    number of parts its rows of ``big`` and of ``small`` are cut into.
 
-    The per-key counts are combined map-side, written once, and the total is
-    read from them as a single number."""
-    counts = materialize(big.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows")))
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    A key's work is the rows it reads on both sides and the pairs it makes.  It gets as many
+    pieces as its share of the shuffle partitions, at least 2.  Only an inner join can cut the small
+    side: the others must see all of a key's small rows at once."""
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*on).agg(F.count(F.lit(1)).alias(name))
+
+    counts = counted(big, "_big").join(counted(small, "_small"), on, "full").fillna(0, ["_big", "_small"])
+    pairs = F.col("_big").cast("double") * F.col("_small") if how in ("inner", "left") else F.lit(0.0)
+    counts = materialize(counts.withColumn("_work", F.col("_big") + F.col("_small") + pairs))
+    total = counts.agg(F.sum("_work")).first()[0] or 1.0
     partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = F.greatest(
-        F.lit(2), F.ceil(F.col("_rows") * F.lit(partitions) / F.lit(max(total, 1)))).cast("int")
-    return (counts.filter(F.col("_rows") >= F.lit(total * share))
-            .select(*on, buckets.alias("_buckets")))
+    pieces = F.greatest(F.lit(2), F.ceil(F.col("_work") * partitions / total)).cast("int")
+    # Copies are fewest when both sides' parts are of about the same size.
+    cut = F.round(F.sqrt(pieces * F.col("_big") / F.greatest("_small", F.lit(1)))).cast("int")
+    big_parts = F.greatest(F.lit(1), F.least(pieces, cut)) if how == "inner" else pieces
+    return (counts.filter(F.col("_work") >= total * share)
+            .select(*on, big_parts.alias("_big_parts"), F.ceil(pieces / big_parts).cast("int").alias("_small_parts")))
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
                 share: float | None = None) -> DataFrame:
-    """Shuffle join with hot keys of ``big`` split over salt buckets (the small side's
-    rows of a hot key are copied to each of its buckets)."""
+    """Shuffle join with hot keys cut into pieces: each row of a hot key goes to one part of its own
+    side and is copied to every part of the other side."""
     share = share or _conf(big, HOT_SHARE_CONF, DEFAULT_HOT_SHARE)
-    hot = materialize(hot_keys(big, on, share))
-    # ``hot`` has at most 1/share rows by construction, so broadcasting it is safe.
-    big_cols = big.columns
-    n = F.col("_buckets")
-    big_s = (big.join(F.broadcast(hot), on, "left")
-             .withColumn("_salt", F.when(n.isNotNull(), F.pmod(
-                 F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in big_cols]), n))
-                 .otherwise(F.lit(0)).cast("long"))
-             .drop("_buckets"))
-    small_s = (small.join(F.broadcast(hot), on, "left")
-               .withColumn("_salt", F.explode(
-                   F.when(n.isNotNull(), F.sequence(F.lit(0).cast("long"), (n - 1).cast("long")))
-                   .otherwise(F.array(F.lit(0).cast("long")))))
-               .drop("_buckets"))
-    return big_s.join(small_s, [*on, "_salt"], how).drop("_salt")
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    """Largest row count broadcast from a registry-derived side."""
-    return _conf(df, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)
+    # It has at most 1/share rows by construction, so broadcasting it is safe.
+    hot = F.broadcast(materialize(hot_keys(big, small, on, how, share)))
+    # Null keys match nothing, so their rows may go anywhere.
+    spread = F.when(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in on]),
+                    F.lit(int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        parts = F.coalesce(f"_{own}_parts", spread, F.lit(1)), F.coalesce(f"_{other}_parts", F.lit(1))
+        part = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in df.columns]), parts[0])
+        return (df.join(hot, on, "left")
+                .withColumn(f"_{own}_salt", part.cast("int"))
+                .withColumn(f"_{other}_salt", F.explode(F.sequence(F.lit(0), parts[1] - 1)))
+                .drop("_big_parts", "_small_parts"))
+
+    salts = ["_big_salt", "_small_salt"]
+    return dealt(big, "big", "small").join(dealt(small, "small", "big"), [*on, *salts], how).drop(*salts)
 
 
 def join_with_small_side(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
                          max_broadcast_rows: int | None = None) -> DataFrame:
     """Join ``big`` to a registry-derived ``small`` side, broadcasting it only when its
-    row count is proven small, else with a salted shuffle join."""
-    limit = max_broadcast_rows if max_broadcast_rows is not None else broadcast_limit(big)
+    size is proven small, else with a salted shuffle join."""
     small = materialize(small)
-    if bounded_rows(small, limit):
+    if can_broadcast(small, on if how in ("inner", "left") else None, max_broadcast_rows):
         return big.join(F.broadcast(small), on, how)
     return salted_join(big, small, on, how)

@@ -602,5 +602,5 @@ WHERE rn = 1
 
 MATCH_LATEST_POLICIES_SQL = (
     "WITH latest_pol AS (SELECT Pol_Num, InsName, State, City, ZIP_Code FROM ("
-    + LATEST_POLICY_VERSION_SQL + ")), "
-    + M.MATCH_NORMALIZED_SQL.strip()[len("WITH "):].replace("FROM policies", "FROM latest_pol"))
+    + LATEST_POLICY_VERSION_SQL + ")) "
+    + M.MATCH_NORMALIZED_SQL.replace("FROM policies", "FROM latest_pol"))

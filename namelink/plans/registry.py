@@ -177,8 +177,8 @@ SELECT company_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS size F
 """
 
 REMATCH_AFTER_UPDATES_SQL = (
-    "WITH reg_after AS (" + APPLY_REGISTRY_UPDATES_SQL + "), "
-    + M.MATCH_NORMALIZED_SQL.strip()[len("WITH "):].replace("FROM registry", "FROM reg_after"))
+    "WITH reg_after AS (" + APPLY_REGISTRY_UPDATES_SQL + ") "
+    + M.MATCH_NORMALIZED_SQL.replace("FROM registry", "FROM reg_after"))
 
 REMATCH_CHANGES_SQL = (
     "WITH before AS (" + M.MATCH_NORMALIZED_SQL + "), after AS (" + REMATCH_AFTER_UPDATES_SQL + ") "

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from namelink import schema as S
 from namelink.functions.names import compat_key
 from namelink.operators.candidates import keyed_policies
-from namelink.operators.joins import bounded_rows, broadcast_limit, join_with_small_side, materialize
+from namelink.operators.joins import can_broadcast, join_with_small_side, materialize
 from namelink.functions.numbers import parse_double, parse_long
 from namelink.operators.updates import OPS, apply_latest, normalized_op
 from namelink.plans import matching as M
@@ -86,9 +86,9 @@ def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
 
 def join_static(stream: DataFrame, static: DataFrame, on: list[str]) -> DataFrame:
     """Stream-static join: the static side is materialised once and broadcast when
-    its row count is proven small, else joined by shuffle."""
+    its size is proven small, else joined by shuffle."""
     static = materialize(static)
-    if bounded_rows(static, broadcast_limit(static)):
+    if can_broadcast(static):
         return stream.join(F.broadcast(static), on)
     return stream.join(static, on)
 

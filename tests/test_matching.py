@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from namelink import schema as S
 from namelink.operators import candidates as C
-from namelink.operators.joins import BROADCAST_ROWS_CONF, HOT_SHARE_CONF
+from namelink.operators.joins import (BROADCAST_BYTES_CONF, BROADCAST_ROWS_CONF, HOT_SHARE_CONF,
+                                      ROWS_PER_KEY_CONF, can_broadcast, hot_keys, salted_join)
 from namelink.plans import matching as M
 from namelink.sources import tables as T
 from tests.helpers import bag, assert_same_bag, duck
@@ -166,18 +167,27 @@ def test_salted_outer_semi_anti_joins_equal_broadcast(spark, odd_dir):
         assert bag(g) == bag(w)
 
 
-def test_hot_key_buckets_follow_key_size(spark):
-    from namelink.operators.joins import hot_keys, salted_join
-
-    # made-up skewed keys: "a" holds a third of the rows, "b" a tenth, the rest are rare
-    rows = [("a", i) for i in range(1000)] + [("b", i) for i in range(300)] + \
-        [(f"k{i}", i) for i in range(1700)]
-    big = spark.createDataFrame(rows, "k string, v long")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    got = {r.k: r._buckets for r in hot_keys(big, ["k"], 0.05).collect()}
+def test_hot_keys_are_cut_by_their_pairs(spark):
+    # made-up skewed keys: "a" has many records, "b" few records and many listings, the rest are rare
+    big = spark.createDataFrame([("a", i) for i in range(3000)] + [("b", i) for i in range(3)]
+                                + [(f"k{i}", i) for i in range(500)], "k string, v long")
+    small = spark.createDataFrame([("a", "A"), ("a", "AA")] + [("b", f"B{i}") for i in range(2000)]
+                                  + [(f"k{i}", "K") for i in range(0, 500, 2)] + [("z", "Z")], "k string, name string")
+    got = {r.k: (r._big_parts, r._small_parts) for r in hot_keys(big, small, ["k"], "inner", 0.05).collect()}
     assert set(got) == {"a", "b"}
-    assert got["a"] == max(2, -(-1000 * partitions // 3000))
-    assert got["b"] == max(2, -(-300 * partitions // 3000))
-    small = spark.createDataFrame([("a", "A"), ("b", "B"), ("k1", "K")], "k string, name string")
-    joined = salted_join(big, small, ["k"], share=0.05)
-    assert joined.count() == 1000 + 300 + 1
+    assert got["a"][0] > 1 and got["a"][1] == 1  # cut by its records
+    assert got["b"][0] == 1 and got["b"][1] > 1  # cut by its listings
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        want = bag(big.join(small, ["k"], how).collect())
+        assert bag(salted_join(big, small, ["k"], how, 0.05).collect()) == want, how
+
+
+def test_broadcast_needs_few_rows_bytes_and_rows_per_key(spark):
+    small = spark.createDataFrame([("a", "x" * 1000)] * 5 + [("b", None)], "k string, name string")
+    assert can_broadcast(small, ["k"])
+    for conf, value in ((BROADCAST_ROWS_CONF, 5), (BROADCAST_BYTES_CONF, 5000), (ROWS_PER_KEY_CONF, 4)):
+        spark.conf.set(conf, value)
+        try:
+            assert not can_broadcast(small, ["k"]), conf
+        finally:
+            spark.conf.unset(conf)
