@@ -8,6 +8,8 @@ whole, see :mod:`namelink.sources.sinks`) and return it as read back.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +23,13 @@ from namelink.operators import updates as U
 from namelink.operators.joins import join_with_small_side
 from namelink.operators.resolve import filter_positive_revenue as _positive
 from namelink.plans import fuzzy as FZ
+from namelink.plans import history as HS
 from namelink.plans import matching as M
 from namelink.plans import registry as RG
 from namelink.plans import reports as R
 from namelink.plans import reviews as RV
 from namelink.session import output_dir
-from namelink.sources import sinks
+from namelink.sources import layers, sinks
 from namelink.sources import tables as T
 
 
@@ -365,28 +368,51 @@ def registry_as_of(spark: SparkSession, folder: str) -> DataFrame:
                             RG.AS_OF_MOMENT)
 
 
+def _kept_table(spark: SparkSession, name: str, folder: str) -> str:
+    """Where the table kept for the inputs in ``folder`` lies, so that different inputs don't mix."""
+    return f"{output_dir(spark)}/{name}-{crc32(folder.rstrip('/').encode()):08x}"
+
+
 def rematch_after_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """Layer-2 matches stored with their keys before the deliveries, then brought up
-    to date by re-matching only the keys whose candidates changed."""
+    """The stored layer-2 matches, brought up to date by replacing only those whose key the deliveries
+    touch.  The matches before the deliveries are stored once, by the first run."""
     policies, registry = _inputs(spark, folder)
-    base = output_dir(spark)
-    keyed_table, table = f"{base}/policies_keyed", f"{base}/layer_2_keyed"
-    sinks.write_table(M.keyed_policies(policies), keyed_table)
-    keyed = sinks.read_table(spark, keyed_table)
-    sinks.write_table(M.match_keyed(keyed, M.key_winners(registry)), table)
-    refreshed, _ = RG.rematch_after_updates(sinks.read_table(spark, table), keyed, registry,
-                                            T.registry_updates_at(spark, folder))
-    sinks.write_table(refreshed, table)
-    return sinks.read_table(spark, table).select(*S.MATCH_COLS)
+    table, keyed = _kept_table(spark, "layer_2_matches", folder), M.keyed_policies(policies)
+    if not sinks.table_exists(spark, table):
+        layers.write_base(M.match_keyed(keyed, M.key_winners(registry)), table)
+    fresh, keys = RG.rematched(keyed, registry, T.registry_updates_at(spark, folder))
+    layers.replace_keys(fresh, keys, table, "name_key")
+    return layers.read_layers(spark, table, "name_key").select(*S.MATCH_COLS)
+
+
+def registry_key_index_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored index of winning listings, brought up to date by replacing only the keys that the
+    deliveries touch.  The index before the deliveries is stored once, by the first run."""
+    registry, table = T.registry_at(spark, folder), _kept_table(spark, "kept_key_index", folder)
+    index = R.build_registry_key_index(registry)
+    if not sinks.table_exists(spark, table):
+        layers.write_base(index, table)
+    winners, keys = RG.changed_winners(registry, T.registry_updates_at(spark, folder), keep_id=True)
+    layers.replace_keys(winners.select(index.columns), keys, table, "name_key")
+    return layers.read_layers(spark, table, "name_key")
 
 
 def rematch_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Layer-2 match rows a registry delivery adds or removes, delivered as a table."""
-    policies, registry = _inputs(spark, folder)
-    keyed = M.keyed_policies(policies)
-    before = M.match_keyed(keyed, M.key_winners(registry))
-    after, _ = RG.rematch_after_updates(before, keyed, registry, T.registry_updates_at(spark, folder))
-    return _deliver(spark, "layer_2_changes", RG.match_changes(before, after))
+    return _deliver(spark, "layer_2_changes",
+                    RG.rematch_changes(*_inputs(spark, folder), T.registry_updates_at(spark, folder)))
+
+
+def registry_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each listing with the period in which it held, delivered as a table."""
+    history = HS.registry_history(T.registry_at(spark, folder), T.registry_updates_at(spark, folder))
+    return _deliver(spark, "registry_history", history)
+
+
+def match_at_binding(spark: SparkSession, folder: str) -> DataFrame:
+    """Layer 2 against the registry as it stood when each policy was bound, delivered as a table."""
+    matches = HS.match_at_binding(*_inputs(spark, folder), T.registry_updates_at(spark, folder))
+    return _deliver(spark, "match_at_binding", matches)
 
 
 def dedupe_registry(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,30 +29,36 @@ def affected_keys(registry: DataFrame, latest: DataFrame) -> DataFrame:
     return old.union(new).filter(F.col("name_key").isNotNull()).distinct()
 
 
-def rematch_after_updates(stored: DataFrame, keyed: DataFrame, registry: DataFrame,
-                          updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Bring stored layer-2 matches up to date after deliveries.
-
-    ``stored`` holds the matches with their ``name_key`` and ``keyed`` the distinct
-    policy records with theirs (both as written by an earlier full run, see
-    :func:`namelink.operators.candidates.keyed_policies`).  Rows of keys no delivery
-    touches are carried over as they are; only the affected keys are matched
-    again, so the name cleaning runs on the touched listings only.
-    Returns (new matches with ``name_key``, registry after the deliveries).
-    """
+def changed_winners(registry: DataFrame, updates: DataFrame, keep_id: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(winning listings of every compat key that the deliveries touch, these keys).
+
+    A key's next best listings take the place of a winner that is deleted, renamed or loses revenue.
+    Only listings that have or had a touched key are looked at again."""
     latest = materialize(latest_deliveries(updates))
-    updated = apply_latest(registry, latest)
     keys = materialize(affected_keys(registry, latest))
-    kept = join_with_small_side(stored, keys, ["name_key"], "left_anti")
-    affected_pol = join_with_small_side(keyed, keys, ["name_key"], "left_semi")
-    touched = updated.join(
-        latest.select("company_id").union(
-            registry.withColumn("name_key", compat_key(F.col("BusinessName")))
-            .join(keys, "name_key", "left_semi").select("company_id")).distinct(),
-        "company_id", "left_semi")
-    winners = join_with_small_side(M.key_winners(touched, compat_key), keys, ["name_key"], "left_semi")
-    fresh = M.match_keyed(affected_pol, winners)
-    return kept.select(*S.MATCH_COLS, "name_key").unionByName(fresh), updated
+    listed = join_with_small_side(registry.withColumn("name_key", compat_key(F.col("BusinessName"))), keys,
+                                  ["name_key"], "left_semi").select("company_id")
+    touched = latest.select("company_id").union(listed).distinct()
+    updated = apply_latest(registry.join(touched, "company_id", "left_semi"), latest)
+    winners = M.key_winners(updated, compat_key, keep_id)
+    return join_with_small_side(winners, keys, ["name_key"], "left_semi"), keys
+
+
+def rematched(keyed: DataFrame, registry: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(layer-2 matches, with ``name_key``, of the records that deliveries may concern; their keys).
+
+    ``keyed`` holds the distinct policy records with their keys, see
+    :func:`namelink.operators.candidates.keyed_policies`.  Matches of all other keys stay as they are."""
+    winners, keys = changed_winners(registry, updates)
+    return M.match_keyed(join_with_small_side(keyed, keys, ["name_key"], "left_semi"), winners), keys
+
+
+def rematch_changes(policies: DataFrame, registry: DataFrame, updates: DataFrame) -> DataFrame:
+    """Layer-2 match rows that deliveries add or remove.  Only names with a touched key can differ."""
+    keyed = M.keyed_policies(policies)
+    after, keys = rematched(keyed, registry, updates)
+    before = M.match_keyed(join_with_small_side(keyed, keys, ["name_key"], "left_semi"), M.key_winners(registry))
+    return match_changes(before, after)
 
 
 def match_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -98,18 +104,18 @@ def name_clusters(registry: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # DuckDB statements stating what these jobs return.
 
-_CAST_REVENUE_SQL = (
+CAST_REVENUE_SQL = (
     "CASE WHEN regexp_full_match(trim(Revenue, ' '), "
     "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
     "AND isfinite(TRY_CAST(trim(Revenue, ' ') AS DOUBLE)) "
     "THEN TRY_CAST(trim(Revenue, ' ') AS DOUBLE) END")
-_CAST_EMPLOYEES_SQL = (
+CAST_EMPLOYEES_SQL = (
     "CASE WHEN regexp_full_match(trim(EmployeesTotal, ' '), '[+-]?[0-9]+') "
     "THEN TRY_CAST(trim(EmployeesTotal, ' ') AS BIGINT) END")
 
 CAST_NUMERIC_FIELDS_SQL = f"""
-SELECT company_id, op, delivered_at, BusinessName, {_CAST_REVENUE_SQL} AS Revenue,
-       {_CAST_EMPLOYEES_SQL} AS EmployeesTotal, SIC1, NAICS1Code
+SELECT company_id, op, delivered_at, BusinessName, {CAST_REVENUE_SQL} AS Revenue,
+       {CAST_EMPLOYEES_SQL} AS EmployeesTotal, SIC1, NAICS1Code
 FROM registry_updates
 """
 
@@ -119,10 +125,10 @@ SELECT * FROM (
     WHEN op IS NULL OR upper(trim(op, ' ')) NOT IN ('I', 'U', 'D') THEN 'bad_op'
     WHEN upper(trim(op, ' ')) IN ('I', 'U') AND (BusinessName IS NULL OR trim(BusinessName, ' ') = '')
       THEN 'no_name'
-    WHEN upper(trim(op, ' ')) IN ('I', 'U') AND Revenue IS NOT NULL AND ({_CAST_REVENUE_SQL}) IS NULL
+    WHEN upper(trim(op, ' ')) IN ('I', 'U') AND Revenue IS NOT NULL AND ({CAST_REVENUE_SQL}) IS NULL
       THEN 'bad_revenue'
     WHEN upper(trim(op, ' ')) IN ('I', 'U') AND EmployeesTotal IS NOT NULL
-         AND ({_CAST_EMPLOYEES_SQL}) IS NULL THEN 'bad_employees'
+         AND ({CAST_EMPLOYEES_SQL}) IS NULL THEN 'bad_employees'
   END AS reason FROM registry_updates)
 WHERE reason IS NOT NULL
 """
@@ -134,7 +140,7 @@ def apply_updates_sql(where: str = "TRUE") -> str:
     statement then picks the greatest row, like the Spark job."""
     return f"""
 WITH u AS (SELECT DISTINCT company_id, upper(trim(op, ' ')) AS op, delivered_at, BusinessName,
-                  {_CAST_REVENUE_SQL} AS Revenue, {_CAST_EMPLOYEES_SQL} AS EmployeesTotal,
+                  {CAST_REVENUE_SQL} AS Revenue, {CAST_EMPLOYEES_SQL} AS EmployeesTotal,
                   SIC1, NAICS1Code
            FROM registry_updates WHERE upper(trim(op, ' ')) IN ('I', 'U', 'D') AND ({where})),
 l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY company_id
@@ -180,6 +186,14 @@ REMATCH_AFTER_UPDATES_SQL = (
     "WITH reg_after AS (" + APPLY_REGISTRY_UPDATES_SQL + ") "
     + M.MATCH_NORMALIZED_SQL.replace("FROM registry", "FROM reg_after"))
 
+KEY_INDEX_AFTER_UPDATES_SQL = f"""
+WITH reg_after AS ({APPLY_REGISTRY_UPDATES_SQL})
+SELECT {COMPAT_KEY_SQL.format(name="BusinessName")} AS name_key, company_id, lower(BusinessName) AS BusinessName,
+       Revenue, SIC1 AS SICCode, NAICS1Code AS NAICSCode, EmployeesTotal
+FROM reg_after WHERE Revenue > 0 AND BusinessName IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY {COMPAT_KEY_SQL.format(name="BusinessName")} ORDER BY Revenue DESC) = 1
+"""
+
 REMATCH_CHANGES_SQL = (
     "WITH before AS (" + M.MATCH_NORMALIZED_SQL + "), after AS (" + REMATCH_AFTER_UPDATES_SQL + ") "
     "SELECT 'added' AS change, * FROM (SELECT * FROM after EXCEPT SELECT * FROM before) "

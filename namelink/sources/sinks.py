@@ -37,14 +37,18 @@ def _commit(spark: SparkSession, table: str, version: str) -> None:
         raise OSError(f"could not commit {table}/{version}")
 
 
-def current_version(spark: SparkSession, table: str) -> str | None:
-    """The latest committed version folder name of a table, or None."""
+def committed_versions(spark: SparkSession, table: str) -> list[str]:
+    """Folder names of a table's committed versions, the latest last."""
     fs, commits, _ = _fs(spark, f"{table.rstrip('/')}/{COMMITS}")
     if not fs.exists(commits):
-        return None
+        return []
     names = [st.getPath().getName() for st in fs.listStatus(commits)]
-    names = [n for n in names if n.startswith("v")]
-    return max(names) if names else None
+    return sorted(n for n in names if n.startswith("v"))
+
+
+def current_version(spark: SparkSession, table: str) -> str | None:
+    """The latest committed version folder name of a table, or None."""
+    return max(committed_versions(spark, table), default=None)
 
 
 def new_version() -> str:

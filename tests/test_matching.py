@@ -150,10 +150,8 @@ def test_salted_outer_semi_anti_joins_equal_broadcast(spark, odd_dir):
     upd = T.registry_updates_at(spark, odd_dir)
 
     def run():
-        keyed = C.keyed_policies(pol)
-        stored = M.match_keyed(keyed, M.key_winners(reg))
         return [R.unmatched_policies(pol, reg).collect(), R.compare_name_keys(pol, reg).collect(),
-                RG.rematch_after_updates(stored, keyed, reg, upd)[0].collect()]
+                RG.rematch_changes(pol, reg, upd).collect()]
 
     want = run()
     spark.conf.set(BROADCAST_ROWS_CONF, "0")
