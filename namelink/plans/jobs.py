@@ -8,8 +8,6 @@ whole, see :mod:`namelink.sources.sinks`) and return it as read back.
 
 from __future__ import annotations
 
-from zlib import crc32
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +22,12 @@ from namelink.operators.joins import join_with_small_side
 from namelink.operators.resolve import filter_positive_revenue as _positive
 from namelink.plans import fuzzy as FZ
 from namelink.plans import history as HS
+from namelink.plans import links as L
 from namelink.plans import matching as M
 from namelink.plans import registry as RG
 from namelink.plans import reports as R
 from namelink.plans import reviews as RV
-from namelink.session import output_dir
+from namelink.session import kept_path, output_dir
 from namelink.sources import layers, sinks
 from namelink.sources import tables as T
 
@@ -368,16 +367,11 @@ def registry_as_of(spark: SparkSession, folder: str) -> DataFrame:
                             RG.AS_OF_MOMENT)
 
 
-def _kept_table(spark: SparkSession, name: str, folder: str) -> str:
-    """Where the table kept for the inputs in ``folder`` lies, so that different inputs don't mix."""
-    return f"{output_dir(spark)}/{name}-{crc32(folder.rstrip('/').encode()):08x}"
-
-
 def rematch_after_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The stored layer-2 matches, brought up to date by replacing only those whose key the deliveries
     touch.  The matches before the deliveries are stored once, by the first run."""
     policies, registry = _inputs(spark, folder)
-    table, keyed = _kept_table(spark, "layer_2_matches", folder), M.keyed_policies(policies)
+    table, keyed = kept_path(spark, "layer_2_matches", folder), M.keyed_policies(policies)
     if not sinks.table_exists(spark, table):
         layers.write_base(M.match_keyed(keyed, M.key_winners(registry)), table)
     fresh, keys = RG.rematched(keyed, registry, T.registry_updates_at(spark, folder))
@@ -388,7 +382,7 @@ def rematch_after_updates(spark: SparkSession, folder: str) -> DataFrame:
 def registry_key_index_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The stored index of winning listings, brought up to date by replacing only the keys that the
     deliveries touch.  The index before the deliveries is stored once, by the first run."""
-    registry, table = T.registry_at(spark, folder), _kept_table(spark, "kept_key_index", folder)
+    registry, table = T.registry_at(spark, folder), kept_path(spark, "kept_key_index", folder)
     index = R.build_registry_key_index(registry)
     if not sinks.table_exists(spark, table):
         layers.write_base(index, table)
@@ -443,6 +437,19 @@ def sample_for_review(spark: SparkSession, folder: str) -> DataFrame:
     return _deliver(spark, "review_worklist", sample)
 
 
+def publish_policy_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The final company links of every policy, reviewers' verdicts first; delivered as a table."""
+    return _deliver(spark, "policy_links", L.publish_policy_links(*_inputs(spark, folder), T.reviews_at(spark, folder)))
+
+
+def link_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Likely links by name and place together, with weights learned from the tables; both are delivered
+    as tables."""
+    links, weights = L.link_probabilities(*_inputs(spark, folder))
+    sinks.write_table(weights, f"{output_dir(spark)}/link_weights")
+    return _deliver(spark, "link_probabilities", links)
+
+
 def _model_folder(spark: SparkSession) -> str:
     return f"{output_dir(spark)}/match_model"
 

@@ -133,10 +133,10 @@ _TOKEN_R = TOKEN_KEY_SQL.format(name="BusinessName")
 _TEN = "Pol_Num, BusinessName, InsName, Revenue, SICCode, NAICSCode, EmployeesTotal, State, City, ZIP_Code"
 
 
-def _winners_sql(key: str) -> str:
-    """The eligible listings with the highest revenue for each key, ties included."""
+def winners_sql(key: str, *more: str) -> str:
+    """The eligible listings with the highest revenue for each key, ties included; with columns ``more``."""
     return f"""
-  SELECT {key} AS name_key, lower(BusinessName) AS BusinessName, Revenue, SIC1 AS SICCode,
+  SELECT {', '.join(more + (f'{key} AS name_key',))}, lower(BusinessName) AS BusinessName, Revenue, SIC1 AS SICCode,
          NAICS1Code AS NAICSCode, EmployeesTotal
   FROM registry WHERE Revenue > 0
   QUALIFY rank() OVER (PARTITION BY {key} ORDER BY Revenue DESC) = 1"""
@@ -144,7 +144,7 @@ def _winners_sql(key: str) -> str:
 
 MATCH_EXACT_SQL = f"""
 SELECT {_TEN}
-FROM policies p JOIN ({_winners_sql('lower(BusinessName)')}) ON lower(p.InsName) = name_key
+FROM policies p JOIN ({winners_sql('lower(BusinessName)')}) ON lower(p.InsName) = name_key
 """
 
 
@@ -152,7 +152,7 @@ def _key_match_sql(policy_key: str, registry_key: str) -> str:
     return f"""
 SELECT {_TEN}
 FROM (SELECT DISTINCT Pol_Num, InsName, State, City, ZIP_Code FROM policies)
-JOIN (SELECT DISTINCT * FROM ({_winners_sql(registry_key)})) ON {policy_key} = name_key
+JOIN (SELECT DISTINCT * FROM ({winners_sql(registry_key)})) ON {policy_key} = name_key
 """
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from zlib import crc32
 
 from pyspark.sql import SparkSession
 
@@ -77,3 +78,8 @@ def output_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint folder for one run's intermediate data."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def kept_path(spark: SparkSession, name: str, folder: str) -> str:
+    """Where a job keeps what it needs again the next time it runs over the inputs in ``folder``."""
+    return f"{output_dir(spark)}/{name}-{crc32(folder.rstrip('/').encode()):08x}"

@@ -48,7 +48,8 @@ def read_stream(spark: SparkSession, path: str, schema, glob: str | None = None,
     return reader.parquet(path)
 
 
-def _append(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def append_to_files(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start appending ``df`` to Parquet files, each row once even across restarts."""
     writer = (df.writeStream.outputMode("append").format("parquet")
               .option("path", sink).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -118,7 +119,7 @@ def stream_match_exact(policies: DataFrame, registry: DataFrame, sink: str,
         "NAICSCode", "EmployeesTotal")
     rows = (policies.filter(F.col("InsName").isNotNull())
             .select(*S.POLICY_COLS, F.lower("InsName").alias("name_lower")))
-    return _append(join_static(rows, index, ["name_lower"]).select(*S.MATCH_COLS), sink, checkpoint)
+    return append_to_files(join_static(rows, index, ["name_lower"]).select(*S.MATCH_COLS), sink, checkpoint)
 
 
 def stream_match_normalized(policies: DataFrame, registry: DataFrame, sink: str,
@@ -129,12 +130,12 @@ def stream_match_normalized(policies: DataFrame, registry: DataFrame, sink: str,
     rows = (policies.filter(F.col("InsName").isNotNull()).select(*S.POLICY_COLS)
             .dropDuplicates(S.POLICY_COLS)
             .withColumn("name_key", compat_key(F.col("InsName"))))
-    return _append(join_static(rows, index, ["name_key"]).select(*S.MATCH_COLS), sink, checkpoint)
+    return append_to_files(join_static(rows, index, ["name_key"]).select(*S.MATCH_COLS), sink, checkpoint)
 
 
 def stream_dedupe_policies(policies: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """First copies of each policy row (all eight columns) to the sink."""
-    return _append(policies.dropDuplicates(S.POLICIES.fieldNames()), sink, checkpoint)
+    return append_to_files(policies.dropDuplicates(S.POLICIES.fieldNames()), sink, checkpoint)
 
 
 def stream_late_policies(policies: DataFrame, quarantine: str, main: str,
@@ -144,8 +145,8 @@ def stream_late_policies(policies: DataFrame, quarantine: str, main: str,
     own commit log."""
     late = policies.filter(late_flag()).withColumn("delay_seconds", delay_seconds())
     on_time = policies.filter(~late_flag())
-    return (_append(late, quarantine, f"{checkpoint}/quarantine"),
-            _append(on_time, main, f"{checkpoint}/main"))
+    return (append_to_files(late, quarantine, f"{checkpoint}/quarantine"),
+            append_to_files(on_time, main, f"{checkpoint}/main"))
 
 
 def stream_daily_intake(policies: DataFrame, table: str,
