@@ -3,13 +3,16 @@
 Every task sorts the word suffixes of its shard of documents.  Each suffix of each benchmark
 item is then binary-searched in that array, which gives all places where the item's next
 words stand verbatim.  Only suffixes made of benchmark words can match, so only those are
-sorted, by as many words as a match needs; longer matches are runs of such places.
+sorted, by as many words as a match needs.  Places that follow one another in document and item
+join into the longest match, which is reported with both positions.
 
-The benchmark is sent to the tasks in blocks of bounded size, however large it is.
+The benchmark is cut into blocks of bounded size, whose windows are sorted in tasks.  One block at a
+time is sent to the documents, however large the benchmark is.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -18,12 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namelink.llm.tables import read
+from namelink.llm.tables import read, written
 from namelink.llm.words import PLAIN_LOWER, Words, chunks
 
 BLOCK_BYTES = 8_000_000
 SHARD_BYTES = 4 << 20
 SPAN = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+MATCH = pa.list_(pa.struct([("item", pa.string()), ("item_start", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]))
+FOUND = ("n_words long, spans array<struct<start: long, end: long>>, "
+         "matches array<struct<item: string, item_start: long, start: long, end: long>>")
 
 
 class Block(NamedTuple):
@@ -37,19 +43,20 @@ class Block(NamedTuple):
     shortest: np.ndarray  # by word number: the shortest window that starts with it
     bounds: np.ndarray  # items of window i: items[bounds[i]:bounds[i + 1]]
     items: np.ndarray
+    places: np.ndarray  # where the window first stands in each of them
     names: list[str]
 
 
 def block(rows: list[tuple[str, str | None]], span: int) -> Block:
     """The windows of the given items (name and text)."""
-    windows: dict[bytes, set[int]] = {}
+    windows: dict[bytes, dict[int, int]] = {}
     split = [words for words in chunks(pa.array([t for _, t in rows], pa.string()), PLAIN_LOWER)]
     vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *(w.prints for w in split)]))
     for words in split:
         numbers = (np.searchsorted(vocabulary, words.prints) + 1).astype(">u4")
         for i, (a, b) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
             for at in range(a, max(a + (b > a), b - span + 1)):
-                windows.setdefault(numbers[at:min(at + span, b)].tobytes(), set()).add(words.first + i)
+                windows.setdefault(numbers[at:min(at + span, b)].tobytes(), {}).setdefault(words.first + i, at - a)
     keys = sorted(windows)
     length = np.array([len(k) // 4 for k in keys], np.int64)
     first = np.array([int.from_bytes(k[:4]) for k in keys], np.int64)
@@ -59,7 +66,8 @@ def block(rows: list[tuple[str, str | None]], span: int) -> Block:
         span, vocabulary, np.array(keys, f"S{4 * span}"),
         np.array([k.ljust(4 * span, b"\xff") for k in keys], f"S{4 * span}"), length, shortest,
         np.cumsum([0, *(len(windows[k]) for k in keys)]),
-        np.array([i for k in keys for i in sorted(windows[k])], np.int64), [name for name, _ in rows])
+        *np.array([pair for k in keys for pair in windows[k].items()], np.int64).reshape(-1, 2).T,
+        [name for name, _ in rows])
 
 
 def search(words: Words, tests: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -103,71 +111,96 @@ def covered(start: np.ndarray, length: np.ndarray, bounds: np.ndarray) -> list[t
     return [*zip(text.tolist(), (first - bounds[text]).tolist(), (end - bounds[text]).tolist())]
 
 
-def matches(texts: pa.Array, tests: Block) -> Iterator[tuple[int, list[dict], list[str]]]:
-    """Per text: its words, the spans inside matches, and the names of the items found."""
+def longest(words: Words, tests: Block, start: np.ndarray, length: np.ndarray,
+            window: np.ndarray) -> Iterator[tuple[int, dict]]:
+    """Every text's longest matches: places of an item's windows that follow one another on both sides,
+    joined.  Where an item repeats a window, its first place counts."""
+    count = tests.bounds[window + 1] - tests.bounds[window]
+    hit = np.repeat(np.arange(len(start)), count)
+    held = np.arange(len(hit)) - np.repeat(np.cumsum(count) - count, count) + tests.bounds[window][hit]
+    at, item, text = start[hit], tests.items[held], words.text[start[hit]]
+    lead = at - tests.places[held]
+    order = np.lexsort((at, lead, item, text))
+    same = [np.diff(c[order]) == 0 for c in (text, item, lead)]
+    edges = np.flatnonzero(~(same[0] & same[1] & same[2] & (np.diff(at[order]) == 1))) + 1
+    for first, last in zip(order[[0, *edges]].tolist(), order[[*(edges - 1), -1]].tolist()):
+        a, before = int(at[first]), int(words.bounds[text[first]])
+        yield int(text[first]), {"item": tests.names[item[first]], "item_start": a - int(lead[first]),
+                                 "start": a - before, "end": int(at[last] + length[hit[last]]) - before}
+
+
+def matches(texts: pa.Array, tests: Block) -> Iterator[tuple[int, list[dict], list[dict]]]:
+    """Per text: its words, the spans inside matches, and the longest matches."""
     for words in chunks(texts, PLAIN_LOWER, SHARD_BYTES):
         start, length, window = search(words, tests)
         spans: dict[int, list[dict]] = {}
-        items: dict[int, set[str]] = {}
+        found: dict[int, list[dict]] = {}
         if len(start):
             for text, a, b in covered(start, length, words.bounds):
                 spans.setdefault(text, []).append({"start": a, "end": b})
-            pairs = np.unique(np.stack([words.text[start], window]), axis=1)
-            for text, w in pairs.T.tolist():
-                held = tests.items[tests.bounds[w]:tests.bounds[w + 1]]
-                items.setdefault(text, set()).update(tests.names[i] for i in held)
+            for text, match in longest(words, tests, start, length, window):
+                found.setdefault(text, []).append(match)
         for text, n in enumerate(np.diff(words.bounds).tolist()):
-            yield n, spans.get(text, []), sorted(items.get(text, ()))
+            yield n, spans.get(text, []), found.get(text, [])
 
 
-def blocks(benchmark: DataFrame, item: str, text: str, span: int) -> Iterator[Block]:
-    """The benchmark, some items at a time; each block is all that the driver holds."""
+def blocks(benchmark: DataFrame, item: str, text: str, span: int) -> tuple[int, Iterator[Block]]:
+    """How many blocks the benchmark has at most, and the blocks; the driver holds one at a time."""
     rows = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("")).alias("name"),
                             F.col(text).alias("text"))
     count = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES) + 1
-    for i in range(count):
-        part = rows.filter(F.pmod(F.xxhash64("name", "text"), F.lit(count)) == i)
-        yield block([(r["name"], r["text"]) for r in part.collect()], span)
+
+    def build(part: pa.Table) -> pa.Table:
+        held = block([*zip(*(part.column(c).to_pylist() for c in ("name", "text")))], span)
+        return pa.table({"held": [pickle.dumps(held)]})
+
+    built = written(rows.groupBy(F.pmod(F.xxhash64("name", "text"), F.lit(count))).applyInArrow(build, "held binary"))
+    return count, (pickle.loads(row["held"]) for row in built.toLocalIterator())
+
+
+def _scan(tests: Block, every: bool):
+    """Searches documents for one block; without ``every``, only those with a match are returned."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [*zip(*matches(batch.column("text"), tests))] or [(), (), ()]
+            found = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), SPAN, MATCH))]
+            kept = batch.drop_columns(["text"])
+            out = pa.RecordBatch.from_arrays([*kept.columns, *found],
+                                             names=[*kept.schema.names, "n_words", "spans", "matches"])
+            yield out if every else out.filter(pa.array([bool(spans) for spans in columns[1]], pa.bool_()))
+    return run
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                   item: str = "item_id", item_text: str = "text", span: int = 10) -> DataFrame:
     """Per document: ``n_words``, the ``spans`` of words inside a verbatim match of ``span``
-    benchmark words (or of a whole shorter item), and the ``items`` found, sorted.
+    benchmark words (or of a whole shorter item), and the longest ``matches``: the item's name, the
+    match's first word there, and its first word and end in the document.
 
     Words are runs of letters and digits, A-Z counting as a-z.  Null and empty texts have
-    no words, in documents and items alike; an item without a name is called ''.  Other
-    columns are ignored.  Keys are unique.
+    no words, in documents and items alike; an item without a name is called ''.  Rows with a null or
+    repeated key are documents of their own.  Other columns are ignored.
     """
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    schema = (f"id {rows.schema['id'].dataType.simpleString()}, n_words long, "
-              "spans array<struct<start: long, end: long>>, items array<string>")
-
-    def scan(tests: Block):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                columns = [*zip(*matches(batch.column("text"), tests))] or [(), (), ()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), *[pa.array(c, t) for c, t in zip(
-                        columns, (pa.int64(), SPAN, pa.list_(pa.string())))]],
-                    names=["id", "n_words", "spans", "items"])
-        return run
-
-    found = [rows.mapInArrow(scan(tests), schema) for tests in blocks(benchmark, item, item_text, span)]
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
-    if len(found) > 1:
-        result = result.groupBy("id").agg(
-            F.first("n_words").alias("n_words"), F.flatten(F.collect_list("spans")).alias("spans"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
-    return result.withColumnRenamed("id", key)
+    kind = rows.schema["id"].dataType.simpleString()
+    count, parts = blocks(benchmark, item, item_text, span)
+    if count == 1:
+        return rows.mapInArrow(_scan(next(parts, block([], span)), True), f"id {kind}, {FOUND}").withColumnRenamed("id", key)
+    # The rows get numbers of their own, by which the blocks' results meet.
+    rows = written(rows.withColumn("row", F.monotonically_increasing_id()))
+    found = rows.mapInArrow(_scan(block([], span), True), f"id {kind}, row long, {FOUND}")
+    for tests in parts:
+        found = found.unionByName(written(rows.mapInArrow(_scan(tests, False), found.schema)))
+    return found.groupBy("row").agg(
+        F.first("id").alias(key), F.first("n_words").alias("n_words"),
+        *[F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "matches")]).drop("row")
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text",
                         item: str = "item_id", item_text: str = "text", span: int = 10) -> DataFrame:
     """``documents`` without those that hold a passage of the benchmark, all columns kept.
-    The documents are filtered where they lie, without a shuffle."""
+    With a benchmark of one block they are filtered where they lie, without a shuffle.  Null, empty and repeated
+    rows are treated as in :func:`find_passages`; keys play no part."""
     def clean(tests: Block):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -175,9 +208,15 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, text: str =
                                             pa.bool_()))
         return run
 
-    for tests in blocks(benchmark, item, item_text, span):
-        documents = documents.mapInArrow(clean(tests), documents.schema)
-    return documents
+    count, parts = blocks(benchmark, item, item_text, span)
+    if count == 1:
+        return documents.mapInArrow(clean(next(parts, block([], span))), documents.schema)
+    rows = written(documents.withColumn("__row", F.monotonically_increasing_id()))
+    texts = rows.select("__row", F.col(text).alias("text"))
+    for tests in parts:
+        hits = written(texts.mapInArrow(_scan(tests, False), f"__row long, {FOUND}").select("__row"))
+        rows = rows.join(hits, "__row", "left_anti")
+    return rows.drop("__row")
 
 
 #: Words covered by spans that may overlap.
@@ -188,7 +227,8 @@ HIT_WORDS = """aggregate(array_sort(spans), named_struct('n', 0L, 'end', 0L),
 
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Which benchmark items stand in every document, and how many of its words they cover."""
-    found = find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    found = find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark")) \
+        .withColumn("items", F.array_sort(F.array_distinct("matches.item")))
     return found.select(
         "doc_id", "n_words", F.expr(HIT_WORDS).alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
