@@ -5,11 +5,14 @@ phone numbers written without a plus sign.  It scores whole candidate spans (how
 which separators, whether the checksum holds) and chooses boundaries and kinds of all spans
 around a number together, by dynamic programming over spans of bounded length.
 
-The field is trained on numbers from the documents themselves, with the base spans as labels.
+The field is trained on numbers from the documents themselves, with the base spans as labels, and on
+made-up dates, decimals and identifiers, so that it leaves these alone even where the documents held none.
 """
 
 from __future__ import annotations
 
+import math
+import random
 import re
 from collections.abc import Iterator
 
@@ -34,7 +37,12 @@ TOKEN = re.compile(r"[0-9]+|[^0-9]")
 MOST_DIGITS = 19  # in a span: those of the longest card number, however they are separated
 EXAMPLES = 200  # zones of each kind that the field learns from
 ORDINARY = 400  # and zones without personal data
-FEATURES = 31
+MADE_UP = 30  # made-up numbers of each ordinary form
+DATE = re.compile(r"([0-9]{4}([-. ])[0-9]{1,2}\2[0-9]{1,2}|[0-9]{1,2}([-. ])[0-9]{1,2}\3[0-9]{4})(?![0-9])")
+DECIMALS = re.compile(r"[0-9]+\.[0-9]+([- ]+[0-9]+\.[0-9]+)*")
+#: What a number that goes on to the left or right is tied to, besides letters.
+TIED_BEFORE, TIED_AFTER = frozenset("/_=#.-:%"), frozenset("/_=:%@")
+FEATURES = 39
 
 Span = tuple[int, int, str]
 
@@ -86,21 +94,47 @@ def zones(text: str) -> Iterator[tuple[int, str]]:
 def features(text: str, before: str, after: str) -> list[int]:
     """Numbers of the features that a whole span has, the last one always; ``before`` and ``after``
     are its neighbours."""
-    digits = digits_of(text)
+    digits, bare = digits_of(text), text.strip("+(")
     n = len(digits)
-    groups = re.split(r"[^0-9]+", text.strip("+("))
+    groups = re.split(r"[^0-9]+", bare)
+    sizes = [*map(len, groups)]
     tests = (text[0] == "+", n in range(14, 20) and passes_luhn(digits), n in range(14, 20),
-             n in range(10, 16), text.count(".") == 3 == len(groups) - 1 and small_parts(text.strip("+(")),
-             "(" in text and ")" in text, "-" in text, " " in text, before.isdigit() or after.isdigit())
+             n in range(10, 16), text.count(".") == 3 == len(groups) - 1 and small_parts(bare),
+             "(" in text and ")" in text, "-" in text, " " in text, before.isdigit() or after.isdigit(),
+             before.isalpha() or after.isalpha() or before in TIED_BEFORE or after in TIED_AFTER,
+             DATE.match(bare) is not None, DECIMALS.fullmatch(bare) is not None, len(groups) == 1,
+             sizes[-2:] == [3, 4], len(groups) > 2 and max(sizes) <= 4, max(sizes) >= 7,
+             sizes[-1] == 1)
     return [min(n, 20), *(21 + i for i, test in enumerate(tests) if test), FEATURES - 1]
 
 
+def ordinary_numbers(rng: random.Random) -> Iterator[tuple[str, str, str]]:
+    """Made-up numbers that are no personal data, one of each form, with their neighbours."""
+    digits = lambda least, most: "".join(rng.choices("0123456789", k=rng.randint(least, most)))
+    year, month, day = rng.randint(1900, 2099), f"{rng.randint(1, 12):02}", f"{rng.randint(1, 28):02}"
+    hour, minute = f"{rng.randrange(24):02}", f"{rng.randrange(60):02}"
+    mark = rng.choice("-.")
+    yield "", f"{year}{mark}{month}{mark}{day} {hour}", ":"
+    yield "", f"{day}{mark}{month}{mark}{year} {hour}", ":"
+    yield "", f"{day}{mark}{month}{mark}{year} {hour}.{minute}", ""
+    yield "", f"{year}-{month}-{day} - {year}-{month}-{day}", ""
+    yield rng.choice("T_ "), f"{year}{month}{day}{hour}{minute}{digits(2, 2)}", ""
+    yield "", f"{digits(1, 3)}.{digits(6, 18)}", ""
+    yield "/", f"{digits(6, 8)}.{digits(6, 8)}", ""
+    yield rng.choice("#/-:x "), digits(7, 20), rng.choice(["", "/", "a"])
+    yield "", f"{year} - {year + rng.randint(1, 9)}", ""
+    yield "", " ".join(str(year + i) for i in range(rng.randint(2, 5))), ""
+    book, cut = digits(8, 8), rng.randint(2, 6)
+    yield "", f"978-{digits(1, 1)}-{book[:cut]}-{book[cut:]}-{digits(1, 1)}", ""
+    yield "", f"{digits(1, 3)}.{digits(2, 4)} {digits(1, 3)}.{digits(2, 4)}", ""
+
+
 Segments = list[list[tuple[int, list[int]]]]
 
 
-def segments(zone: str) -> tuple[list[int], Segments]:
+def segments(zone: str, before: str = "", after: str = "") -> tuple[list[int], Segments]:
     """Token boundaries, and for each one the spans that end there: where they begin, features.
-    A span begins with a digit, a plus or a bracket, and ends with a digit."""
+    ``before`` and ``after`` are what stands around the zone.  A span begins with a digit, a plus or a bracket, and ends with a digit."""
     cuts = [0, *(m.end() for m in TOKEN.finditer(zone))]
     ends: Segments = [[] for _ in cuts]
     for j in range(1, len(cuts)):
@@ -112,13 +146,14 @@ def segments(zone: str) -> tuple[list[int], Segments]:
                 if digits > MOST_DIGITS:
                     break
                 if text[0] in "+(" or text[0].isdigit():
-                    ends[j].append((i, features(text, zone[cuts[i] - 1:cuts[i]], zone[cuts[j]:cuts[j] + 1])))
+                    ends[j].append((i, features(text, zone[cuts[i] - 1] if i else before,
+                                                 zone[cuts[j]] if cuts[j] < len(zone) else after)))
     return cuts, ends
 
 
-def decode(zone: str, weights: np.ndarray) -> list[Span]:
+def decode(zone: str, weights: np.ndarray, before: str = "", after: str = "") -> list[Span]:
     """The best segmentation of a zone into spans and single other tokens."""
-    cuts, ends = segments(zone)
+    cuts, ends = segments(zone, before, after)
     best: list[tuple[float, int, int]] = [(0.0, 0, -1)]
     for j in range(1, len(cuts)):
         top = (best[j - 1][0], j - 1, -1)
@@ -138,36 +173,43 @@ def decode(zone: str, weights: np.ndarray) -> list[Span]:
 
 def log_sum(values: list[float]) -> float:
     top = max(values)
-    return top + float(np.log(sum(np.exp(v - top) for v in values)))
+    return top + math.log(sum(math.exp(v - top) for v in values))
 
 
-def slope(cuts: list[int], ends: Segments, gold: set[tuple[int, int, int]], weights: np.ndarray) -> np.ndarray:
-    """Gradient of the log-likelihood of the spans ``gold`` in one zone."""
-    n = len(cuts)
-    score = [[(i, own, weights[:, own].sum(1)) for i, own in row] for row in ends]
-    ahead, behind = [0.0] * n, [[0.0] for _ in range(n)]
+def tabled(cuts: list[int], ends: Segments, gold: set[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """For each span of a zone, its features and the kinds that ``gold`` gives it, as ones."""
+    spans = [(cuts[i], cuts[j], own) for j, row in enumerate(ends) for i, own in row]
+    x = np.zeros((len(spans), FEATURES))
+    for row, (_, _, own) in zip(x, spans):
+        row[own] = 1
+    return x, np.array([[(a, b, k) in gold for k in range(len(KINDS))] for a, b, _ in spans], float).reshape(-1, len(KINDS))
+
+
+def marginals(ends: Segments, scores: list[list[float]]) -> list[list[float]]:
+    """How likely each span of a zone is, for each kind, given the ``scores`` of all spans."""
+    n, rows = len(ends), iter(scores)
+    scored = [[(i, next(rows)) for i, _ in row] for row in ends]
+    ahead, behind, after = [0.0] * n, [[] for _ in range(n)], [0.0] * n
     for j in range(1, n):
-        ahead[j] = log_sum([ahead[j - 1], *(ahead[i] + s for i, _, kinds in score[j] for s in kinds)])
-    after = [0.0] * n
+        ahead[j] = log_sum([ahead[j - 1], *(ahead[i] + s for i, kinds in scored[j] for s in kinds)])
     for j in range(n - 1, 0, -1):
         if j < n - 1:
-            after[j] = log_sum(behind[j][1:])
+            after[j] = log_sum(behind[j])
         behind[j - 1].append(after[j])
-        for i, _, kinds in score[j]:
+        for i, kinds in scored[j]:
             behind[i] += [after[j] + s for s in kinds]
-    out = np.zeros_like(weights)
-    for j in range(1, n):
-        for i, own, kinds in score[j]:
-            expected = np.exp(ahead[i] + kinds + after[j] - ahead[-1])
-            actual = np.array([(cuts[i], cuts[j], k) in gold for k in range(len(KINDS))])
-            for f in own:
-                out[:, f] += actual - expected
-    return out
+    return [[math.exp(ahead[i] + s + after[j] - ahead[-1]) for s in kinds] for j in range(1, n) for i, kinds in scored[j]]
+
+
+def slope(cuts: list[int], ends: Segments, gold: set[tuple[int, int, int]], weights: np.ndarray) -> np.ndarray:
+    """Gradient of the log-likelihood of the spans ``gold`` in one zone."""
+    x, actual = tabled(cuts, ends, gold)
+    return (actual - marginals(ends, (x @ weights.T).tolist())).T @ x
 
 
 def train(samples: list[str], rounds: int = 25) -> np.ndarray:
-    """Weights by kind and feature.  Phone numbers are learned without their plus sign, and
-    in pairs of digits after 00, as well."""
+    """Weights by kind and feature.  Phone numbers are learned without their plus sign, with
+    hyphens, and in pairs of digits after 00, as well."""
     examples = []
     for zone in samples:
         spans: list[Span] = []
@@ -181,15 +223,26 @@ def train(samples: list[str], rounds: int = 25) -> np.ndarray:
             examples.append((zone[local:], [(0, spans[0][1] - local, "phone")]))
             # The same digits after 00 and a country code of two digits, in pairs.
             digits = digits_of(zone[:spans[0][1]])
+            if len(digits) >= 10:
+                number = "-".join([digits[-10:-7], digits[-7:-4], digits[-4:]])
+                examples.append((number, [(0, len(number), "phone")]))
             for start in (f"00{digits[:2]} (0){digits[2]}", f"00{digits[:2]} (0)"):
                 rest = digits[-8:] if start[-1] != ")" else digits[-10:]
                 number = " ".join([start, *(rest[i:i + 2] for i in range(0, len(rest), 2))])
                 examples.append((number, [(0, len(number), "phone")]))
+    rng = random.Random(5)
+    made_up = [number for _ in range(MADE_UP) for number in ordinary_numbers(rng)]
     ready = [(*segments(zone), {(a, b, KINDS.index(k)) for a, b, k in spans}) for zone, spans in examples]
+    ready += [(*segments(zone, before, after), set()) for before, zone, after in made_up if not base_spans(zone)]
+    tables = [tabled(*example) for example in ready]
+    x, actual = (np.concatenate(parts) for parts in zip(*tables))
+    edges = np.cumsum([0, *(len(spans) for spans, _ in tables)])
     weights, square = np.zeros((len(KINDS), FEATURES)), np.full((len(KINDS), FEATURES), 1e-8)
     weights[:, -1] = -3.0  # what was never seen is no span
-    for _ in range(rounds if ready else 0):
-        total = sum(slope(*example, weights) for example in ready) / len(ready) - 1e-4 * weights
+    for _ in range(rounds):
+        scores = (x @ weights.T).tolist()
+        expected = [row for (_, ends, _), a, b in zip(ready, edges, edges[1:]) for row in marginals(ends, scores[a:b])]
+        total = (actual - expected).T @ x / len(ready) - 1e-4 * weights
         square += total**2
         weights += 1.0 * total / np.sqrt(square)
     return weights
@@ -197,7 +250,10 @@ def train(samples: list[str], rounds: int = 25) -> np.ndarray:
 
 def all_spans(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
     """Base spans and those of the field that overlap none of them."""
-    more = [(at + a, at + b, kind) for at, zone in zones(text) for a, b, kind in decode(zone, weights)]
+    more = []
+    for at, zone in zones(text):
+        around = text[max(at - 1, 0):at], text[at + len(zone):at + len(zone) + 1]
+        more += [(at + a, at + b, kind) for a, b, kind in decode(zone, weights, *around)]
     taken = sorted((a, b) for a, b, _ in base)
     starts, reach = [a for a, _ in taken], np.maximum.accumulate([0, *(b for _, b in taken)])
     free = [s for s in more if reach[np.searchsorted(starts, s[1])] <= s[0]]

@@ -109,3 +109,30 @@ def test_numbers_in_many_groups_are_whole_spans():
     weights = pii.train(sample(300))
     for text in ("0033 (0)6 12 34 56 78", "0049 (0) 30 12 34 56 78"):
         assert pii.decode(text, weights) == [(0, len(text), "phone")]
+
+
+# Made-up texts whose numbers are no personal data.
+ORDINARY = [
+    "logged 2024-01-15 10:30:22 ok", "pi is 3.14159265358979", "doi 10.1145/3292500.3330701", "order 20240115103022",
+    "2019-2021 and 1990 - 2005", "from 01.02.2024 09.15 to 17.00", "ISBN 978-3-16-148410-0", "id 123456789012",
+    "at 52.520008 13.404954", "in 2020 2021 2022 2023", "550e8400-e29b-41d4-a716-446655440000", "a sum of 1234567.89",
+    "on 2024.01.15 2024.01.16", "Order #4155550100", "12:30:45.123456789", "rows 1,234,567,890"]
+
+
+def test_ordinary_numbers_stay():
+    weights = pii.train(sample(300))
+    assert [t for t in ORDINARY if pii.redacted(t, weights) != t] == []
+    for phone in ("415-555-0100", "(415) 555-0100", "1 (415) 555-0100", "0049 (0) 30 12 34 56 78"):
+        assert pii.redacted(f"Call {phone}, or write.", weights) == "Call <phone>, or write."
+
+
+def test_held_out_made_up_numbers():
+    weights = pii.train(sample(300))
+    rng = random.Random(77)  # train() draws its numbers with another seed
+    ordinary = [n for _ in range(40) for n in pii.ordinary_numbers(rng) if not pii.base_spans(n[1])]
+    digits = lambda k: "".join(rng.choices("23456789", k=k))
+    phones = [form for _ in range(100) for form in (f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}",
+                                                    f"1 ({digits(3)}) {digits(3)}-{digits(4)}")]
+    wrong = sum(bool(pii.decode(zone, weights, before, after)) for before, zone, after in ordinary)
+    found = sum(pii.decode(phone, weights) == [(0, len(phone), "phone")] for phone in phones)
+    assert wrong <= 0.02 * len(ordinary) and found >= 0.98 * len(phones), (wrong, len(ordinary), found, len(phones))
