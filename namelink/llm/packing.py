@@ -11,16 +11,20 @@ the pieces of their length.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from namelink.llm.tables import bucket_count, numbered, read, written
 
@@ -28,15 +32,35 @@ from namelink.llm.tables import bucket_count, numbered, read, written
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END = 1
 PIECE = "start long, length long, ids binary, doc_tokens long"
+LONG_SPACE = 10_000  # characters of white space in a row that the fast encoder is spared
 BATCH_TOKENS = 4 << 20  # token ids handed on at a time
 
 
+class Vocabulary(NamedTuple):
+    """One byte-level BPE in two forms, which give equal ids: a rank file, encoded several times as fast,
+    and a tokenizer file, for texts that hold special tokens or very long runs of white space."""
+
+    ranks: bytes
+    tokenizer: str
+
+
 @lru_cache(maxsize=1)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The tokenizer of a rank file; the strings of special tokens are ordinary text."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens={},
+def encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
+    """Turns a text into the ids of its tokens."""
+    pairs = (line.split() for line in vocabulary.ranks.splitlines() if line)
+    fast = tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+    special = [re.escape(token["content"]) for token in json.loads(vocabulary.tokenizer)["added_tokens"]]
+    careful = re.compile("|".join([*special, rf"\s{{{LONG_SPACE}}}"]))
+    whole = []  # made when first needed
+
+    def encode(text: str) -> list[int]:
+        if not careful.search(text):
+            return fast.encode_ordinary(text)
+        if not whole:
+            whole.append(Tokenizer.from_str(vocabulary.tokenizer))
+        return whole[0].encode(text, add_special_tokens=False).ids
+    return encode
 
 
 def planes(ids: np.ndarray) -> bytes:
@@ -49,7 +73,7 @@ def from_planes(held: bytes) -> bytes:
     return np.frombuffer(held, np.uint8).reshape(4, -1).T.tobytes()
 
 
-def _pieces(ranks: bytes, size: int):
+def _pieces(vocabulary: Vocabulary, size: int):
     def packed(keys: pa.Array, which: list[int], rows: list[tuple]) -> pa.RecordBatch:
         kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64())
         return pa.RecordBatch.from_arrays(
@@ -57,7 +81,7 @@ def _pieces(ranks: bytes, size: int):
             names=["id", "start", "length", "ids", "doc_tokens"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks).encode_ordinary
+        encode = encoder(vocabulary)
         for batch in batches:
             which, rows, held = [], [], 0
             for i, text in enumerate(batch.column("text")):
@@ -128,39 +152,41 @@ def _place(table: np.ndarray):
     return run
 
 
-def pack(documents: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text",
+def pack(documents: DataFrame, vocabulary: Vocabulary, key: str = "doc_id", text: str = "text",
          size: int = 2048) -> DataFrame:
     """One row per piece of a document: where it starts in the document's tokens, its length,
     its token ids (``ids``, 32-bit little-endian integers), and its sequence and offset there.
 
     Each document ends with the token END, so null and empty texts are one piece of one
-    token.  Repeated rows are packed as often as they occur; an empty table gives no rows.
+    token.  A special token's text is that token.  Repeated rows are packed as often as they occur; an
+    empty table gives no rows.
     Other columns are ignored.
     """
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    pieces = written(rows.mapInArrow(_pieces(ranks, size), f"id {kind}, {PIECE}")
+    pieces = written(rows.mapInArrow(_pieces(vocabulary, size), f"id {kind}, {PIECE}")
                      .withColumn("__piece", F.monotonically_increasing_id()))
     # At most ``size`` rows come to the driver.
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     buckets = bucket_count(sum(histogram.values()))
     # Pieces are ranked without their ids, which are shuffled once, to meet the ranks.
-    ranked = numbered(pieces.select("__piece", "id", "start", "length"), ["length"],
-                      F.pmod(F.xxhash64("id", "start"), F.lit(buckets)),
-                      [F.col("id"), F.col("start"), F.col("__piece")], "__rank", "__size")
+    ranked = numbered(pieces.select("__piece", "length"), ["length"],
+                      F.pmod(F.xxhash64("__piece"), F.lit(buckets)),
+                      [F.col("__piece")], "__rank", "__size")
     table = slots(pack_lengths(histogram, size))
     return pieces.join(ranked.select("__piece", F.col("__rank").cast("long")).hint("shuffle_hash"), "__piece") \
         .drop("__piece").mapInArrow(_place(table), f"id {kind}, {PIECE}, sequence_id long, offset long") \
         .withColumnRenamed("id", key)
 
 
-def read_ranks(path: str | None = None) -> bytes:
-    """A tokenizer's rank file, by default the byte-level BPE in $TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
+def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k") -> Vocabulary:
+    """A tokenizer's two files, by default those of the byte-level BPE in $TOKENIZER_DIR."""
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+    with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as tokenizer:
+        return Vocabulary(ranks.read(), tokenizer.read())
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in sequences of 2,048 tokens, with a checksum of their ids."""
-    return pack(read(spark, folder, "documents"), read_ranks()).select(
+    return pack(read(spark, folder, "documents"), read_vocabulary()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from namelink.llm import packing
-from namelink.llm.packing import END, pack, pack_documents, pack_lengths, read_ranks, slots
+from namelink.llm.packing import END, pack, pack_documents, pack_lengths, read_vocabulary, slots
 
 from .corpora import documents, odd_texts
 
@@ -18,9 +18,8 @@ def test_round_trip_against_the_tokenizer(spark, monkeypatch, tokens):
     monkeypatch.setattr(packing, "BATCH_TOKENS", tokens)
     texts = odd_texts() + ["a" * 5000, " " * 5000, "<|endoftext|> it's  we'll \n\n  x  y"]
     rows = documents(spark, texts, extra=True)
-    got = pack(rows, read_ranks(), size=256).collect()
+    got = pack(rows, read_vocabulary(), size=256).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, END]
         pieces = sorted((r for r in got if r.doc_id == i), key=lambda r: r.start)
@@ -43,6 +42,15 @@ def test_round_trip_against_the_tokenizer(spark, monkeypatch, tokens):
     assert sum(r.length for r in got) / (256 * len(sequences)) > 0.97
 
 
+def test_odd_texts_have_the_ids_of_the_tokenizer(spark):
+    texts = ["\n" * 1_000_000, " " * 1_000_000 + "word", "a <|endoftext|> b", "\t \n" * 5000 + "x"]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    got = pack(documents(spark, texts), read_vocabulary()).orderBy("doc_id", "start").collect()
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(r.ids for r in got if r.doc_id == i), "<u4").tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, END]
+
+
 def test_patterns_hold_the_histogram():
     rng = random.Random(3)
     for size in (8, 64, 512):
@@ -61,15 +69,15 @@ def test_patterns_hold_the_histogram():
 
 def test_repeated_rows_and_no_rows(spark):
     rows = documents(spark, ["same text"])
-    got = pack(rows.union(rows).union(rows), read_ranks(), size=8).collect()
+    got = pack(rows.union(rows).union(rows), read_vocabulary(), size=8).collect()
     assert len({(r.sequence_id, r.offset) for r in got}) == 3
-    assert pack(rows.limit(0), read_ranks()).count() == 0
+    assert pack(rows.limit(0), read_vocabulary()).count() == 0
 
 
 def test_checksums_are_those_of_the_ids(spark, tmp_path):
     rows = documents(spark, odd_texts())
     rows.write.parquet(f"{tmp_path}/documents.parquet")
-    ids = {(r.doc_id, r.start): r.ids for r in pack(rows, read_ranks()).collect()}
+    ids = {(r.doc_id, r.start): r.ids for r in pack(rows, read_vocabulary()).collect()}
     got = pack_documents(spark, str(tmp_path))
     assert got.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     assert {(r.doc_id, r.start): r.ids_crc32 for r in got.collect()} == {k: crc32(v) for k, v in ids.items()}
