@@ -36,7 +36,7 @@ def redacted_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def packed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents, placed in sequences of 2,048 tokens."""
-    return packing.pack(docs, packing.read_ranks())
+    return packing.pack(docs, packing.read_vocabulary())
 
 
 STAGES = [
