@@ -49,6 +49,9 @@ NOTICES = {
     "mit license": "mit",
 }
 
+#: Words that may hold no error, as other words are one letter away (IT license, bit license).
+EXACT_WORDS = frozenset({"mit"})
+
 EDITS = 2
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else 32 if c in SYMBOLS else c for c in range(256))
 
@@ -71,8 +74,9 @@ def places(text: bytes, part: bytes) -> Iterator[int]:
 class Notice:
     """One notice: its seeds, with their places in it, and the pattern that verifies it."""
 
-    def __init__(self, words: str, label: str, edits: int):
+    def __init__(self, words: str, label: str, edits: int, exact: frozenset[str] = frozenset()):
         self.label, self.size, self.edits = label, len(words), edits
+        self.exact = {word.encode() for word in words.split() if word in exact}
         cuts = [len(words) * i // (edits + 1) for i in range(edits + 2)]
         self.seeds = [(words[a:b].encode(), a) for a, b in zip(cuts, cuts[1:])]
         self.pattern = regex.compile(
@@ -87,7 +91,7 @@ class Notice:
             if start + self.edits < end:
                 continue
             match = self.pattern.search(text, left, start + self.size + self.edits + 1)
-            if match:
+            if match and self.exact <= {*match[0].split()}:
                 found.append((match.start(), match.end(), sum(match.fuzzy_counts)))
                 end = match.end()
         return found
@@ -108,7 +112,7 @@ def _scan(phrases: dict[str, str], notices: dict[str, str], edits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         exact = [(f" {words} ".encode(), label) for words, label in phrases.items()]
         # Mere names count where no longer notice stands.
-        names, whole = ([Notice(words, label, min(edits, len(words) // 8)) for words, label in notices.items()
+        names, whole = ([Notice(words, label, min(edits, len(words) // 8), EXACT_WORDS) for words, label in notices.items()
                          if (words in phrases) == named] for named in (True, False))
         for batch in batches:
             rows = []
@@ -144,7 +148,7 @@ def find_licenses(documents: DataFrame, key: str = "doc_id", text: str = "text",
     (1 for an exact phrase, less for each edit of the best notice, 0 for none) and ``spans``
     of the notices, in words.
 
-    A notice's occurrences don't overlap.  Null and empty texts have no words and no
+    A notice's occurrences don't overlap, and its EXACT_WORDS stand without errors.  Null and empty texts have no words and no
     labels.  Other columns are ignored; repeated rows each give a row.
     """
     rows = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))

@@ -73,3 +73,9 @@ def test_misspelt_names(spark):
     assert [got[i].labels for i in range(4)] == ["mit", "apache", "gpl", ""]
     assert all(got[i].n_base == 0 and got[i].base_labels == "" for i in range(4))
     assert all(0 < got[i].score < 1 for i in range(3)) and got[3].score == 0
+
+
+def test_other_words_are_not_mit(spark):
+    texts = ["The IT license office", "a bit license", "they emit licenses", "released under the it license", "mit Licens x"]
+    got = {r.doc_id: r.labels for r in find_licenses(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(5)] == ["", "", "", "", "mit"]
