@@ -129,13 +129,14 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
     ``score``, the inner product in double precision; ties go to the smaller id.
 
     Vectors that are null or zero, hold a null or non-finite component, or differ in length
-    from most others take no part.  Where the radius holds fewer than ``k`` rows, as in small
+    from most others take no part, and neither do rows with a null id.  Rows that share a query's id are not
+    among its neighbours; otherwise rows with a repeated id count one by one.  Where the radius holds fewer than ``k`` rows, as in small
     tables, the search of that query is repeated over all codes.  Other columns are ignored.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), is_query.alias("query"),
                           F.col(vector).cast("array<double>").alias("vector"))
     finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x)
-    rows = rows.filter(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
+    rows = rows.filter(F.col("id").isNotNull() & F.forall("vector", finite) & F.exists("vector", lambda x: x != 0))
     sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
     if not sizes:
         return rows.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias("vec_id"),

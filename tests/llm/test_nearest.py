@@ -44,3 +44,10 @@ def test_odd_vectors(spark):
     assert [(r.query_id, r.vec_id) for r in got] == [(q, j) for q in want for _, j in want[q]]
     assert nn.nearest(rows.limit(0), F.lit(True)).count() == 0
     assert nn.nearest(rows.limit(1), F.lit(True)).count() == 0
+
+
+def test_null_and_repeated_ids(spark):
+    ids = F.element_at(F.array(*map(F.lit, [7, 7, None, 9])), (F.col("vec_id") + 1).cast("int"))
+    rows = table(spark, [[1.0], [1.0], [2.0], [3.0]]).withColumn("vec_id", ids)
+    got = nn.nearest(rows, F.col("vec_id") == 9, k=5).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [(9, 7), (9, 7)]
