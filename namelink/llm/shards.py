@@ -7,6 +7,8 @@ holds every source at its share of the corpus.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,16 @@ def interleave(rows: DataFrame, shards: int, source: str = "source", key: str =
     """``rows`` with ``shard`` (from 0) and ``slot``, the gapless place in the shard.
 
     Shard sizes differ by one row at most.  Rows without a source form a source of their
-    own, rows without a key are shuffled like any other, repeated rows each get a slot,
-    and an empty table gives an empty result.  Columns named ``shard`` or ``slot`` are
-    replaced.
+    own.  The shuffle goes by all columns that Spark can compare, so rows with a null or repeated key
+    are shuffled like any other; only rows equal in everything stay together.  Repeated rows each get a
+    slot, and an empty table gives an empty result.  Columns named ``shard`` or ``slot`` are replaced.
     """
     total = rows.count()
     buckets = bucket_count(total)
-    ties = [F.col(c) for c in rows.columns if c not in (source, key, "shard", "slot")]
+    ties = [F.col(f.name) for f in rows.schema.fields if f.name not in (source, key, "shard", "slot")
+            and not re.search("map<|variant", f.dataType.simpleString())]
     drawn = rows.drop("shard", "slot").withColumn(
-        "__draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key)), 64 - HASH_BITS))
+        "__draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), *ties), 64 - HASH_BITS))
     ranked = numbered(drawn, [source], F.floor(F.col("__draw") * buckets / 2**HASH_BITS),
                       [F.col("__draw"), F.col(key), *ties], "__rank", "__size")
     share = ranked.withColumn("__share", (F.col("__rank") + 0.5) / F.col("__size"))

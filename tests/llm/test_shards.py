@@ -40,3 +40,10 @@ def test_same_shards_whatever_the_partitioning(spark):
     rows = documents(spark, odd_texts())
     place = lambda df: {(r.doc_id, r.shard, r.slot) for r in interleave(df, 4).collect()}
     assert place(rows) == place(rows.repartition(7, "n_chars"))
+
+
+def test_rows_without_a_key_go_everywhere(spark):
+    rows = spark.range(2400).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("doc_id"), F.lit("s").alias("source"),
+                                    F.col("id").alias("size"), F.create_map(F.lit("a"), F.col("id")).alias("more"))
+    keyless = Counter(r.shard for r in interleave(rows, 24).filter("doc_id IS NULL").collect())
+    assert len(keyless) == 24 and max(keyless.values()) < 80
