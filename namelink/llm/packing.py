@@ -42,6 +42,7 @@ class Vocabulary(NamedTuple):
 
     ranks: bytes
     tokenizer: str
+    special: tuple[str, ...]  # the texts of special tokens
 
 
 @lru_cache(maxsize=1)
@@ -50,8 +51,7 @@ def encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
     pairs = (line.split() for line in vocabulary.ranks.splitlines() if line)
     fast = tiktoken.Encoding("corpus", pat_str=SPLIT, special_tokens={},
                              mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
-    special = [re.escape(token["content"]) for token in json.loads(vocabulary.tokenizer)["added_tokens"]]
-    careful = re.compile("|".join([*special, rf"\s{{{LONG_SPACE}}}"]))
+    careful = re.compile("|".join([*map(re.escape, vocabulary.special), rf"\s{{{LONG_SPACE}}}"]))
     whole = []  # made when first needed
 
     def encode(text: str) -> list[int]:
@@ -183,7 +183,8 @@ def read_vocabulary(folder: str | None = None, name: str = "byte_bpe_50k") -> Vo
     """A tokenizer's two files, by default those of the byte-level BPE in $TOKENIZER_DIR."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
     with open(f"{path}.tiktoken", "rb") as ranks, open(f"{path}.json", encoding="utf-8") as tokenizer:
-        return Vocabulary(ranks.read(), tokenizer.read())
+        held = tokenizer.read()
+        return Vocabulary(ranks.read(), held, tuple(token["content"] for token in json.loads(held)["added_tokens"]))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

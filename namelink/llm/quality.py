@@ -29,10 +29,11 @@ MOST_WORDS = 50_000  # words that the content view learns from unlabelled docume
 ROUNDS = 2
 SURE = 3.0  # a view labels the documents for which its calibrated logit is as far from zero
 DOUBT = 1.0  # and does not take a label for which its own logit says the opposite as clearly
-HELD_WORDS = 1 << 20  # different words that a task counts before it hands them on
+HELD_WORDS = 1 << 18  # different words that a task counts before it hands them on
 LEAST_DOCUMENTS = 8  # a word must occur in as many documents to be a feature
 TELLING = 3.0  # and its share among good and bad ones must differ by so many standard errors
 LEAST_ODDS = 1.0  # how much a word must change the log-odds to be learned from unlabelled documents
+STEP = 512  # documents looked at together
 BINS = 12  # steps that each measure of the page is cut into
 NAMES = 64  # sources, and languages, are hashed into as many features
 
@@ -224,7 +225,7 @@ def _lessons(model: Model):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[list[np.ndarray], list[bool]]] = [([], []), ([], [])]
-        for batch in batches:
+        for batch in (b.slice(at, STEP) for b in batches for at in range(0, b.num_rows, STEP)):
             seen = [*views(*map(batch.column, ("text", "source", "lang")))]
             pages = [model.page_row(m, n) for _, m, n in seen]
             logits = model.logits(sparse([model.content_row(w) for w, _, _ in seen]), sparse(pages))
