@@ -92,14 +92,32 @@ def compat_key(c) -> Column:
     return remove_chars(_remove_patterns(lowercase(c), COMPAT_PATTERNS), SQUASH_CHARS)
 
 
-def token_key(c) -> Column:
-    """The whole-word token match key.  Null, empty or punctuation-only names give null."""
+def compat_keys_without(c) -> Column:
+    """Compat keys as an array: the whole key, then the key without each of its rules in turn.  The last
+    rule is the deletion of punctuation and spaces."""
+    def key(skipped: Column) -> Column:
+        name = lowercase(c)
+        for i, pattern in enumerate(COMPAT_PATTERNS, 1):
+            # The left-out rule's pattern becomes one that matches nothing.
+            name = F.regexp_replace(name, F.when(skipped == i, F.lit("(?!)")).otherwise(F.lit(pattern)), F.lit(""))
+        last = F.when(skipped == len(COMPAT_PATTERNS) + 1, F.lit("")).otherwise(F.lit(SQUASH_CHARS))
+        return F.call_function("translate", name, last, F.lit(""))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(len(COMPAT_PATTERNS) + 1)), key)
+
+
+def name_tokens(c) -> Column:
+    """The tokens that make up the token key: the first one, and later ones that are no stop words."""
     text = F.regexp_replace(lowercase(c), TOKEN_WEB_SUFFIX, " ")
     text = F.translate(text, ".", "")
     tokens = F.filter(F.split(text, TOKEN_SEPARATORS), lambda t: t != "")
     stop = F.array(*[F.lit(w) for w in TOKEN_STOP_WORDS])
-    kept = F.filter(tokens, lambda t, i: (i == 0) | ~F.array_contains(stop, t))
-    return F.nullif(F.array_join(kept, ""), F.lit(""))
+    return F.filter(tokens, lambda t, i: (i == 0) | ~F.array_contains(stop, t))
+
+
+def token_key(c) -> Column:
+    """The whole-word token match key.  Null, empty or punctuation-only names give null."""
+    return F.nullif(F.array_join(name_tokens(c), ""), F.lit(""))
 
 
 def with_fired_rules(df, name: str, out: str):
@@ -127,12 +145,13 @@ COMPAT_KEY_SQL = (
     + ", '!@#$%^&*()_+/<>:;''.,\" ', '')"
 )
 
-# DuckDB text of the token key.
-TOKEN_KEY_SQL = (
-    "nullif(array_to_string(list_filter("
+# DuckDB text of the tokens of the token key, and of the key.
+NAME_TOKENS_SQL = (
+    "list_filter("
     "list_filter(regexp_split_to_array(replace(regexp_replace(lower({name}), "
     "'\\.(com|net|org)([ ,.]|$)', ' ', 'g'), '.', ''), "
     "'[ \\t\\n\\x0B\\f\\r!@#$%^&*()_+/<>:;'',\"]+'), lambda t: t <> ''), "
     "lambda t, i: i = 1 OR NOT list_contains(['company', 'corporation', 'corp', 'co', "
-    "'incorporated', 'inc', 'llc', 'ltd', 'limited', 'lp', 'llp', 'and'], t)), ''), '')"
+    "'incorporated', 'inc', 'llc', 'ltd', 'limited', 'lp', 'llp', 'and'], t))"
 )
+TOKEN_KEY_SQL = f"nullif(array_to_string({NAME_TOKENS_SQL}, ''), '')"

@@ -20,8 +20,10 @@ from namelink.operators import sketches as SK
 from namelink.operators import updates as U
 from namelink.operators.joins import join_with_small_side
 from namelink.operators.resolve import filter_positive_revenue as _positive
+from namelink.plans import cleaning as CN
 from namelink.plans import fuzzy as FZ
 from namelink.plans import history as HS
+from namelink.plans import insureds as IN
 from namelink.plans import links as L
 from namelink.plans import matching as M
 from namelink.plans import registry as RG
@@ -261,6 +263,26 @@ def empty_key_names(spark: SparkSession, folder: str) -> DataFrame:
     return R.empty_key_names(*_inputs(spark, folder))
 
 
+def cleaning_rule_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What each compat cleaning rule does for layer 2, by leaving it out."""
+    return CN.cleaning_rule_impact(*_inputs(spark, folder), T.reviews_at(spark, folder))
+
+
+def suggest_stop_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Further words that the token key could drop, with what that wins and merges."""
+    return CN.suggest_stop_words(*_inputs(spark, folder))
+
+
+def predict_industry(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely industry of insured names without a layer-2 match."""
+    return IN.predict_industry(*_inputs(spark, folder))
+
+
+def resolve_insureds(spark: SparkSession, folder: str) -> DataFrame:
+    """The spellings of each insured in the policy feed."""
+    return IN.resolve_insureds(T.policies_at(spark, folder))
+
+
 def key_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Compat keys that merge registry names with different token keys."""
     return R.key_collisions(T.registry_at(spark, folder))
