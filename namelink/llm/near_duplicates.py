@@ -13,7 +13,7 @@ Groups of copies can be of any size, so pairs within a band are never listed in
 2. every member of a band is compared with the band's first member, which joins most of a
    group at once;
 3. members that are still apart are compared within tasks, a slice of the band against
-   another.  First the best pair of every two components is verified, then all pairs that
+   another that holds other components.  First the best pair of every two components is verified, then all pairs that
    are left between components, so that no link between different texts is lost.
 """
 
@@ -190,6 +190,37 @@ def _between(needed: list[int], percent: int, best: bool):
     return run
 
 
+def _sliced(members: DataFrame) -> DataFrame:
+    """Members of each band copied to the pairs of slices (``i``, ``j``) in which they meet members of other
+    components; ``part`` is their own slice.
+
+    A component that fills a slice has slices of its own, which never meet one another; smaller ones
+    share theirs.  A band of one large group and a few others so costs in proportion to its members.
+    """
+    sizes = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
+    large = F.col("n") >= SLICE
+    slices = (sizes.groupBy("band").agg(
+        F.count(F.lit(1)).alias("components"),
+        F.ceil(F.sum(F.when(large, 0).otherwise(F.col("n"))) / SLICE).cast("int").alias("shared"),
+        F.map_from_entries(F.collect_list(F.when(large, F.struct("component", F.ceil(F.col("n") / SLICE).cast("int")))))
+        .alias("own")).filter("components > 1").drop("components"))
+
+    def parts(owner: F.Column, count: F.Column) -> F.Column:
+        return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), lambda p: F.xxhash64(owner, p))) \
+            .otherwise(F.array().cast("array<long>"))
+
+    pool = F.lit(None).cast("long")
+    owner = F.when(F.map_contains_key("own", F.col("component")), F.col("component"))
+    count = F.coalesce(F.try_element_at("own", F.col("component")), "shared")
+    apart = F.filter(F.map_entries("own"), lambda e: ~e["key"].eqNullSafe(F.col("owner")))
+    others = F.concat(parts(pool, F.col("shared")), F.flatten(F.transform(apart, lambda e: parts(e["key"], e["value"]))))
+    return (members.join(slices, "band").withColumn("owner", owner)
+            .withColumn("part", F.xxhash64("owner", F.pmod(F.xxhash64("id"), count).cast("int")))
+            .withColumn("other", F.explode(others))
+            .select("band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
+                    "number", "part", "id", "component"))
+
+
 def linked_groups(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``id``, ``size`` (distinct shingles) and ``component``, the smallest id reachable over links,
     for ``rows`` with a ``text`` and an ``id`` of their own."""
@@ -226,17 +257,9 @@ def linked_groups(rows: DataFrame, shingle: int, percent: int) -> DataFrame:
     links = written(verified(stars))
     for best in (True, False):
         found = written(link_components(links))
-        labelled = bands.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        apart = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .filter("low < high").select("band"))
-        slices = F.ceil(F.col("members") / SLICE).cast("int")
-        other = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-        groups = (labelled.join(apart, "band", "left_semi").filter("members > 2")
-                  .withColumn("slices", slices).withColumn("part", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int"))
-                  .withColumn("other", other)
-                  .select("band", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
-                          "number", "part", "id", "component")
-                  .join(signatures, "id")
+        labelled = written(bands.filter("members > 2").join(found, "id", "left").select(
+            "band", "number", "id", F.coalesce("component", "id").alias("component")))
+        groups = (_sliced(labelled).join(signatures, "id")
                   .repartition("band", "i", "j").sortWithinPartitions("band", "i", "j"))
         pairs = groups.mapInArrow(_between(needed, percent, best), "a long, b long").distinct()
         links = written(links.union(verified(pairs)))

@@ -107,3 +107,21 @@ def test_repeated_rows_and_null_keys(spark):
     assert kept.columns == rows.columns
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
         [(7, copy), (None, other), (None, texts[6]), (None, None), (3, None)], key=str)
+
+
+def test_a_large_group_costs_in_proportion_to_its_members(spark, monkeypatch):
+    monkeypatch.setattr(nd, "SLICE", 10)
+
+    def copies(large):
+        # One component of many members and two of one member each, all in one band.
+        rows = [(1, 0, i, 0) for i in range(large)] + [(1, 0, -1, -1), (1, 0, -2, -2), (2, 0, 5, 5), (2, 0, 6, 5)]
+        sliced = nd._sliced(spark.createDataFrame(rows, "band long, number int, id long, component long")).collect()
+        meet = {}
+        for r in sliced:
+            meet.setdefault((r.band, r.i, r.j), []).append(r.id)
+        for i in range(large):  # every member meets both others, as these meet each other
+            assert any({i, -1, -2} <= set(ids) for ids in meet.values())
+        assert {r.band for r in sliced} == {1}
+        return len(sliced)
+
+    assert copies(2000) < 2.1 * copies(1000) < 2.1 * 1300
