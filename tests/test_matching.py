@@ -180,6 +180,15 @@ def test_hot_keys_are_cut_by_their_pairs(spark):
         assert bag(salted_join(big, small, ["k"], how, 0.05).collect()) == want, how
 
 
+def test_salted_join_never_broadcasts_its_sides(spark):
+    # A few rows that multiply when exploded: Spark takes them for a tiny table.
+    names = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
+    many = names.select("k", F.explode(F.sequence(F.lit(1), F.lit(5000))).alias("rule"))
+    joined = salted_join(names, many, ["k"], "left")
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 10_000
+
+
 def test_broadcast_needs_few_rows_bytes_and_rows_per_key(spark):
     small = spark.createDataFrame([("a", "x" * 1000)] * 5 + [("b", None)], "k string, name string")
     assert can_broadcast(small, ["k"])
