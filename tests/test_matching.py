@@ -180,6 +180,18 @@ def test_hot_keys_are_cut_by_their_pairs(spark):
         assert bag(salted_join(big, small, ["k"], how, 0.05).collect()) == want, how
 
 
+def test_equal_records_meet_in_the_shuffle_of_the_join(spark):
+    # made-up records, each twice, a third of them with one key
+    big = spark.createDataFrame([("a" if i % 3 else f"k{i % 50}", f"P{i}", None if i % 7 else "x") for i in range(2000)] * 2
+                                + [(None, "P1", "x")] * 2, "k string, record string, note string").repartition(5)
+    small = spark.createDataFrame([("a", 1), ("a", 2), ("k3", 3), ("k3", 4), ("z", 5)], "k string, n int")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        got = salted_join(big, small, ["k"], how, 0.01, unit="record", distinct=True)
+        assert bag(got.collect()) == bag(big.distinct().join(small, ["k"], how).collect()), how
+    plan = salted_join(big, small, ["k"], distinct=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # one for each side
+
+
 def test_salted_join_never_broadcasts_its_sides(spark):
     # A few rows that multiply when exploded: Spark takes them for a tiny table.
     names = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
