@@ -78,10 +78,9 @@ def match_at_binding(policies: DataFrame, registry: DataFrame, updates: DataFram
     """Distinct policy records, ``bound_at`` included, with the highest-revenue listings that shared their
     compat key in the registry as it stood at that moment.  Rows bound at no known moment match nothing."""
     pol = (policies.filter(F.col("InsName").isNotNull() & F.col("bound_at").isNotNull())
-           .select(*S.POLICY_COLS, "bound_at", F.coalesce(compat_key(F.col("InsName")), F.lit(NO_KEY)).alias("name_key"))
-           .distinct())
+           .select(*S.POLICY_COLS, "bound_at", F.coalesce(compat_key(F.col("InsName")), F.lit(NO_KEY)).alias("name_key")))
     index = winners_through_time(registry_history(registry, updates))
-    return (join_with_small_side(pol, index, ["name_key"])
+    return (join_with_small_side(pol, index, ["name_key"], unit="Pol_Num", distinct=True)
             .filter((F.col("since").isNull() | (F.col("since") <= F.col("bound_at")))
                     & (F.col("until").isNull() | (F.col("bound_at") < F.col("until"))))
             .select(*S.MATCH_COLS, "bound_at"))
