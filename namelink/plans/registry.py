@@ -47,17 +47,17 @@ def changed_winners(registry: DataFrame, updates: DataFrame, keep_id: bool = Fal
 def rematched(keyed: DataFrame, registry: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(layer-2 matches, with ``name_key``, of the records that deliveries may concern; their keys).
 
-    ``keyed`` holds the distinct policy records with their keys, see
-    :func:`namelink.operators.candidates.keyed_policies`.  Matches of all other keys stay as they are."""
+    ``keyed`` holds the policy rows with their keys, see
+    :func:`namelink.operators.candidates.keyed_rows`.  Matches of all other keys stay as they are."""
     winners, keys = changed_winners(registry, updates)
-    return M.match_keyed(join_with_small_side(keyed, keys, ["name_key"], "left_semi"), winners), keys
+    return M.match_keyed(join_with_small_side(keyed, keys, ["name_key"], "left_semi", unit="Pol_Num"), winners), keys
 
 
 def rematch_changes(policies: DataFrame, registry: DataFrame, updates: DataFrame) -> DataFrame:
     """Layer-2 match rows that deliveries add or remove.  Only names with a touched key can differ."""
-    keyed = M.keyed_policies(policies)
+    keyed = M.keyed_rows(policies)
     after, keys = rematched(keyed, registry, updates)
-    before = M.match_keyed(join_with_small_side(keyed, keys, ["name_key"], "left_semi"), M.key_winners(registry))
+    before = M.match_keyed(join_with_small_side(keyed, keys, ["name_key"], "left_semi", unit="Pol_Num"), M.key_winners(registry))
     return match_changes(before, after)
 
 
