@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from namelink.operators import classifier as CL
 from namelink.plans import jobs
 
 
@@ -25,3 +26,17 @@ def test_held_out_auc(spark, sf001):
     pairs = jobs.score_candidate_pairs(spark, sf001)
     assert pairs.filter(~F.col("score").between(0, 1)).count() == 0
     assert pairs.count() == pairs.select("Pol_Num", "company_id").distinct().count()
+
+
+def test_names_are_cleaned_once_and_not_for_each_pair(spark):
+    # Made-up policies and listings; policy P1 has two versions, and listing 9 is missing.
+    policies = spark.createDataFrame([("P1", "Acme Holdings Inc", "tx", "Dale", "01234"), ("P1", "Acme Holding", "OK", None, None),
+                                      ("P2", None, "TX", "Dale", "1234-5")], "Pol_Num string, InsName string, State string, City string, ZIP_Code string")
+    registry = spark.createDataFrame([(1, "ACME HOLDINGS", 5.0, "TX", "dale ", "1234")],
+                                     "company_id long, BusinessName string, Revenue double, State string, City string, ZIP_Code string")
+    pairs = spark.createDataFrame([("P1", 1), ("P2", 1), ("P2", 9)], "Pol_Num string, company_id long")
+    features = CL.pair_features(pairs, policies, registry)
+    assert "translate" not in features._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in features.collect()} == {
+        ("P1", 1, 0.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 1.0, 0.0),
+        ("P2", 1, 0.0, 0.0, 0.0, 0.0, 1.0, 1.0, 1.0, 1.0, 0.0), ("P2", 9, *[0.0] * 8, 1.0)}
