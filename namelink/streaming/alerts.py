@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from namelink import schema as S
 from namelink.functions.names import compat_key
-from namelink.operators.joins import materialize
+from namelink.operators.joins import join_with_small_side, materialize
 from namelink.operators.updates import OPS, normalized_op
 from namelink.plans import matching as M
 from namelink.sources import layers, sinks
-from namelink.streaming.feeds import append_to_files, batch_version, join_static
+from namelink.streaming.feeds import batch_version, read_versions, write_batch
 
 CONTENT = ["InsName", "State", "City", "ZIP_Code"]
 CHANGED = {"name_changed": "InsName", "state_changed": "State", "city_changed": "City", "zip_changed": "ZIP_Code"}
@@ -23,7 +24,8 @@ CORRECTIONS = T.StructType([S.POLICIES[c] for c in ("Pol_Num", "received_at", *C
                            + [T.StructField(c, T.BooleanType()) for c in CHANGED])
 
 RECENT_MICROS = 30 * 86400 * 1_000_000
-COMPANY_PARTS = 8  # a company's policies are dealt over so many parts; its few deliveries go to each
+ALERTS = T.StructType([S.POLICIES["Pol_Num"], S.REGISTRY["company_id"], S.POLICIES["bound_at"],
+                       S.REGISTRY_UPDATES["delivered_at"], S.REGISTRY_UPDATES["op"]])
 
 
 def corrections(seen: DataFrame) -> DataFrame:
@@ -63,26 +65,53 @@ def stream_policy_corrections(policies: DataFrame, table: str, checkpoint: str)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def stream_match_recent_deliveries(policies: DataFrame, updates: DataFrame, registry: DataFrame, sink: str,
+def _recent(links: DataFrame, news: DataFrame) -> DataFrame:
+    """Alerts for policies of ``links`` that were bound in the 30 days before a delivery of ``news``."""
+    at = F.unix_micros("delivered_at")
+    first, last = (F.lit(v).cast("long") for v in news.agg(F.min(at), F.max(at)).first())
+    # Stored links of other times are not read.
+    links = links.filter(F.col("bound_at").between(F.timestamp_micros(first - RECENT_MICROS), F.timestamp_micros(last)))
+    period = lambda c: F.floor(F.unix_micros(c) / RECENT_MICROS)
+    news = news.withColumn("period", F.explode(F.array(period("delivered_at"), period("delivered_at") - 1)))
+    after = at - F.unix_micros("bound_at")
+    return (join_with_small_side(links.withColumn("period", period("bound_at")), news, ["company_id", "period"], unit="Pol_Num")
+            .filter(after.between(0, RECENT_MICROS)).select(ALERTS.fieldNames()))
+
+
+def stream_match_recent_deliveries(policies: DataFrame, updates: DataFrame, registry: DataFrame, table: str,
                                    checkpoint: str) -> StreamingQuery:
     """One alert for each registry delivery that touches the company of a policy bound in the 30 days before it.
 
-    Both feeds are streams that may be late by any time, so their rows stay in the state.  They meet by
-    company, period and part of the company's policies, which keeps a company with very many policies in many
-    tasks."""
-    winners = M.key_winners(registry, keep_id=True).select("name_key", "company_id")
-    named = (policies.filter(F.col("InsName").isNotNull())
-             .select("Pol_Num", "bound_at", compat_key(F.col("InsName")).alias("name_key")))
-    period = lambda c: F.floor(F.unix_micros(c) / RECENT_MICROS)
-    linked = (join_static(named, winners, ["name_key"]).select("Pol_Num", "company_id", "bound_at").dropDuplicates()
-              .withColumn("part", F.pmod(F.xxhash64("Pol_Num"), F.lit(COMPANY_PARTS)).cast("int"))
-              .withColumn("period", F.explode(F.array(period("bound_at"), period("bound_at") + 1))))
-    news = (updates.select("company_id", "delivered_at", normalized_op().alias("op")).filter(F.col("op").isin(*OPS))
-            .dropDuplicates().withColumn("period", period("delivered_at"))
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COMPANY_PARTS - 1)))))
-    after = F.unix_micros("delivered_at") - F.unix_micros("bound_at")
-    alerts = linked.join(news, ["company_id", "period", "part"]).filter(after.between(0, RECENT_MICROS))
-    return append_to_files(alerts.select("Pol_Num", "company_id", "bound_at", "delivered_at", "op"), sink, checkpoint)
+    Both feeds are streams that may be late by any time, so all their rows are kept: as files beside the alerts,
+    as they would outgrow the memory.  A micro-batch joins its policies with all deliveries, and its deliveries
+    with the earlier policies."""
+    spark = registry.sparkSession
+    winners = materialize(M.key_winners(registry, keep_id=True).select("name_key", "company_id"))
+    feed = (policies.filter(F.col("InsName").isNotNull()).select("Pol_Num", "InsName", "bound_at")
+            .unionByName(updates.select("company_id", "delivered_at", normalized_op().alias("op"))
+                         .filter(F.col("op").isin(*OPS)), allowMissingColumns=True))
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        named = batch.filter("op IS NULL").select("Pol_Num", "bound_at", compat_key(F.col("InsName")).alias("name_key"))
+        linked = join_with_small_side(named, winners, ["name_key"], unit="Pol_Num")
+        write_batch(linked.select("Pol_Num", "company_id", "bound_at"), f"{table}/links", batch_id)
+        write_batch(batch.filter("op IS NOT NULL").select("company_id", "delivered_at", "op").distinct(),
+                    f"{table}/news", batch_id)
+        (old_links, links), (old_news, news) = (read_versions(spark, f"{table}/{name}", batch_id, ALERTS)
+                                                for name in ("links", "news"))
+        found = [_recent(links.drop("delivered_at", "op"), both.select("company_id", "delivered_at", "op"))
+                 for links, both in ((links, old_news.unionByName(news)), (old_links, news)) if not both.isEmpty()]
+        earlier, _ = read_versions(spark, f"{table}/alerts", batch_id, ALERTS)
+        rows = reduce(DataFrame.unionByName, found, earlier.limit(0)).distinct()
+        write_batch(rows.join(earlier, ALERTS.fieldNames(), "left_anti"), f"{table}/alerts", batch_id)
+
+    return (feed.writeStream.foreachBatch(alert).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def recent_delivery_alerts(spark: SparkSession, table: str) -> DataFrame:
+    """All alerts written so far."""
+    return reduce(DataFrame.unionByName, read_versions(spark, f"{table}/alerts", None, ALERTS))
 
 
 # ---------------------------------------------------------------------------

@@ -85,6 +85,17 @@ def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*parts)
 
 
+def read_versions(spark: SparkSession, table: str, batch_id: int | None, schema) -> tuple[DataFrame, DataFrame]:
+    """What the micro-batches before ``batch_id`` wrote to ``table``, and what this one wrote; without
+    ``batch_id`` all counts as before."""
+    parts: tuple[list[str], list[str]] = [], []
+    for version in sinks.committed_versions(spark, table):
+        own = batch_id is not None and version >= batch_version(batch_id)
+        parts[own].append(f"{table}/{version}")
+    nothing = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    return tuple(spark.read.schema(schema).parquet(*paths) if paths else nothing for paths in parts)
+
+
 def join_static(stream: DataFrame, static: DataFrame, on: list[str]) -> DataFrame:
     """Stream-static join: the static side is materialised once and broadcast when
     its size is proven small, else joined by shuffle."""

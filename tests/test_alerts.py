@@ -21,3 +21,13 @@ def test_files_land_one_by_one(spark, data_root, work_dir, job, sql):
     assert rows
     for _ in range(2):  # a further call finds nothing new
         assert_same_bag(getattr(jobs, job)(spark, folder), cols, rows, job)
+
+
+def test_alerts_keep_no_rows_in_memory(spark, data_root, work_dir):
+    # The feeds' rows lie in files, so that the state of the stream doesn't grow with them.
+    source = f"{data_root}/sf0.001"
+    query = alerts.stream_match_recent_deliveries(
+        jobs._policies(spark, source), jobs._updates(spark, source), spark.read.parquet(f"{source}/registry.parquet"),
+        f"{work_dir}/alerts/table", f"{work_dir}/alerts/checkpoint")
+    query.awaitTermination()
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
