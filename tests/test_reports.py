@@ -22,3 +22,10 @@ def test_summary_matches_each_name_once(spark, monkeypatch):
     got = {tuple(r) for r in R.match_summary(policies, registry).collect()}
     assert got == {("exact", 52, 50, 50, 0), ("compat", 52, 50, 100, 1), ("token", 52, 50, 100, 1)}
     assert seen == [3]
+
+
+def test_explanations_do_not_move_the_matches(spark):
+    matches = spark.createDataFrame([("P1", "acme inc", "Acme Company")], "Pol_Num string, BusinessName string, InsName string")
+    explained = R.explain_matches(matches)
+    assert "Join" not in optimized(explained)
+    assert [tuple(r) for r in explained.collect()] == [("P1", "Acme Company", "acme inc", "acme", False, [" company"], [" inc"])]
