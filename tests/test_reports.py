@@ -1,5 +1,7 @@
 """Reports do each piece of work once, however many records share a name."""
 
+from pyspark.sql import functions as F
+
 from namelink.plans import matching as M
 from namelink.plans import reports as R
 
@@ -29,3 +31,10 @@ def test_explanations_do_not_move_the_matches(spark):
     explained = R.explain_matches(matches)
     assert "Join" not in optimized(explained)
     assert [tuple(r) for r in explained.collect()] == [("P1", "Acme Company", "acme inc", "acme", False, [" company"], [" inc"])]
+
+
+def test_exposure_makes_the_matches_once(spark):
+    matches = spark.createDataFrame([("P1", "acme", "Acme", 5.0, "1234", None, 3), ("P2", "acme", "ACME", 5.0, "1234", None, 3)], MATCHES)
+    exposure = R.industry_exposure(matches.withColumn("BusinessName", F.translate("BusinessName", "-", "")))
+    assert "translate" not in optimized(exposure)
+    assert [tuple(r) for r in exposure.collect()] == [("12", 2, 1, 5.0)]
