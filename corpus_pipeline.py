@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namelink.llm import decontaminate, near_duplicates, packing, private_data, quality
-from namelink.llm.tables import read, written
+from namelink.llm.tables import limit_batches, read, written
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
+    limit_batches(spark)
     return quality.keep_good(docs, quality.learn(docs, read(spark, sf_dir, "labels")))
 
 

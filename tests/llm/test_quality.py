@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from namelink.llm import quality as q
+from namelink.llm.tables import BATCH_ROWS_CONF, DOCUMENTS_PER_BATCH, limit_batches
 
 from .corpora import documents, odd_texts, with_keys
 
@@ -66,3 +67,14 @@ def test_no_labels_and_no_documents(spark):
     model = q.learn(docs, labels.limit(0))
     assert q.keep_good(docs, model).count() == 20
     assert q.score_quality(docs.limit(0), q.learn(docs.limit(0), labels)).count() == 0
+
+
+def test_python_gets_few_documents_at_a_time(spark):
+    before = spark.conf.get(BATCH_ROWS_CONF)
+    try:
+        for own, expected in ((10_000, DOCUMENTS_PER_BATCH), (0, DOCUMENTS_PER_BATCH), (100, 100)):
+            spark.conf.set(BATCH_ROWS_CONF, own)
+            limit_batches(spark)
+            assert int(spark.conf.get(BATCH_ROWS_CONF)) == expected
+    finally:
+        spark.conf.set(BATCH_ROWS_CONF, before)
