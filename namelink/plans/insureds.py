@@ -84,13 +84,14 @@ def resolve_insureds(policies: DataFrame) -> DataFrame:
     keys = rows.filter(F.col("place").isNotNull()).select("place", "id").distinct()
     sets = materialize(keys.withColumn("grams", trigram_set("id")))
     found = link_components(similar_within(sets, 1, 2))
-    named = materialize(join_with_small_side(rows.select("InsName", "Pol_Num", "id").distinct(), found, ["id"], "left")
+    named = materialize(join_with_small_side(rows.select("InsName", "Pol_Num", "id"), found, ["id"], "left",
+                                             unit="Pol_Num", distinct=True)
                         .select("InsName", "Pol_Num", F.coalesce("component", "id").alias("insured_key")))
     names = materialize(named.select("InsName", "insured_key").distinct())
     totals = (names.groupBy("insured_key").agg(F.count(F.lit(1)).alias("names"))
               .join(named.select("insured_key", "Pol_Num").distinct()
                     .groupBy("insured_key").agg(F.count(F.lit(1)).alias("policies")), "insured_key"))
-    return join_with_small_side(names, totals, ["insured_key"]).select("InsName", "insured_key", "names", "policies")
+    return join_with_small_side(names, totals, ["insured_key"], unit="InsName").select("InsName", "insured_key", "names", "policies")
 
 
 # ---------------------------------------------------------------------------
