@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from namelink import schema as S
 from namelink.functions.names import COMPAT_KEY_SQL, TOKEN_KEY_SQL, compat_key, token_key
 from namelink.operators.components import connected_components
-from namelink.operators.joins import join_with_small_side, materialize
+from namelink.operators.joins import join_with_small_side, materialize, told_apart
 from namelink.operators.updates import apply_latest, latest_deliveries
 from namelink.plans import matching as M
 
@@ -50,7 +50,8 @@ def rematched(keyed: DataFrame, registry: DataFrame, updates: DataFrame) -> tupl
     ``keyed`` holds the policy rows with their keys, see
     :func:`namelink.operators.candidates.keyed_rows`.  Matches of all other keys stay as they are."""
     winners, keys = changed_winners(registry, updates)
-    return M.match_keyed(join_with_small_side(keyed, keys, ["name_key"], "left_semi", unit="Pol_Num"), winners), keys
+    # All winners have touched keys, so the match itself drops the other records.
+    return M.match_keyed(told_apart(keyed, keys, ["name_key"])[0], winners), keys
 
 
 def rematch_changes(policies: DataFrame, registry: DataFrame, updates: DataFrame) -> DataFrame:
