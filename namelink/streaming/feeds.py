@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from namelink import schema as S
 from namelink.functions.names import compat_key
 from namelink.operators.candidates import keyed_policies
-from namelink.operators.joins import can_broadcast, join_with_small_side, materialize
+from namelink.operators.joins import can_broadcast, join_with_small_side, materialize, told_apart
 from namelink.functions.numbers import parse_double, parse_long
 from namelink.operators.updates import OPS, apply_latest, normalized_op
 from namelink.plans import matching as M
@@ -271,7 +271,7 @@ def stream_match_live_registry(policies: DataFrame, registry: DataFrame, registr
         current = current_registry(batch.sparkSession, registry_table, registry)
         keyed = materialize(keyed_policies(batch))
         write_batch(keyed, f"{sink}/records/batch-{batch_id:012d}", batch_id)
-        write_batch(M.match_keyed(keyed, M.key_winners(current)), f"{sink}/matches/batch-{batch_id:012d}", batch_id)
+        write_batch(M.match_keyed(keyed, M.key_winners(current), distinct=False), f"{sink}/matches/batch-{batch_id:012d}", batch_id)
 
     return (policies.writeStream.foreachBatch(match).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -288,8 +288,9 @@ def live_matches(spark: SparkSession, sink: str, registry_table: str, registry:
     delivered = read_batches(spark, f"{registry_table}/deltas", T.StructType([
         S.REGISTRY["company_id"], T.StructField("is_delete", T.BooleanType()), S.REGISTRY["BusinessName"]]))
     keys = materialize(affected_keys(registry, delivered))
-    kept = join_with_small_side(stored, keys, ["name_key"], "left_anti").select(*S.MATCH_COLS).distinct()
-    again = join_with_small_side(records.distinct(), keys, ["name_key"], "left_semi")
+    concerned, others = told_apart(stored, keys, ["name_key"])
+    kept = join_with_small_side(concerned, keys, ["name_key"], "left_anti").unionByName(others).select(*S.MATCH_COLS).distinct()
+    again = join_with_small_side(told_apart(records, keys, ["name_key"])[0], keys, ["name_key"], "left_semi", unit="Pol_Num")
     winners = M.key_winners(current_registry(spark, registry_table, registry))
     return kept.unionByName(M.match_keyed(again, winners).select(*S.MATCH_COLS))
 
