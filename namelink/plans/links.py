@@ -4,6 +4,9 @@ learned from how often names and places agree."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from math import prod
+from operator import and_, or_
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from namelink import schema as S
 from namelink.functions.names import COMPAT_KEY_SQL, compat_key, token_key
 from namelink.operators.candidates import NO_KEY, project_registry
-from namelink.operators.joins import join_with_small_side, materialize
+from namelink.operators.joins import can_broadcast, join_with_small_side, materialize
 from namelink.operators.resolve import filter_positive_revenue, keep_top
 from namelink.plans import matching as M
 from namelink.plans.reviews import REVIEW_CONSENSUS_SQL, review_consensus
@@ -58,6 +61,8 @@ def publish_policy_links(policies: DataFrame, registry: DataFrame, reviews: Data
 FIELDS = ["name", "state", "city", "zip"]
 PATTERNS = range(1 << len(FIELDS))
 LIKELY = 0.5
+#: More listings with one name are joined by further fields too.
+MOST_LISTINGS = 16
 
 
 def _fields(name: str) -> dict[str, F.Column]:
@@ -69,20 +74,29 @@ def _fields(name: str) -> dict[str, F.Column]:
 def pairs_by_agreement(records: DataFrame, listings: DataFrame) -> list[int]:
     """For each set of fields, how many of all pairs agree on exactly these.
 
-    No pair is formed.  Each side is counted by the values of every set of fields; equal values multiply to
-    the pairs that agree on at least this set, and subtracting larger sets leaves the exact ones."""
-    def counted(df: DataFrame, count: str) -> DataFrame:
-        known = sum(F.when(F.col(f).isNotNull(), F.lit(1 << i)).otherwise(0) for i, f in enumerate(FIELDS))
-        rows = (df.groupBy(*FIELDS).agg(F.count(F.lit(1)).alias("n"))
-                .withColumn("agree", F.explode(F.array(*map(F.lit, PATTERNS))))
+    No pair is formed.  Both sides are counted by the values of every set of fields; equal values multiply to
+    the pairs that agree on at least this set, and subtracting larger sets leaves the exact ones.  The sets with
+    one field are counted together, where its values lie, and then the field is dropped from the rows."""
+    def summed(df: DataFrame, *by: str) -> DataFrame:
+        return df.groupBy(*by).agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+
+    left = ["name", "zip", "city", "state"]
+    rows = materialize(summed(records.select(*FIELDS, F.lit(1).alias("a"), F.lit(0).alias("b")).unionByName(
+        listings.select(*FIELDS, F.lit(0).alias("a"), F.lit(1).alias("b"))), *left))
+    at_least = {0: prod(n or 0 for n in rows.agg(F.sum("a"), F.sum("b")).first())}
+    while left:
+        field, *left = left
+        bits = {f: 1 << FIELDS.index(f) for f in (field, *left)}
+        known = sum((F.when(F.col(f).isNotNull(), F.lit(bits[f])).otherwise(0) for f in left), F.lit(bits[field]))
+        sets = [a for a in PATTERNS if a & bits[field] and a & ~sum(bits.values()) == 0]
+        values = [F.when(F.col("agree").bitwiseAND(F.lit(bits[f])) > 0, F.col(f)).otherwise("").alias(f) for f in left]
+        each = (rows.filter(F.col(field).isNotNull()).repartition(field)
+                .withColumn("agree", F.explode(F.array(*map(F.lit, sets))))
                 .filter(F.col("agree").bitwiseAND(known) == F.col("agree")))
-        values = [F.when(F.col("agree").bitwiseAND(F.lit(1 << i)) > 0, F.col(f)).otherwise("").alias(f)
-                  for i, f in enumerate(FIELDS)]
-        return rows.groupBy("agree", *values).agg(F.sum("n").cast("decimal(19,0)").alias(count))
-
-    both = counted(records, "a").join(counted(listings, "b"), ["agree", *FIELDS])
-    at_least = {r["agree"]: int(r["pairs"]) for r in
-                both.groupBy("agree").agg(F.sum(F.col("a") * F.col("b")).alias("pairs")).collect()}
+        both = summed(each.select(field, "agree", *values, "a", "b"), field, "agree", *left).filter("a > 0 AND b > 0")
+        pairs = F.sum(F.col("a").cast("decimal(19,0)") * F.col("b").cast("decimal(19,0)"))
+        at_least |= {r["agree"]: int(r["pairs"]) for r in both.groupBy("agree").agg(pairs.alias("pairs")).collect()}
+        rows = materialize(summed(rows, *left)) if left else rows
     return [sum((-1) ** (more ^ agree).bit_count() * at_least.get(more, 0) for more in PATTERNS if more & agree == agree)
             for agree in PATTERNS]
 
@@ -119,12 +133,13 @@ def link_probabilities(policies: DataFrame, registry: DataFrame) -> tuple[DataFr
     Links are judged by agreement on name key, state, city and ZIP code together.  Only pairs that agree on
     enough to be likely are joined.
     """
-    records = materialize(policies.select(*S.POLICY_COLS).distinct().withColumns(
-        {f"own_{f}": c for f, c in _fields("InsName").items()}))
-    listings = materialize(registry.select("company_id", *[c.alias(f"its_{f}") for f, c in _fields("BusinessName").items()]))
+    own, its = _fields("InsName"), _fields("BusinessName")
+    records = materialize(policies.select(*S.POLICY_COLS).distinct().withColumn("own_name", own["name"]))
+    own["name"] = F.col("own_name")
+    listings = materialize(registry.select("company_id", *[c.alias(f"its_{f}") for f, c in its.items()]))
     spark, total = policies.sparkSession, listings.count()
-    pairs = pairs_by_agreement(*[df.select(*[F.col(side + f).alias(f) for f in FIELDS])
-                                 for df, side in ((records, "own_"), (listings, "its_"))])
+    pairs = pairs_by_agreement(records.select(*[c.alias(f) for f, c in own.items()]),
+                               listings.select(*[F.col(f"its_{f}").alias(f) for f in FIELDS]))
     if not sum(pairs):
         p, (m, u), chances = 0.0, np.zeros((2, len(FIELDS))), np.zeros(len(PATTERNS))
     else:
@@ -135,15 +150,36 @@ def link_probabilities(policies: DataFrame, registry: DataFrame) -> tuple[DataFr
     likely = [a for a in PATTERNS if pairs[a] and chances[a] >= LIKELY]
     # A pair is found by the first of the smallest likely sets that it agrees on.
     smallest = [a for a in likely if not any(b != a and b & a == b for b in likely)]
-    agree = sum(F.when(F.col(f"own_{f}") == F.col(f"its_{f}"), 1 << i).otherwise(0) for i, f in enumerate(FIELDS))
     found = records.select(*S.POLICY_COLS, F.lit(0).cast("long").alias("company_id"),
                            F.lit(0.0).alias("probability")).limit(0)
-    for i, needed in enumerate(smallest):
-        on = [f"on_{f}" for j, f in enumerate(FIELDS) if needed >> j & 1] or ["on_all"]
-        keyed = [df.withColumns({c: F.lit(0) if c == "on_all" else F.col(c.replace("on_", side)) for c in on})
-                 for df, side in ((records, "own_"), (listings, "its_"))]
-        joined = join_with_small_side(*keyed, on).withColumn("agree", agree)
-        for earlier in smallest[:i]:
+    # All sets' pairs are found by one join on the fields that the sets have in common, but for values of these
+    # fields that many listings have: they would make many other pairs.
+    parts = [(records, listings, smallest)]
+    common = reduce(and_, smallest, PATTERNS[-1])
+    if common and len(smallest) > 1:
+        met = [f for j, f in enumerate(FIELDS) if common >> j & 1]
+        crowded = materialize(listings.groupBy(*[F.col(f"its_{f}").alias(f"on_{f}") for f in met]).agg(F.count(F.lit(1)).alias("n"))
+                              .filter((F.col("n") > MOST_LISTINGS) & ~reduce(or_, [F.col(f"on_{f}").isNull() for f in met])).drop("n"))
+
+        def kept(df: DataFrame, fields: dict[str, F.Column], how: str) -> DataFrame:
+            keyed = df.withColumns({f"on_{f}": fields[f] for f in met})
+            return join_with_small_side(keyed, crowded, [f"on_{f}" for f in met], how).select(df.columns)
+
+        its = {f: F.col(f"its_{f}") for f in FIELDS}
+        if can_broadcast(crowded):
+            parts = [(*[kept(df, of, how) for df, of in ((records, own), (listings, its))], sets)
+                     for how, sets in (("left_anti", [common]), ("left_semi", smallest))]
+    for records, listings, i, needed in [(*part[:2], i, needed) for part in parts for i, needed in enumerate(part[2])]:
+        met = [f for j, f in enumerate(FIELDS) if needed >> j & 1]
+        on = {f"on_{f}": f for f in met} or {"on_all": None}
+        left = records.withColumns({c: own[f] if f else F.lit(0) for c, f in on.items()})
+        right = listings.withColumns({c: F.col(f"its_{f}") if f else F.lit(0) for c, f in on.items()})
+        left = left.drop("own_name") if "name" in met else left
+        joined = join_with_small_side(left, right.drop(*[f"its_{f}" for f in met]), list(on), unit="Pol_Num")
+        agree = sum((F.when(own[f] == F.col(f"its_{f}"), 1 << j).otherwise(0) for j, f in enumerate(FIELDS) if f not in met),
+                    F.lit(needed))
+        joined = joined.withColumn("agree", agree)
+        for earlier in smallest[:i] if needed in smallest else []:
             joined = joined.filter(F.col("agree").bitwiseAND(F.lit(earlier)) != earlier)
         found = found.unionByName(joined.filter(F.col("agree").isin(likely)).select(
             *S.POLICY_COLS, "company_id", F.element_at(F.array(*[F.lit(float(c)) for c in chances]),
