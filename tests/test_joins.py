@@ -1,4 +1,6 @@
-from namelink.operators import similarity
+from pyspark.sql import functions as F
+
+from namelink.operators import joins, similarity
 from namelink.operators.joins import told_apart
 
 
@@ -17,3 +19,13 @@ def test_crowded_places_give_the_same_pairs(spark, monkeypatch):
     direct = {tuple(r) for r in similarity.similar_within(sets, 1, 2).collect()}
     monkeypatch.setattr(similarity, "MOST_COMPARED", 5)
     assert direct and direct == {tuple(r) for r in similarity.similar_within(sets, 1, 2).collect()}
+
+
+def test_rows_without_a_partner_are_not_shuffled_to_be_made_distinct(spark, monkeypatch):
+    big = spark.range(5000).selectExpr("CAST(id AS STRING) AS key").withColumn("n", F.explode(F.array(F.lit(1), F.lit(1))))
+    small = spark.range(40).selectExpr("CAST(id % 20 * 7 AS STRING) AS key", "id AS listing")
+    shuffled, salted_join = [], joins.salted_join
+    monkeypatch.setattr(joins, "salted_join", lambda df, *a, **k: shuffled.append(df.count()) or salted_join(df, *a, **k))
+    pairs = joins.join_with_small_side(big, small, ["key"], max_broadcast_rows=0, distinct=True)
+    assert sorted((int(r.key), r.listing) for r in pairs.collect()) == sorted((i % 20 * 7, i) for i in range(40))
+    assert shuffled[0] < 3000

@@ -2,6 +2,7 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from namelink.functions import names as N
 from namelink.functions.numbers import parse_double, parse_long
@@ -102,3 +103,16 @@ def test_parse_double(spark, text, want):
 def test_parse_long(spark, text, want):
     got = spark.createDataFrame([(text,)], "t string").select(parse_long("t")).first()[0]
     assert got == want
+
+
+def test_plain_patterns_are_removed_as_regular_expressions_would(spark):
+    # Names made up for this test: removals that join up to new matches, overlaps, line ends and other scripts.
+    names = ["A in incc", "x  inc lincp", "B corp corporation co.", "ÉÇ  llcllc ltd", "q l incp llp", " co\n company", "a.comnet", "日本 inc limited", "", " inc"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    expected = F.lower("name")
+    for pattern in N.COMPAT_PATTERNS:
+        expected = F.regexp_replace(expected, pattern, "")
+    expected = F.translate(expected, N.SQUASH_CHARS, "")
+    key = N.compat_key("name")
+    assert all(a == b for a, b in df.select(key, expected).collect())
+    assert str(key).count("regexp_replace") == sum("." in p for p in N.COMPAT_PATTERNS)
