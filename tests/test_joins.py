@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from namelink.operators import joins, similarity
+from namelink.operators import candidates, joins, similarity
 from namelink.operators.joins import told_apart
 
 
@@ -29,3 +29,20 @@ def test_rows_without_a_partner_are_not_shuffled_to_be_made_distinct(spark, monk
     pairs = joins.join_with_small_side(big, small, ["key"], max_broadcast_rows=0, distinct=True)
     assert sorted((int(r.key), r.listing) for r in pairs.collect()) == sorted((i % 20 * 7, i) for i in range(40))
     assert shuffled[0] < 3000
+
+
+def test_the_crosswalk_cleans_repeated_names_once(spark):
+    # Names and companies are made up for this test.
+    policies = spark.range(3000).select(F.concat(F.lit("Acme "), (F.col("id") % 5).cast("string")).alias("InsName"))
+    registry = spark.createDataFrame([(f"ACME {i}", 1.0, "1", "2", 3) for i in (1, 2, 2, 9)],
+                                     "BusinessName string, Revenue double, SIC1 string, NAICS1Code string, EmployeesTotal bigint")
+    cleaned = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def key(name):
+        cleaned.add(1)
+        return name.lower()
+
+    rows = candidates.name_crosswalk(policies, registry, key).collect()
+    assert sorted((r.InsName, r.BusinessName) for r in rows) == [("Acme 1", "acme 1"), ("Acme 2", "acme 2")]
+    assert cleaned.value < 100
